@@ -178,19 +178,24 @@ def entry_pages(log: DataFrame, zone: str = tc.SHOP_ZONE) -> DataFrame:
     )
 
 
-def unique_visits(log: DataFrame, zone: str = tc.SHOP_ZONE) -> DataFrame:
-    """Each device's first entry page of each local day, with the repaired flag."""
+def unique_visits(log: DataFrame, zone: str = tc.SHOP_ZONE, claims: DataFrame | None = None) -> DataFrame:
+    """Each device's first entry page of each local day, with the repaired flag.
+
+    ``claims`` (from ``first_claim_days``) may be given when ``log`` holds only
+    some days of the devices' history.
+    """
     firsts = entry_pages(log, zone).groupBy("mid", "dt").agg(
         F.min("ts").alias("ts"),
         F.min_by(F.struct("ar", "ch", "vc", "page_id", "is_new_sent"), "ts").alias("a"),
     ).select("mid", "dt", "ts", "a.ar", "a.ch", "a.vc", "a.page_id", "a.is_new_sent")
-    return apply_new_flag(firsts, first_claim_days(log, zone)).select(
+    claims = first_claim_days(log, zone) if claims is None else claims
+    return apply_new_flag(firsts, claims).select(
         "mid", "dt", "ts", "ar", "ch", "vc", "is_new", "page_id"
     )
 
 
 def visit_bounces(log: DataFrame, timeout_ms: int = 10_000, zone: str = tc.SHOP_ZONE,
-                  bucket_ms: int = 120_000) -> DataFrame:
+                  bucket_ms: int = 120_000, claims: DataFrame | None = None) -> DataFrame:
     """Entry pages after which the device shows no other page within ``timeout_ms``.
 
     E bounces when no other distinct page row of the device has
@@ -226,7 +231,8 @@ def visit_bounces(log: DataFrame, timeout_ms: int = 10_000, zone: str = tc.SHOP_
         (F.col("bucket") == F.col("home")) & is_entry_page("last_page_id") & (F.col("n_ahead") == 1)
     ).select("mid", "ts", "page_id", "ar", "ch", "vc", "is_new_sent",
              tc.local_date_ms("ts", zone).alias("dt"))
-    return apply_new_flag(bounces, first_claim_days(log, zone)).select(
+    claims = first_claim_days(log, zone) if claims is None else claims
+    return apply_new_flag(bounces, claims).select(
         "mid", "ts", "page_id", "ar", "ch", "vc", "is_new"
     )
 

@@ -23,14 +23,14 @@ VISITOR_MEASURES = ("uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum")
 
 
 def visitor_measure_rows(log: DataFrame, window_ms: int = 10_000, timeout_ms: int = 10_000,
-                         zone: str = tc.SHOP_ZONE) -> DataFrame:
+                         zone: str = tc.SHOP_ZONE, claims: DataFrame | None = None) -> DataFrame:
     """Measure rows of the three visitor streams, bag-unioned.
 
     Pages give ``pv_ct=1``, ``dur_sum`` and ``sv_ct=1`` for entry pages; unique
     visits give ``uv_ct=1``; bounces give ``uj_ct=1``; each in the window of
     its own ``ts``.
     """
-    claims = logs.first_claim_days(log, zone)
+    claims = logs.first_claim_days(log, zone) if claims is None else claims
     pages = logs.page_rows(log).select(
         F.col("common.mid").alias("mid"),
         F.col("common.vc").alias("vc"), F.col("common.ch").alias("ch"), F.col("common.ar").alias("ar"),
@@ -44,10 +44,10 @@ def visitor_measure_rows(log: DataFrame, window_ms: int = 10_000, timeout_ms: in
         F.coalesce(F.col("page.during_time"), F.lit(0)).cast("bigint").alias("dur_sum"),
     )
     pages = logs.apply_new_flag(pages, claims).drop("is_new_sent", "mid", "dt")
-    uv = logs.unique_visits(log, zone).select(
+    uv = logs.unique_visits(log, zone, claims).select(
         "vc", "ch", "ar", "is_new", "ts", F.lit(1).cast("bigint").alias("uv_ct"),
     )
-    uj = logs.visit_bounces(log, timeout_ms, zone).select(
+    uj = logs.visit_bounces(log, timeout_ms, zone, claims=claims).select(
         "vc", "ch", "ar", "is_new", "ts", F.lit(1).cast("bigint").alias("uj_ct"),
     )
     measures = pages.unionByName(uv, allowMissingColumns=True).unionByName(uj, allowMissingColumns=True)

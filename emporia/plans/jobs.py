@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from emporia.functions.money import MONEY
 from emporia.operators import cdc, dims, logs, orders, pricing, reports, search, stats
 from emporia.operators.estimate import daily_devices_estimate
+from emporia.operators.keywords import search_dictionary_keywords
+from emporia.streaming.late import late_rows_report
 from emporia.sources.tables import Tables
 
 # ---------------------------------------------------------------- changes
@@ -438,3 +440,21 @@ def comment_copy_into(spark: SparkSession, data_dir: str, cut: _dt.datetime | No
     cut = cut or search.local_instant(2026, 3, 9)
     source, target = search.comment_copy_split(_comments(spark, data_dir), cut)
     return search.copy_into(source, target, "id")
+
+
+def sale_detail_search(spark: SparkSession, data_dir: str, keyword: str = "kettle", date: _dt.date | None = None,
+                       page: int = 1, size: int = 20) -> DataFrame:
+    """A page of order lines matching a product keyword per day, with totals and breakdowns."""
+    return search.sale_detail_search(wide_allocated(Tables(spark, data_dir)), keyword, date, page, size)
+
+
+def dictionary_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search phrases segmented with the catalogue's Chinese words, stop words removed."""
+    t = Tables(spark, data_dir)
+    return search_dictionary_keywords(t.app_log, t.db_changes)
+
+
+def late_rows_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows each statistics stream's watermark would drop, per stream and window."""
+    t = Tables(spark, data_dir)
+    return late_rows_report(t.app_log, t.order_info, t.order_detail)
