@@ -47,7 +47,7 @@ def share_of(part: Column | str, total: Column | str, whole: Column | str) -> Co
     quotient are taken in integer cents so no digit is lost.
     """
     num = (to_cents(part) * to_cents(total)).cast("decimal(38,0)")
-    den = (to_cents(whole) * F.lit(100)).cast("decimal(38,0)")
+    den = to_cents(whole)
     return F.when(to_cents(whole) == 0, zero()).otherwise(cents_to_money(div_half_up(num, den)))
 
 

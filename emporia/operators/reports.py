@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporia.functions import timecols as tc
-from emporia.functions.money import MONEY, zero
+from emporia.functions.money import MONEY, div_half_up, zero
 
 # Headline rows as the dashboard labels them: (id, name).
 HEADLINE_DAU = ("dau", "新增日活")
@@ -117,12 +117,16 @@ def visitors_by_new_flag(vstats: DataFrame, date: _dt.date | None = None, zone:
 
 
 def visitor_rates(uv: Column, pv: Column, sv: Column, uj: Column, dur: Column) -> dict[str, Column]:
-    """Bounce rate, seconds per visit and pages per visit, rounded half up; 0 without visits."""
+    """Bounce rate, seconds per visit and pages per visit, rounded half up; 0 without visits.
+
+    Rounding is done on exact integer quotients, so no value is rounded twice.
+    """
     none = (sv == 0) | (uv == 0)
-    dsv = sv.cast("decimal(20,0)")
-    jump = F.round(F.try_divide(uj.cast("decimal(20,0)") * F.lit(100), dsv), 2)
-    stay = F.round(F.round(F.try_divide(dur.cast("decimal(20,0)"), dsv), 0) / F.lit(1000), 1)
-    pages = F.round(F.try_divide(pv.cast("decimal(20,0)"), dsv), 2)
+    safe_sv = F.when(sv == 0, F.lit(1)).otherwise(sv)
+    jump = div_half_up(uj * F.lit(10_000), safe_sv) / F.lit(100)
+    per_visit_ms = div_half_up(dur, safe_sv)
+    stay = div_half_up(per_visit_ms, F.lit(100)) / F.lit(10)
+    pages = div_half_up(pv * F.lit(100), safe_sv) / F.lit(100)
     return {
         "jump_rate": F.when(none, zero()).otherwise(jump).cast(MONEY),
         "stay_seconds": F.when(none, zero()).otherwise(stay).cast(MONEY),

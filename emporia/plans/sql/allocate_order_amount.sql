@@ -4,7 +4,7 @@ l AS (SELECT DISTINCT ON (id) * FROM order_detail ORDER BY id),
 j AS (
     SELECT l.id AS detail_id, l.order_id, l.sku_id, l.order_price, l.sku_num, o.total_amount, o.original_total_amount,
            CAST(round(l.order_price * 100) AS HUGEINT) * l.sku_num * CAST(round(o.total_amount * 100) AS HUGEINT) AS num,
-           CAST(round(o.original_total_amount * 100) AS HUGEINT) * 100 AS den
+           CAST(round(o.original_total_amount * 100) AS HUGEINT) AS den
     FROM l JOIN o ON l.order_id = o.id
 ),
 s AS (
