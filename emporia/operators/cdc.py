@@ -142,17 +142,51 @@ def dimension_upsert(routed: DataFrame) -> DataFrame:
     )
 
 
+# Catalogue and reference tables: their size follows the product range, not the
+# traffic. Their latest versions are found in one shared pass over the change
+# log (see latest_catalogue_rows). Tables that grow with users or orders
+# (user_info, coupon_use) are deduplicated on their own, so a job that needs
+# only the catalogue never shuffles them.
+CATALOGUE_TABLES = (
+    "base_province", "sku_info", "spu_info", "base_trademark", "base_category3",
+    "activity_info", "activity_sku", "activity_rule", "coupon_info", "coupon_range", "holiday_info",
+)
+
+
+def _row_changes(cdc: DataFrame, tables: tuple[str, ...], key: str) -> DataFrame:
+    return cdc.filter(
+        F.col("table").isin(*tables) & F.col("type").isin(*ROW_TYPES) & F.col("data").isNotNull()
+        & ~_is_empty_object(F.col("data"))
+    ).select("table", "ts", "seq", "data",
+             F.try_variant_get(F.try_parse_json("data"), f"$.{key}", "bigint").alias("_k"))
+
+
+def latest_catalogue_rows(cdc: DataFrame) -> DataFrame:
+    """Latest payload per (table, id) of every catalogue table, in one scan and one shuffle.
+
+    The result column ``latest`` is a struct of ``table`` and ``data``. A job
+    picks its tables by filtering on ``latest.table``, an aggregate output that
+    the optimizer cannot push below the aggregation, so all lookups of a job
+    share the same scan and exchange of the change log instead of scanning it
+    once per dimension.
+    """
+    rows = _row_changes(cdc, CATALOGUE_TABLES, "id")
+    return rows.groupBy("table", "_k").agg(
+        F.max_by(F.struct("table", "data"), F.struct("ts", "seq")).alias("latest"))
+
+
 def current_rows(cdc: DataFrame, table: str, fields: dict[str, str], key: str = "id") -> DataFrame:
     """Current typed rows of one source table: the latest insert or update per key.
 
     ``fields`` maps payload keys to Spark SQL types; values are read with
     ``try_variant_get``, so quoted numbers are accepted and bad values become null.
     """
-    rows = cdc.filter(
-        (F.col("table") == table) & F.col("type").isin(*ROW_TYPES) & F.col("data").isNotNull()
-        & ~_is_empty_object(F.col("data"))
-    ).select("ts", "seq", "data", F.try_variant_get(F.try_parse_json("data"), f"$.{key}", "bigint").alias("_k"))
-    latest = rows.groupBy("_k").agg(F.max_by("data", F.struct("ts", "seq")).alias("data"))
+    if table in CATALOGUE_TABLES and key == "id":
+        latest = latest_catalogue_rows(cdc).filter(F.col("latest.table") == table).select(
+            F.col("latest.data").alias("data"))
+    else:
+        rows = _row_changes(cdc, (table,), key)
+        latest = rows.groupBy("_k").agg(F.max_by("data", F.struct("ts", "seq")).alias("data"))
     v = F.try_parse_json("data")
     return latest.select(
         *[F.try_variant_get(v, f"$.{name}", typ).alias(name) for name, typ in fields.items()]
