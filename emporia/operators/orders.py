@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from emporia.functions import timecols as tc
 from emporia.functions.money import MONEY, share_of, zero
 from emporia.operators import dims
+from emporia.operators.relational import key_counts
 
 PLACED = "1001"
 NEVER = -(2 ** 62)
@@ -328,8 +329,7 @@ def order_totals_check(order_info: DataFrame, order_detail: DataFrame) -> DataFr
 
 
 def multi_line_orders(order_detail: DataFrame, min_count: int = 2) -> DataFrame:
-    return order_detail.groupBy("order_id").agg(F.count_distinct("id").alias("n")).filter(
-        F.col("n") >= min_count)
+    return key_counts(order_detail, "order_id", min_count, distinct_of="id")
 
 
 def brand_amount_by_window(wide_alloc: DataFrame, size_ms: int = 5_000) -> DataFrame:

@@ -17,6 +17,7 @@ from emporia.functions import text as T
 from emporia.functions import timecols as tc
 from emporia.functions.money import MONEY, zero
 from emporia.operators import logs
+from emporia.operators.relational import measures_to_rows
 
 VISITOR_KEYS = ("vc", "ch", "ar", "is_new")
 VISITOR_MEASURES = ("uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum")
@@ -187,9 +188,9 @@ def product_stats(measures: DataFrame, sku_expanded: DataFrame, window_ms: int =
 
 def product_keyword_stats(pstats: DataFrame) -> DataFrame:
     """Spread click, cart and order counts onto the tokens of each SPU name."""
-    rows = pstats.select(
-        "stt", "edt", T.tokens("spu_name").alias("toks"),
-        F.expr("stack(3, 'CLICK', click_ct, 'CART', cart_ct, 'ORDER', order_ct) as (source, ct)"),
+    rows = measures_to_rows(
+        pstats.withColumn("toks", T.tokens("spu_name")),
+        {"CLICK": "click_ct", "CART": "cart_ct", "ORDER": "order_ct"}, ["stt", "edt", "toks"],
     )
     return rows.select("stt", "edt", F.explode("toks").alias("keyword"), "source", "ct").groupBy(
         "stt", "edt", "keyword", "source"
