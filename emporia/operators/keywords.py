@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from emporia.functions import text as T
 from emporia.operators.cdc import current_rows
 
 MAX_DICTIONARY_WORDS = 2_000_000
@@ -47,8 +48,16 @@ def catalogue_dictionary(cdc: DataFrame, min_len: int = 2) -> DataFrame:
 
 
 def dictionary_tokens(df: DataFrame, text_col: str, words: DataFrame, stop_words: DataFrame | None = None,
-                      word_col: str = "word") -> DataFrame:
-    """Rows of ``df`` with ``pos`` and ``keyword`` for each dictionary token of ``text_col``."""
+                      word_col: str = "word", mode: str = "smart") -> DataFrame:
+    """Rows of ``df`` with ``pos`` and ``keyword`` for each dictionary token of ``text_col``.
+
+    ``mode="smart"`` cuts each Han run into non-overlapping words, longest
+    first from the left. ``mode="max_word"`` gives every dictionary word found
+    anywhere in the run, overlapping, ordered by start and longer first, plus
+    each ideograph that lies inside no word.
+    """
+    if mode not in ("smart", "max_word"):
+        raise ValueError(f"unknown mode {mode!r}")
     spark = df.sparkSession
     n = words.count()
     if n > MAX_DICTIONARY_WORDS:
@@ -57,6 +66,7 @@ def dictionary_tokens(df: DataFrame, text_col: str, words: DataFrame, stop_words
     longest = max((len(w) for w in vocab), default=1)
     shipped = spark.sparkContext.broadcast((vocab, longest))
     token_re, han_re = _TOKEN.pattern, _HAN_RUN.pattern
+    overlapping = mode == "max_word"
 
     # Defined here so that it travels with the UDF to the Python workers.
     def cut(text, words, most, token, han):
@@ -67,6 +77,16 @@ def dictionary_tokens(df: DataFrame, text_col: str, words: DataFrame, stop_words
             if not han.match(run):
                 out.append(run)
                 continue
+            if overlapping:
+                covered_to = 0
+                for i in range(len(run)):
+                    found = [run[i:i + n] for n in range(min(most, len(run) - i), 1, -1) if run[i:i + n] in words]
+                    if found:
+                        out.extend(found)
+                        covered_to = max(covered_to, i + len(found[0]))
+                    elif i >= covered_to:
+                        out.append(run[i])
+                continue
             i = 0
             while i < len(run):
                 hit = 1
@@ -91,6 +111,21 @@ def dictionary_tokens(df: DataFrame, text_col: str, words: DataFrame, stop_words
     return toks.join(stops, "keyword", "left_anti")
 
 
+def keywords(df: DataFrame, text_col: str, mode: str = "smart", words: DataFrame | None = None,
+             stop_words: DataFrame | None = None) -> DataFrame:
+    """One row per token of ``text_col`` with its ``pos``, repeats kept.
+
+    ``standard`` makes every Han ideograph a token and every letter or digit
+    run another (no dictionary, stays in the JVM); ``smart`` and ``max_word``
+    segment Han runs with the dictionary ``words`` (see ``dictionary_tokens``).
+    """
+    if mode == "standard":
+        return df.select("*", F.posexplode(T.tokens(text_col)).alias("pos", "keyword"))
+    if words is None:
+        raise ValueError(f"mode {mode!r} needs a dictionary")
+    return dictionary_tokens(df, text_col, words, stop_words, mode=mode)
+
+
 def search_dictionary_keywords(log: DataFrame, cdc: DataFrame) -> DataFrame:
     """Dictionary tokens of search phrases, with the catalogue's Han words as the dictionary."""
     from emporia.operators.logs import search_phrases

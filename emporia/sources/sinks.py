@@ -117,6 +117,40 @@ def archive_lines(lines: DataFrame, target: str, text_col: str = "line", day_col
     lines.select(text_col, day_col).write.mode("append").partitionBy(day_col).text(target)
 
 
+DIMENSION_SINK_TYPE = "hbase"
+MAX_RULES = 100_000
+
+
+def provision_dims(rules: DataFrame, root: str) -> list[str]:
+    """Create an empty table under ``root`` for each dimension rule whose table is missing.
+
+    A rule's table has its key (``sink_pk``, ``id`` when blank) and the
+    rule's columns, all strings, as the upserted rows carry them. Existing
+    tables are left alone; the paths created are returned. The rule table is
+    configuration: it is counted and must stay under ``MAX_RULES``.
+    """
+    spark = rules.sparkSession
+    dims = rules.filter(F.lower(F.trim("sink_type")) == DIMENSION_SINK_TYPE).select(
+        "sink_table", "sink_columns", "sink_pk").dropDuplicates(["sink_table"])
+    n = dims.count()
+    if n > MAX_RULES:
+        raise ValueError(f"{n} dimension rules, more than {MAX_RULES}")
+    made = []
+    for r in dims.collect():
+        if not r["sink_table"]:
+            continue
+        pk = (r["sink_pk"] or "").strip() or "id"
+        cols = [c.strip() for c in (r["sink_columns"] or "").split(",") if c.strip()]
+        cols = [pk] + [c for c in cols if c != pk]
+        path = f"{root.rstrip('/')}/{r['sink_table'].strip().lower()}"
+        if path_exists(spark, path):
+            continue
+        schema = ", ".join(f"`{c}` string" for c in cols)
+        spark.createDataFrame([], schema).write.parquet(path)
+        made.append(path)
+    return made
+
+
 def jdbc_append(df: DataFrame, url: str, table: str, batch_size: int = 1000, exclude: tuple[str, ...] = (),
                 properties: dict | None = None) -> None:
     """Batched append to a database table, leaving out helper columns."""

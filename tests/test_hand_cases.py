@@ -304,6 +304,38 @@ def test_stop_word_wins_over_dictionary(spark):
     assert got == [("手机壳的", 0, "手机壳"), ("新手机", 0, "新"), ("新手机", 1, "手机")]
 
 
+def _all_words(text, words):
+    """Every dictionary word at every start, longer first, plus ideographs inside no word; the plain way."""
+    out, covered = [], set()
+    for i in range(len(text)):
+        found = [text[i:j] for j in range(len(text), i + 1, -1) if text[i:j] in words]
+        out.extend(found)
+        for w in found:
+            covered.update(range(i, i + len(w)))
+        if not found and i not in covered:
+            out.append(text[i])
+    return out
+
+
+def test_max_word_mode_gives_overlapping_words(spark):
+    vocab = ["手机", "手机壳", "机壳", "新手", "华为"]
+    texts = ["新手机壳", "华为手机", "买个手机壳吧", "壳"]
+    phrases = spark.createDataFrame([(t,) for t in texts] + [(None,)], "item string")
+    words = spark.createDataFrame([(w,) for w in vocab], "word string")
+    stops = spark.createDataFrame([], "word string")
+    got = {}
+    for r in keywords.keywords(phrases, "item", "max_word", words, stops).collect():
+        got.setdefault(r.item, []).append((r.pos, r.keyword))
+    assert {k: [w for _, w in sorted(v)] for k, v in got.items()} == {t: _all_words(t, set(vocab)) for t in texts}
+    assert [w for _, w in sorted(got["新手机壳"])] == ["新手", "手机壳", "手机", "机壳"]
+
+
+def test_standard_mode_splits_every_ideograph(spark):
+    phrases = spark.createDataFrame([("新手机 X9",)], "item string")
+    got = [r.keyword for r in keywords.keywords(phrases, "item", "standard").orderBy("pos").collect()]
+    assert got == ["新", "手", "机", "x9"]
+
+
 def test_dedupe_within_ttl(spark):
     lines = _lines(spark, [_line(1, 1, "1", t=T0), _line(1, 1, "1", t=T0), _line(1, 1, "1", t=T0 + dt.timedelta(seconds=300)),
                            _line(1, 1, "1", t=T0 + dt.timedelta(seconds=700)), _line(2, 1, "1", t=T0)])
