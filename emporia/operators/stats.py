@@ -120,18 +120,22 @@ def product_measures(log: DataFrame, favor: DataFrame, cart: DataFrame, order_wi
     def w_ts(c):
         return tc.window_start_ts(c, window_ms)
 
-    disp = logs.page_rows(log).select(
-        "ts", F.explode("displays").alias("d")
-    ).filter(F.col("d.item_type") == "sku_id").select(
-        w_ms("ts").alias("stt"), F.col("d.item").try_cast("bigint").alias("sku_id")
-    ).filter(F.col("sku_id").isNotNull()).groupBy("stt", "sku_id").agg(F.count(F.lit(1)).alias("display_ct"))
-
-    clicks = log.filter(
-        (F.col("page.page_id") == "good_detail") & (F.col("page.item_type") == "sku_id")
-        & ~logs.is_launch(log)
-    ).select(w_ms("ts").alias("stt"), F.col("page.item").try_cast("bigint").alias("sku_id")).filter(
-        F.col("sku_id").isNotNull()
-    ).groupBy("stt", "sku_id").agg(F.count(F.lit(1)).alias("click_ct"))
+    # Impressions and detail-page clicks come from one pass over the log: each
+    # page row yields a (sku, display, click) entry per SKU impression and one
+    # for the page itself, whose SKU is null unless it is a SKU detail page.
+    def entry(sku, display, click):
+        return F.struct(sku.try_cast("bigint").alias("sku_id"), F.lit(display).alias("d"), F.lit(click).alias("c"))
+
+    pages = logs.page_rows(log)
+    shown = F.transform(
+        F.filter(F.coalesce(F.col("displays"), F.array()), lambda d: d["item_type"] == "sku_id"),
+        lambda d: entry(d["item"], 1, 0))
+    is_click = (F.col("page.page_id") == "good_detail") & (F.col("page.item_type") == "sku_id")
+    clicked = F.array(entry(F.when(is_click, F.col("page.item")), 0, 1))  # null SKU when no click
+    views = pages.select(w_ms("ts").alias("stt"), F.explode(F.concat(shown, clicked)).alias("m")).filter(
+        F.col("m.sku_id").isNotNull()
+    ).groupBy("stt", F.col("m.sku_id").alias("sku_id")).agg(
+        F.sum("m.d").cast("bigint").alias("display_ct"), F.sum("m.c").cast("bigint").alias("click_ct"))
 
     favors = favor.filter(F.coalesce(F.col("is_cancel"), F.lit("")) != "1").groupBy(
         w_ts("create_time").alias("stt"), "sku_id"
@@ -160,7 +164,7 @@ def product_measures(log: DataFrame, favor: DataFrame, cart: DataFrame, order_wi
         F.count(F.when(F.col("appraise") == "1201", 1)).alias("good_comment_ct"),
     )
 
-    parts = [disp, clicks, favors, carts, orders, pays, refunds, comments]
+    parts = [views, favors, carts, orders, pays, refunds, comments]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)

@@ -29,8 +29,9 @@ def with_arrival_watermark(df: DataFrame, event_ms: str, delay_ms: int,
     segs = x.groupBy("_file", "_seg").agg(F.max(event_ms).alias("_seg_max"))
     across = Window.orderBy("_file", "_seg").rowsBetween(Window.unboundedPreceding, -1)
     segs = segs.withColumn("_prior_segs", F.max("_seg_max").over(across)).drop("_seg_max")
-    # One row per segment of the input: its size is bounded by rows / segment_rows.
-    j = x.join(F.broadcast(segs), ["_file", "_seg"], "left")
+    # One row per segment of the input (about rows / segment_rows). No hint:
+    # adaptive execution broadcasts it from its measured size, else shuffles.
+    j = x.join(segs, ["_file", "_seg"], "left")
     prior = F.greatest(F.col("_prior_in_seg"), F.col("_prior_segs"))
     return j.withColumn("watermark_ms", prior - F.lit(delay_ms)).drop(
         "_file", "_pos", "_seg", "_prior_in_seg", "_prior_segs")
