@@ -100,3 +100,9 @@ def plus_ms(ts: Column | str, ms: int) -> Column:
 
 def epoch_ms_of(ts: Column | str) -> Column:
     return F.unix_millis(_col(ts))
+
+
+def date_key(day: Column | str, shift_days: int = 0) -> Column:
+    """A date (shifted by ``shift_days``) as the integer ``yyyyMMdd`` the shop's tables key days by."""
+    d = F.date_add(_col(day), shift_days) if shift_days else _col(day)
+    return (F.year(d) * 10_000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")

@@ -78,6 +78,22 @@ def key_lookup(dim: DataFrame, keys: DataFrame | None = None, **equal: object) -
     return out
 
 
+def lookup_join(facts: DataFrame, dim: DataFrame, on: str | list[str], columns: list[str],
+                dim_key: str | list[str] | None = None) -> DataFrame:
+    """Facts with ``columns`` of their dimension row; a fact without one keeps nulls there.
+
+    ``dim_key`` names the dimension's key columns when they differ from the
+    facts' ``on`` columns. Dimension keys are taken once each, so a repeated
+    key in ``dim`` can never multiply facts. A left join lets adaptive
+    execution broadcast the dimension when its measured size is small and
+    shuffle it otherwise.
+    """
+    on = [on] if isinstance(on, str) else list(on)
+    dk = on if dim_key is None else ([dim_key] if isinstance(dim_key, str) else list(dim_key))
+    d = dim.select(*[F.col(k).alias(f) for k, f in zip(dk, on)], *columns).dropDuplicates(on)
+    return facts.join(d, on, "left")
+
+
 def merge_non_null(left: DataFrame, right: DataFrame, key: str | list[str], columns: list[str]) -> DataFrame:
     """Per key, each of ``columns`` from ``left`` where it is not null, else from ``right``.
 

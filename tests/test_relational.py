@@ -103,3 +103,25 @@ def test_bulk_apply_ignores_update_and_create_at_the_wrong_time(spark):
     got = search.bulk_apply(spark.createDataFrame(docs, "id long, title string, score long"),
                             spark.createDataFrame(actions, "id long, seq long, action string, title string, score long"))
     assert sorted(tuple(r) for r in got.collect()) == _fold(docs, actions) == [(2, "two", 2), (3, "three", 33)]
+
+
+def test_lookup_join_keeps_unmatched_facts_and_never_multiplies(spark):
+    facts = spark.createDataFrame([(1, 7), (2, 8), (3, None)], "id long, sku long")
+    dim = spark.createDataFrame([(7, "a"), (7, "a"), (9, "z")], "sku_id long, name string")
+    got = sorted((tuple(r) for r in R.lookup_join(facts, dim, "sku", ["name"], dim_key="sku_id").collect()),
+                 key=lambda t: t[1])
+    assert got == [(7, 1, "a"), (8, 2, None), (None, 3, None)]
+
+
+def test_match_range_is_inclusive_and_skips_nulls(spark):
+    docs = spark.createDataFrame([(1, 5), (2, 10), (3, 11), (4, None)], "id long, price long")
+    assert sorted(r.id for r in search.match_range(docs, "price", 5, 10).collect()) == [1, 2]
+    assert sorted(r.id for r in search.match_range(docs, "price", gte=10).collect()) == [2, 3]
+
+
+def test_date_key_with_shift(spark):
+    import datetime as dt
+    from emporia.functions import timecols as tc
+    df = spark.createDataFrame([(dt.date(2026, 3, 1),), (None,)], "d date")
+    got = [tuple(r) for r in df.select(tc.date_key("d"), tc.date_key("d", -1)).collect()]
+    assert got == [(20260301, 20260228), (None, None)]
