@@ -189,11 +189,23 @@ def order_wide_interval(order_info: DataFrame, order_detail: DataFrame, cdc: Dat
                         lo_ms: int = -5000, hi_ms: int = 5000, as_of: _dt.date = dims.DEFAULT_AS_OF,
                         zone: str = tc.SHOP_ZONE) -> DataFrame:
     """Lines joined to orders placed within [lo, hi] of them, enriched from six dimensions."""
-    o = placed_orders(order_info).alias("o")
-    l_ = distinct_lines(order_detail).alias("l")
-    diff = F.unix_micros(F.col("l.create_time")) - F.unix_micros(F.col("o.create_time"))
-    cond = (F.col("l.order_id") == F.col("o.id")) & diff.between(lo_ms * 1000, hi_ms * 1000)
-    j = l_.join(o, cond, "inner").select(
+    j = interval_lines(distinct_lines(order_detail), placed_orders(order_info), lo_ms, hi_ms)
+    return enrich_wide(j, cdc, as_of, zone)
+
+
+def interval_lines(lines: DataFrame, placed: DataFrame, lo_ms: int = -5000, hi_ms: int = 5000) -> DataFrame:
+    """Each line with its order's columns, when the line's time is within [lo, hi] of the order's.
+
+    The condition is an equality on the order id plus a time range, so the
+    same expression serves a batch join and a stream-stream join, where the
+    range lets Spark drop joined state once the watermarks pass it.
+    """
+    o = placed.alias("o")
+    l_ = lines.alias("l")
+    cond = ((F.col("l.order_id") == F.col("o.id"))
+            & (F.col("l.create_time") >= F.col("o.create_time") + F.make_dt_interval(secs=F.lit(lo_ms / 1000)))
+            & (F.col("l.create_time") <= F.col("o.create_time") + F.make_dt_interval(secs=F.lit(hi_ms / 1000))))
+    return l_.join(o, cond, "inner").select(
         F.col("l.id").alias("detail_id"), F.col("l.order_id").alias("order_id"),
         F.col("l.sku_id").alias("sku_id"), F.col("l.sku_name").alias("sku_name"),
         F.col("l.order_price").alias("order_price"), F.col("l.sku_num").alias("sku_num"),
@@ -204,6 +216,11 @@ def order_wide_interval(order_info: DataFrame, order_detail: DataFrame, cdc: Dat
                                              "activity_reduce_amount", "coupon_reduce_amount",
                                              "original_total_amount", "feight_fee", "create_time")],
     )
+
+
+def enrich_wide(j: DataFrame, cdc: DataFrame, as_of: _dt.date = dims.DEFAULT_AS_OF,
+                zone: str = tc.SHOP_ZONE) -> DataFrame:
+    """Joined lines with user age and gender, province codes and SKU, SPU, brand and category names."""
     local = tc.local_micros("create_time", zone)
     users = dims.current_rows(cdc, "user_info", dims.USER_FIELDS).select(
         F.col("id").alias("_uid"),

@@ -49,3 +49,9 @@ def live_rule_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/routed").select(
         "batch_id", "seq", "table", "op", "sink", "sink_table", "payload")
 
+
+def order_wide_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide order lines computed by a stream-stream interval join of orders and lines."""
+    root = scratch_path(spark, "order-wide")
+    S.await_done(S.run_order_wide_stream(spark, data_dir, f"{root}/rows", f"{root}/checkpoint", available_now=True))
+    return spark.read.parquet(f"{root}/rows")
