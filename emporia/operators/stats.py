@@ -132,9 +132,8 @@ def product_measures(log: DataFrame, favor: DataFrame, cart: DataFrame, order_wi
         lambda d: entry(d["item"], 1, 0))
     is_click = (F.col("page.page_id") == "good_detail") & (F.col("page.item_type") == "sku_id")
     clicked = F.array(entry(F.when(is_click, F.col("page.item")), 0, 1))  # null SKU when no click
-    views = pages.select(w_ms("ts").alias("stt"), F.explode(F.concat(shown, clicked)).alias("m")).filter(
-        F.col("m.sku_id").isNotNull()
-    ).groupBy("stt", F.col("m.sku_id").alias("sku_id")).agg(
+    counted = F.filter(F.concat(shown, clicked), lambda m: m["sku_id"].isNotNull())
+    views = pages.select(w_ms("ts").alias("stt"), F.explode(counted).alias("m")).groupBy("stt", F.col("m.sku_id").alias("sku_id")).agg(
         F.sum("m.d").cast("bigint").alias("display_ct"), F.sum("m.c").cast("bigint").alias("click_ct"))
 
     favors = favor.filter(F.coalesce(F.col("is_cancel"), F.lit("")) != "1").groupBy(
