@@ -55,3 +55,11 @@ def order_wide_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "order-wide")
     S.await_done(S.run_order_wide_stream(spark, data_dir, f"{root}/rows", f"{root}/checkpoint", available_now=True))
     return spark.read.parquet(f"{root}/rows")
+
+
+def province_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Province statistics computed by a stream over the wide order-line join."""
+    root = scratch_path(spark, "province-stats")
+    S.await_done(S.run_province_stats_stream(spark, data_dir, f"{root}/partials", f"{root}/checkpoint",
+                                             available_now=True))
+    return S.province_stats_from_partials(spark.read.parquet(f"{root}/partials"))

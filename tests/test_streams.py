@@ -79,3 +79,20 @@ def test_order_wide_stream_equals_batch_interval_join(spark, scale):
     want = jobs.order_wide_interval(spark, src)
     assert got.columns == want.columns
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_province_stats_stream_equals_batch(spark):
+    from emporia.plans import jobs
+
+    src = scale_dir("sf0.01")
+    d = tempfile.mkdtemp(prefix="emporia-prov-in-")
+    for table in ("order_info", "order_detail"):
+        _split_by_time(spark, src, d, table, "create_time", 3)
+    spark.read.parquet(f"{src}/db_changes.parquet").write.parquet(f"{d}/db_changes.parquet")
+    root = tempfile.mkdtemp(prefix="emporia-prov-")
+    S.await_done(S.run_province_stats_stream(spark, d, f"{root}/partials", f"{root}/ck", available_now=True,
+                                             max_files_per_trigger=1))
+    got = S.province_stats_from_partials(spark.read.parquet(f"{root}/partials"))
+    want = jobs.province_stats(spark, src)
+    assert got.columns == want.columns
+    assert rows_of_spark(got) == rows_of_spark(want)
