@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -43,6 +43,25 @@ def sort_page(df: DataFrame, by: str | list[str], start: int = 0, size: int = 10
     return page.select(*columns) if columns else page
 
 
+def rank_all(df: DataFrame, order: list[Column], name: str = "rank", ranges: int | None = None) -> DataFrame:
+    """Number rows 1..n over the whole table in ``order``, which must be a total order.
+
+    A window without a partition key would put every row into one task.
+    Instead rows are range-partitioned on ``order`` into ``ranges`` parts
+    (default: the session's shuffle partitions), numbered within each part,
+    and shifted by the row counts of the earlier parts, a table of one row
+    per part.
+    """
+    n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = df.repartitionByRange(n, *order).withColumn("_rp", F.spark_partition_id())
+    numbered = parts.withColumn("_rn", F.row_number().over(Window.partitionBy("_rp").orderBy(*order)))
+    before = Window.orderBy("_rp").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = numbered.groupBy("_rp").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_rp", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return numbered.join(offsets, "_rp").withColumn(name, (F.col("_off") + F.col("_rn")).cast("int")).drop(
+        "_rp", "_rn", "_off")
+
+
 def union_view(name: str, tables: list[DataFrame], where: Column | None = None) -> DataFrame:
     """Several tables under one temporary view name, optionally filtered.
 

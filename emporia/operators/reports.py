@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from emporia.functions import timecols as tc
 from emporia.functions.money import MONEY, div_half_up, zero
+from emporia.operators.relational import rank_all
 
 # Headline rows as the dashboard labels them: (id, name).
 HEADLINE_DAU = ("dau", "新增日活")
@@ -176,6 +177,9 @@ def pv_uv_total(vstats: DataFrame, date: _dt.date | None = None, zone: str = tc.
 def ranked(df: DataFrame, by: str, key: str, limit: int | None, part: str | None = "dt") -> DataFrame:
     """Rank 1.. by ``by`` descending, ties by ``key`` ascending (nulls last), keep rank ≤ limit."""
     order = [F.col(by).desc(), F.col(key).asc_nulls_last()]
+    if part is None and limit is None:
+        return rank_all(df, order)
+    # With a limit, Spark keeps only the best ``limit`` rows of each task before the window.
     w = Window.partitionBy(part).orderBy(*order) if part else Window.orderBy(*order)
     r = df.withColumn("rank", F.row_number().over(w).cast("int"))
     return r if limit is None else r.filter(F.col("rank") <= limit)

@@ -125,3 +125,14 @@ def test_date_key_with_shift(spark):
     df = spark.createDataFrame([(dt.date(2026, 3, 1),), (None,)], "d date")
     got = [tuple(r) for r in df.select(tc.date_key("d"), tc.date_key("d", -1)).collect()]
     assert got == [(20260301, 20260228), (None, None)]
+
+
+@pytest.mark.parametrize("ranges", [1, 3, 8])
+def test_rank_all_equals_a_plain_sort(spark, ranges):
+    rnd = random.Random(ranges)
+    # A third of the rows share one score, so the order rests on the key there.
+    rows = [(i, 7.0 if i % 3 == 0 else float(rnd.randrange(50)) if i % 11 else None) for i in range(500)]
+    df = spark.createDataFrame(rows, "id long, score double")
+    got = [(r.rank, r.id) for r in R.rank_all(df, [F.col("score").desc(), F.col("id").asc()], ranges=ranges).collect()]
+    want = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
+    assert sorted(got) == [(i + 1, r[0]) for i, r in enumerate(want)]
