@@ -2,7 +2,7 @@
 
 import pytest
 
-from emporia.plans import jobs
+from emporia.plans import jobs, stream_jobs
 from tests.compare import available_sql, diff, duckdb_rows, reference_sql, rows_of_spark
 from tests.conftest import scale_dir
 
@@ -16,7 +16,8 @@ TIE_FREE_COLUMNS = {
 @pytest.mark.parametrize("name", available_sql())
 def test_job_matches_reference_sql(spark, name, scale):
     d = scale_dir(scale)
-    df = getattr(jobs, name)(spark, d)
+    job = getattr(jobs, name, None) or getattr(stream_jobs, name)
+    df = job(spark, d)
     cols = TIE_FREE_COLUMNS.get(name, df.columns)
     got = rows_of_spark(df, cols)
     want = duckdb_rows(reference_sql(name), d, cols)
