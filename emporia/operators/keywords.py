@@ -11,7 +11,7 @@ changes.
 
 The matching runs in a vectorised pandas UDF over Arrow batches, with the
 dictionary shipped to the executors once; the dictionary is counted first
-and must stay under ``MAX_DICTIONARY_WORDS``.
+and must stay within ``MAX_DICTIONARY_WORDS``.
 """
 
 from __future__ import annotations
@@ -59,10 +59,11 @@ def dictionary_tokens(df: DataFrame, text_col: str, words: DataFrame, stop_words
     if mode not in ("smart", "max_word"):
         raise ValueError(f"unknown mode {mode!r}")
     spark = df.sparkSession
-    n = words.count()
-    if n > MAX_DICTIONARY_WORDS:
-        raise ValueError(f"dictionary has {n} words, more than {MAX_DICTIONARY_WORDS}")
-    vocab = frozenset(r[0].lower() for r in words.select(word_col).collect() if r[0])
+    # One pass: never more than the bound plus one word reaches the driver.
+    got = words.select(word_col).limit(MAX_DICTIONARY_WORDS + 1).collect()
+    if len(got) > MAX_DICTIONARY_WORDS:
+        raise ValueError(f"dictionary has more than {MAX_DICTIONARY_WORDS} words")
+    vocab = frozenset(r[0].lower() for r in got if r[0])
     longest = max((len(w) for w in vocab), default=1)
     shipped = spark.sparkContext.broadcast((vocab, longest))
     token_re, han_re = _TOKEN.pattern, _HAN_RUN.pattern
