@@ -6,8 +6,10 @@ for an escape and tries the next shorter context, with the symbols just
 excluded taken out of the counts. A unigram word model gives a base to compare
 with.
 
-Both models are tables of bounded size inside the tasks: the smallest power of
-two is chosen as the least count so that at most so many entries remain.
+Both models are tables of bounded size inside the tasks. The trie keeps byte
+sequences from the smallest power of two on that leaves at most so many; the
+counts of others add to their contexts' escapes. Words that make up less than a
+fixed share of the corpus are looked up by a join, the same share at any size.
 """
 
 from __future__ import annotations
@@ -27,8 +29,10 @@ from emporia.llm.common import documents, saved, text_slices
 
 #: Bytes of context. With the byte to predict they fit into a 64-bit integer.
 ORDER = 5
-#: Trie entries, and words known by heart, in every worker.
-TRIE_ENTRIES, WORD_ENTRIES = 2_000_000, 2_000_000
+#: Trie entries in every worker.
+TRIE_ENTRIES = 2_000_000
+#: A word is known in every worker if it makes up this share of the corpus, so at most this many are.
+WORD_SHARE = 2_000_000
 #: Counts gathered in a task before they are handed to the shuffle.
 PENDING = 1_500_000
 #: Bytes scored at once, and slots for scores of recent byte sequences.
@@ -105,24 +109,26 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def most_frequent(counts: DataFrame, most: int) -> tuple[DataFrame, bool]:
-    """Rows of ``counts`` with a count ``n`` from a power of two on, at most ``most`` of them; and whether that is all."""
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """Rows of ``counts`` with a count ``n`` from a power of two on, at most ``most`` of them."""
     sizes = dict(counts.groupBy(F.floor(F.log2(F.col("n"))).alias("power")).count().collect())
     power, kept = max(sizes, default=0) + 1, 0
     while power > 0 and kept + sizes.get(power - 1, 0) <= most:
         power -= 1
         kept += sizes.get(power, 0)
-    return counts.filter(F.col("n") >= (1 << power)), power == 0
+    return counts.filter(F.col("n") >= (1 << power))
 
 
 @dataclass
 class Level:
-    """Contexts of one length: byte sequences with counts, and per context the total, the distinct symbols and what they count one level lower."""
+    """Contexts of one length: byte sequences with counts, and per context the total, its part that no entry holds, the
+    distinct symbols and what they count one level lower."""
 
     grams: np.ndarray
     count: np.ndarray
     contexts: np.ndarray
     total: np.ndarray
+    lost: np.ndarray
     distinct: np.ndarray
     lower: np.ndarray
 
@@ -138,14 +144,20 @@ class Trie:
             own = own[np.argsort(grams[own])]
             g, n = grams[own], count[own].astype(np.float64)
             contexts, place = np.unique(g >> 8, return_inverse=True)
+            kept = total = np.bincount(place, n)
             lower = np.zeros(len(contexts))
             if k and len(g):
                 below = self.levels[-1]
+                at = np.searchsorted(below.grams, contexts).clip(0, len(below.grams) - 1)
+                total = np.maximum(kept, np.where(below.grams[at] == contexts, below.count[at], 0))
                 lower = np.bincount(place, below.count[np.searchsorted(below.grams, g & ((1 << 8 * k) - 1))])
-            self.levels.append(Level(g, n, contexts, np.bincount(place, n), np.bincount(place).astype(np.float64), lower))
+            self.levels.append(Level(g, n, contexts, total, total - kept, np.bincount(place).astype(np.float64), lower))
 
     def log10(self, codes: np.ndarray) -> np.ndarray:
-        """The log10 probability of each code's last byte after the bytes before it."""
+        """The log10 probability of each code's last byte after the bytes before it.
+
+        Each distinct symbol of a context gives half a count to the escape.
+        """
         out, open_ = np.zeros(len(codes)), np.ones(len(codes), bool)
         gone, gone_symbols = np.zeros(len(codes)), np.zeros(len(codes))
         for k in range(ORDER, -1, -1):
@@ -157,11 +169,11 @@ class Trie:
             seen = open_ & (level.grams[at] == own)
             c = np.searchsorted(level.contexts, own >> 8).clip(0, len(level.contexts) - 1)
             known = level.contexts[c] == own >> 8
-            fresh = np.where(known, level.distinct[c] - gone_symbols, 0)
-            weight = np.where(known, level.total[c] - gone, 0) + fresh
-            out[seen] += np.log10(level.count[at[seen]] / weight[seen])
-            escape = open_ & ~seen & (fresh > 0)
-            out[escape] += np.log10(fresh[escape] / weight[escape])
+            weight = np.where(known, level.total[c] - gone, 0)
+            leaving = np.where(known, (level.distinct[c] - gone_symbols) / 2 + level.lost[c], 0)
+            out[seen] += np.log10((level.count[at[seen]] - 0.5) / weight[seen])
+            escape = open_ & ~seen & (leaving > 0) & (weight > 0)
+            out[escape] += np.log10(leaving[escape] / weight[escape])
             open_ &= ~seen
             gone, gone_symbols = np.where(known, level.lower[c], 0), np.where(known, level.distinct[c], 0)
         out[open_] -= np.log10(np.maximum(256 - gone_symbols[open_], 1))
@@ -207,13 +219,13 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     words = saved(word_counts(training))
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent, complete = most_frequent(words, WORD_ENTRIES)
+    frequent = words.filter(F.col("n") * WORD_SHARE >= total)
     # XXH64 of the bytes; the same function hashes words inside the tasks.
     known = frequent.mapInArrow(lambda batches: (pa.RecordBatch.from_arrays([pa.array(hashes(b["word"].to_pylist())), b["n"]], ["h", "n"])
                                                  for b in batches), "h long, n long").toArrow()
     order = np.argsort(known["h"].to_numpy())
     grams = saved(gram_counts(training))
-    trie = Trie(most_frequent(grams, TRIE_ENTRIES)[0].toArrow())
+    trie = Trie(most_frequent(grams, TRIE_ENTRIES).toArrow())
     shared = spark.sparkContext.broadcast((known["h"].to_numpy()[order], known["n"].to_numpy()[order], trie))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,20 +254,16 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             # A key with a space is no word, so these rows meet no count.
             keys = pa.array([b"row %d" % r for r in rows.to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([rows, part["doc_id"], keys, pa.array(n), pa.array(known), pa.array(base), pa.array(scores)], NAMES)
-            if not complete:
-                rare = np.flatnonzero((c == 0)[index])
-                pairs, times = np.unique(doc[rare] * len(distinct_words) + index[rare], return_counts=True)
-                of = pa.array(pairs // len(distinct_words))
-                none = pa.nulls(len(pairs), pa.float64())
-                yield pa.RecordBatch.from_arrays([rows.take(of), part["doc_id"].take(of), distinct_words.take(pa.array(pairs % len(distinct_words))),
-                                                  pa.array(times), pa.nulls(len(pairs), pa.int64()), none, none], NAMES)
+            rare = np.flatnonzero((c == 0)[index])
+            pairs, times = np.unique(doc[rare] * len(distinct_words) + index[rare], return_counts=True)
+            of = pa.array(pairs // len(distinct_words))
+            none = pa.nulls(len(pairs), pa.float64())
+            yield pa.RecordBatch.from_arrays([rows.take(of), part["doc_id"].take(of), distinct_words.take(pa.array(pairs % len(distinct_words))),
+                                              pa.array(times), pa.nulls(len(pairs), pa.int64()), none, none], NAMES)
 
     scored = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         run, "row long, doc_id long, word binary, n long, n_known long, base double, score double")
-    if not complete:
-        scored = scored.join(words.withColumnRenamed("n", "count"), "word", "left")
-    else:
-        scored = scored.withColumn("count", F.lit(None).cast("long"))
+    scored = scored.join(words.withColumnRenamed("n", "count"), "word", "left")
     whole = F.col("score").isNotNull()
     sums = scored.groupBy("row", "doc_id").agg(
         F.sum(F.when(whole, F.col("n"))).alias("n_tokens"),

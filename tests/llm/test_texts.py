@@ -212,9 +212,9 @@ def test_any_range_of_tokens_is_readable():
         assert (token_files.read_range(levels, a, b) == ids[a:b]).all()
 
 
-@pytest.mark.parametrize("entries", [2_000_000, 300])
-def test_scores(docs, monkeypatch, entries):
-    monkeypatch.setattr(ppm, "WORD_ENTRIES", entries)
+@pytest.mark.parametrize("share", [2_000_000, 300])
+def test_scores(docs, monkeypatch, share):
+    monkeypatch.setattr(ppm, "WORD_SHARE", share)
     got = by_id(ppm.score_texts(docs, docs.filter("doc_id % 7 <> 2")))
     words = {i: [*(t or "").encode().lower().split(), b"\n"] for i, t, _ in rows()}
     c = Counter(w for i, ws in words.items() if i % 7 != 2 for w in ws)
@@ -226,8 +226,9 @@ def test_scores(docs, monkeypatch, entries):
         assert r.score < 0
 
 
-def test_predictions_of_a_context_sum_to_one(docs):
-    trie = ppm.Trie(ppm.gram_counts(docs).toArrow())
+@pytest.mark.parametrize("entries", [2_000_000, 2_000])
+def test_predictions_of_a_context_sum_to_one(docs, entries):
+    trie = ppm.Trie(ppm.most_frequent(ppm.gram_counts(docs), entries).toArrow())
     for context in (b"\n\n\n\n\n", b"n the", b"qqqqq", b" ansc"):
         codes = (int.from_bytes(context, "big") << 8) + np.arange(256)
         assert math.isclose((10 ** trie.log10(codes)).sum(), 1, rel_tol=1e-6)
