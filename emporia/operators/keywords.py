@@ -10,8 +10,8 @@ dictionary only, stored phrases can be segmented again after the dictionary
 changes.
 
 The matching runs in a vectorised pandas UDF over Arrow batches, with the
-dictionary shipped to the executors once; the dictionary is counted first
-and must stay within ``MAX_DICTIONARY_WORDS``.
+dictionary shipped to the executors once. A dictionary of more than
+``SHIPPED_WORDS`` words stays a table and is joined with the texts' substrings.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ from pyspark.sql.types import ArrayType, StringType
 from emporia.functions import text as T
 from emporia.operators.cdc import current_rows
 
-MAX_DICTIONARY_WORDS = 2_000_000
+# Up to this size a dictionary travels to every task; a larger one is joined with the texts' own substrings.
+SHIPPED_WORDS = 2_000_000
 
 # Common Chinese function words dropped from search keywords.
 DEFAULT_STOP_WORDS = ("的", "了", "和", "是", "在", "与", "及", "或", "也", "就", "都", "而", "着", "个", "之")
@@ -47,6 +48,20 @@ def catalogue_dictionary(cdc: DataFrame, min_len: int = 2) -> DataFrame:
     return words.filter(F.length("word") >= min_len).distinct()
 
 
+def with_own_words(df: DataFrame, text_col: str, words: DataFrame) -> DataFrame:
+    """``df`` with ``_own``: the dictionary words (``_word``, lower case) that occur in the Han runs of each text."""
+    words = words.filter(F.length("_word") > 1).distinct()
+    longest = words.agg(F.max(F.length("_word"))).first()[0] or 1
+    texts = df.select(F.col(text_col).alias("_text")).distinct()
+    runs = texts.select("_text", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("_text"), F.lit(r"\p{IsHan}+"), F.lit(0)))).alias("_run"))
+    starts = runs.select("_text", "_run", F.explode(F.sequence(F.lit(1), F.length("_run"))).alias("_at"))
+    pieces = starts.filter(F.col("_at") < F.length("_run")).select("_text", F.explode(F.transform(
+        F.sequence(F.lit(2), F.least(F.lit(max(longest, 2)), F.length("_run") - F.col("_at") + 1)),
+        lambda n: F.substring(F.col("_run"), F.col("_at"), n))).alias("_word"))
+    own = pieces.join(words, "_word").groupBy("_text").agg(F.collect_set("_word").alias("_own"))
+    return df.join(own, F.col(text_col) == F.col("_text"), "left").drop("_text")
+
+
 def dictionary_tokens(df: DataFrame, text_col: str, words: DataFrame, stop_words: DataFrame | None = None,
                       word_col: str = "word", mode: str = "smart") -> DataFrame:
     """Rows of ``df`` with ``pos`` and ``keyword`` for each dictionary token of ``text_col``.
@@ -60,9 +75,11 @@ def dictionary_tokens(df: DataFrame, text_col: str, words: DataFrame, stop_words
         raise ValueError(f"unknown mode {mode!r}")
     spark = df.sparkSession
     # One pass: never more than the bound plus one word reaches the driver.
-    got = words.select(word_col).limit(MAX_DICTIONARY_WORDS + 1).collect()
-    if len(got) > MAX_DICTIONARY_WORDS:
-        raise ValueError(f"dictionary has more than {MAX_DICTIONARY_WORDS} words")
+    got = words.select(word_col).limit(SHIPPED_WORDS + 1).collect()
+    joined = len(got) > SHIPPED_WORDS
+    if joined:
+        df = with_own_words(df, text_col, words.select(F.lower(word_col).alias("_word")))
+        got = []
     vocab = frozenset(r[0].lower() for r in got if r[0])
     longest = max((len(w) for w in vocab), default=1)
     shipped = spark.sparkContext.broadcast((vocab, longest))
@@ -105,7 +122,14 @@ def dictionary_tokens(df: DataFrame, text_col: str, words: DataFrame, stop_words
         token, han = re.compile(token_re), re.compile(han_re)
         return texts.map(lambda t: cut(t, v, m, token, han))
 
-    toks = df.select("*", F.posexplode(segment(F.col(text_col))).alias("pos", "keyword"))
+    @F.pandas_udf(ArrayType(StringType()))
+    def segment_with(texts: pd.Series, own: pd.Series) -> pd.Series:
+        token, han = re.compile(token_re), re.compile(han_re)
+        sets = [frozenset(() if w is None else w) for w in own]
+        return pd.Series([cut(t, w, max(map(len, w), default=1), token, han) for t, w in zip(texts, sets, strict=True)], dtype=object)
+
+    cuts = segment_with(F.col(text_col), F.col("_own")) if joined else segment(F.col(text_col))
+    toks = df.select("*", F.posexplode(cuts).alias("pos", "keyword")).drop("_own")
     if stop_words is None:
         stop_words = spark.createDataFrame([(w,) for w in DEFAULT_STOP_WORDS], "word string")
     stops = stop_words.select(F.lower(F.col(word_col)).alias("keyword")).distinct()

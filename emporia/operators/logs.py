@@ -256,9 +256,13 @@ def classify_collector_lines(lines: DataFrame, zone: str = tc.SHOP_ZONE) -> Data
     ``line_kind`` is 'invalid' for anything that is not a JSON object, else
     'start' when a top-level key ``start`` exists (whatever its value), else
     'event'. ``mid`` and ``ts`` are read from the object; ``ts`` accepts a JSON
-    integer or quoted integer text.
+    integer or quoted integer text, null when it doesn't fit 64 bits. Text
+    after the object, single quotes and non-finite numbers make a line invalid.
     """
-    m = F.from_json(F.col("line"), "map<string,variant>")
+    # The parser stops after one value, so the line is read as the first of two elements: anything after it changes their number.
+    alone = F.from_json(F.concat(F.lit("["), "line", F.lit(",0]")), "array<string>",
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    m = F.when(F.size(alone) == 2, F.from_json(F.col("line"), "map<string,variant>"))
     ts_text = F.try_variant_get(F.col("_m")["ts"], "$", "string")
     return lines.select("line", "received_at", m.alias("_m")).select(
         "line", "received_at",
@@ -267,5 +271,5 @@ def classify_collector_lines(lines: DataFrame, zone: str = tc.SHOP_ZONE) -> Data
         .when(F.map_contains_key("_m", "start"), F.lit("start"))
         .otherwise(F.lit("event")).alias("line_kind"),
         F.try_variant_get(F.col("_m")["common"], "$.mid", "string").alias("mid"),
-        F.when(ts_text.rlike(r"^\s*-?[0-9]{1,18}\s*$"), F.trim(ts_text).cast("bigint")).alias("ts"),
+        F.when(ts_text.rlike(r"^\s*-?[0-9]+\s*$"), F.trim(ts_text).try_cast("bigint")).alias("ts"),
     )

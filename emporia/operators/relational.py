@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporia.session import checkpoint_root
+
 
 def key_counts(df: DataFrame, keys: str | list[str], min_count: int = 1,
                distinct_of: str | None = None) -> DataFrame:
@@ -50,11 +52,13 @@ def rank_all(df: DataFrame, order: list[Column], name: str = "rank", ranges: int
     Instead rows are range-partitioned on ``order`` into ``ranges`` parts
     (default: the session's shuffle partitions), numbered within each part,
     and shifted by the row counts of the earlier parts, a table of one row
-    per part.
+    per part. The numbered parts are written to the checkpoint folder first:
+    range bounds are sampled, so computing them twice could give other parts.
     """
+    checkpoint_root(df.sparkSession)
     n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = df.repartitionByRange(n, *order).withColumn("_rp", F.spark_partition_id())
-    numbered = parts.withColumn("_rn", F.row_number().over(Window.partitionBy("_rp").orderBy(*order)))
+    numbered = parts.withColumn("_rn", F.row_number().over(Window.partitionBy("_rp").orderBy(*order))).checkpoint()
     before = Window.orderBy("_rp").rowsBetween(Window.unboundedPreceding, -1)
     offsets = numbered.groupBy("_rp").agg(F.count(F.lit(1)).alias("_n")).select(
         "_rp", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

@@ -137,13 +137,9 @@ def visitor_rates(uv: Column, pv: Column, sv: Column, uj: Column, dur: Column) -
 
 def new_vs_returning(by_flag: DataFrame) -> DataFrame:
     """Five metric rows per day with ``new`` (is_new '1') and ``old`` (is_new '0') columns."""
-    def side(flag: str, name: str) -> DataFrame:
-        s = by_flag.filter(F.col("is_new") == flag).groupBy("dt").agg(
-            *[F.sum(c).alias(c) for c in VISITOR_SUMS])
-        return s.select("dt", *[F.col(c).alias(f"{name}_{c}") for c in VISITOR_SUMS])
-
-    days = by_flag.select("dt").distinct()
-    j = days.join(side("1", "n"), "dt", "left").join(side("0", "o"), "dt", "left")
+    j = by_flag.groupBy("dt").agg(*[
+        F.sum(F.when(F.col("is_new") == flag, F.col(c))).alias(f"{name}_{c}")
+        for flag, name in (("1", "n"), ("0", "o")) for c in VISITOR_SUMS])
 
     def metrics(p: str) -> dict[str, Column]:
         c = {k: F.coalesce(F.col(f"{p}_{k}"), F.lit(0)) for k in VISITOR_SUMS}
@@ -164,9 +160,12 @@ def visitors_by_hour(vstats: DataFrame, date: _dt.date | None = None, zone: str
         F.sum("uv_ct").alias("uv"), F.sum("pv_ct").alias("pv"), F.sum("uj_ct").alias("uj"),
         F.sum(F.when(F.col("is_new") == "1", F.col("uv_ct")).otherwise(0)).alias("new_uv"),
     )
-    grid = s.select("dt").distinct().select("dt", all_hours().alias("hr"))
-    j = grid.join(hourly, ["dt", "hr"], "left")
-    return j.select("dt", "hr", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("uv", "pv", "uj", "new_uv")])
+    # Each day carries its hours, so that the statistics are computed once; hours without any give zeros.
+    figures = ("uv", "pv", "uj", "new_uv")
+    days = hourly.groupBy("dt").agg(F.map_from_entries(F.collect_list(F.struct("hr", F.struct(*figures)))).alias("by_hour"))
+    filled = days.select("dt", "by_hour", all_hours().alias("hr"))
+    return filled.select("dt", "hr", *[
+        F.coalesce(F.try_element_at("by_hour", F.col("hr"))[c], F.lit(0)).cast("bigint").alias(c) for c in figures])
 
 
 def pv_uv_total(vstats: DataFrame, date: _dt.date | None = None, zone: str = tc.SHOP_ZONE) -> DataFrame:

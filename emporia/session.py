@@ -37,13 +37,16 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
-    Taken from ``spark.checkpoint.dir`` as the cluster sets it. Only when it is
-    unset (a local test session) a fresh local folder is made and recorded.
+    Taken from ``spark.checkpoint.dir`` as the cluster sets it. Where it is
+    unset, a session on a local master gets a new local folder; on a cluster
+    that folder would be lost to the executors, so it is an error.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         d = tempfile.mkdtemp(prefix="emporia-ckpt-")
         spark.conf.set("spark.checkpoint.dir", d)
         spark.sparkContext.setCheckpointDir(d)

@@ -72,22 +72,25 @@ def read_days(spark: SparkSession, table: str, schema: str, days: DataFrame | No
 
 
 def merge_days(new_rows: DataFrame, table: str, schema: str, keys: list[str], reduce, stage_path: str,
-               partition: str = "dt") -> DataFrame:
+               partition: str = "dt") -> None:
     """Merge rows into a per-day table keyed by ``keys``.
 
     The touched days of the table are read, unioned with ``new_rows``, reduced
     by ``reduce(df) -> df`` (one row per key), staged, and written back over
     exactly those days. Re-running with the same ``stage_path`` reuses the
     staged result, so a failure between staging and replacing loses nothing.
+    The staged copy goes once the days are replaced; merging the same rows
+    again changes nothing.
     """
     spark = new_rows.sparkSession
-    if not completed(spark, stage_path):
+    found = completed(spark, stage_path)
+    if not found:
         old = read_days(spark, table, schema, new_rows, partition)
         merged = reduce(old.unionByName(new_rows.select(*old.columns)))
         merged.write.mode("overwrite").parquet(stage_path)
-    staged = spark.read.parquet(stage_path)
-    overwrite_days(staged, table, partition)
-    return staged
+    overwrite_days(spark.read.parquet(stage_path), table, partition)
+    if not found:
+        remove_staging(spark, stage_path)
 
 
 def replace_table(df: DataFrame, table: str, stage_path: str) -> None:
@@ -118,7 +121,6 @@ def archive_lines(lines: DataFrame, target: str, text_col: str = "line", day_col
 
 
 DIMENSION_SINK_TYPE = "hbase"
-MAX_RULES = 100_000
 
 
 def provision_dims(rules: DataFrame, root: str) -> list[str]:
@@ -126,17 +128,13 @@ def provision_dims(rules: DataFrame, root: str) -> list[str]:
 
     A rule's table has its key (``sink_pk``, ``id`` when blank) and the
     rule's columns, all strings, as the upserted rows carry them. Existing
-    tables are left alone; the paths created are returned. The rule table is
-    configuration: it is counted and must stay under ``MAX_RULES``.
+    tables are left alone; the paths created are returned.
     """
     spark = rules.sparkSession
     dims = rules.filter(F.lower(F.trim("sink_type")) == DIMENSION_SINK_TYPE).select(
         "sink_table", "sink_columns", "sink_pk").dropDuplicates(["sink_table"])
-    n = dims.count()
-    if n > MAX_RULES:
-        raise ValueError(f"{n} dimension rules, more than {MAX_RULES}")
     made = []
-    for r in dims.collect():
+    for r in dims.toLocalIterator():
         if not r["sink_table"]:
             continue
         pk = (r["sink_pk"] or "").strip() or "id"

@@ -130,7 +130,8 @@ def visitor_stats_batch(batch: DataFrame, batch_id: int, store: VisitorStore, wi
                       .groupBy("mid").agg(F.min("dt").alias("old_dt")))
     new_claims = logs.first_claim_days(batch, zone)
     new_claims.write.mode("overwrite").parquet(f"{store.claims}/batch={batch_id}")
-    logs.page_rows(rows).write.mode("overwrite").partitionBy("dt").parquet(f"{store.pages}/batch={batch_id}")
+    page_rows = logs.page_rows(rows)
+    page_rows.write.mode("overwrite").partitionBy("dt").parquet(f"{store.pages}/batch={batch_id}")
 
     touched = rows.select("dt").distinct()
     days = touched.unionByName(touched.select(F.date_sub("dt", 1).alias("dt")))
@@ -143,7 +144,8 @@ def visitor_stats_batch(batch: DataFrame, batch_id: int, store: VisitorStore, wi
         return
     claims = spark.read.parquet(store.claims).groupBy("mid").agg(F.min("dt").alias("dt"))
     context = set(affected) | {d + _dt.timedelta(days=1) for d in affected}
-    pages = spark.read.parquet(store.pages).filter(F.col("dt").isin(*sorted(context))).drop("batch")
+    # With their schema given, the pages may also be missing, as after a first batch of launches only.
+    pages = spark.read.schema(page_rows.schema.add("batch", "long")).parquet(store.pages).filter(F.col("dt").isin(*sorted(context))).drop("batch")
     measures = stats.visitor_measure_rows(pages.drop("dt"), window_ms, timeout_ms, zone, claims=claims)
     vs = stats.visitor_stats_from_measures(measures, window_ms).withColumn("dt", tc.local_date("stt", zone))
     sinks.overwrite_days(vs.filter(F.col("dt").isin(*affected)), store.stats)

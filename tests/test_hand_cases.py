@@ -34,17 +34,18 @@ def df(spark, schema, rows):
     return spark.createDataFrame(rows, schema)
 
 
-def test_bounce_worked_example(spark, log_schema):
-    # Device 101 enters at 10 s; device 102 enters at 12 s and views pages at 25 s and 30 s.
+def test_bounce_of_one_page_visits(spark, log_schema):
+    # One device leaves after its entry page, one reads on after 4 s, one comes back after 40 s.
     t0 = DAY1
     log = df(spark, log_schema, [
-        row("101", t0 + 10_000, page_id="home"),
-        row("102", t0 + 12_000, page_id="home"),
-        row("102", t0 + 25_000, page_id="good_list", last="home"),
-        row("102", t0 + 30_000, page_id="good_detail", last="good_list"),
+        row("leaves", t0 + 3_000, page_id="cart"),
+        row("reads", t0 + 5_000, page_id="search"),
+        row("reads", t0 + 9_000, page_id="good_detail", last="search"),
+        row("returns", t0 + 7_000, page_id="mine"),
+        row("returns", t0 + 47_000, page_id="cart", last="mine"),
     ])
     got = sorted((r.mid, r.ts) for r in logs.visit_bounces(log).collect())
-    assert got == [("101", t0 + 10_000), ("102", t0 + 12_000)]
+    assert got == [("leaves", t0 + 3_000), ("returns", t0 + 7_000)]
 
 
 def test_bounce_edges(spark, log_schema):
@@ -255,36 +256,67 @@ def test_order_replay_with_deletes(spark):
     assert got == {1: '{"id":1,"s":"b"}', 3: '{"id":3,"s":"c"}'}
 
 
-FILMS = [(1, "operation red sea", 8.5), (2, "operation meigong river", 8.0), (3, "incident red sea", 5.0)]
+TEAS = [(1, "smoky green leaf", 7.5), (2, "smoky black harbour blend", 6.0), (3, "autumn green leaf", 4.0)]
 
 
-@pytest.fixture(scope="module")
-def films(spark):
-    return spark.createDataFrame(FILMS, "id bigint, name string, score double")
-
-
-def test_film_search_cases(spark, films):
-    ranked = [r.id for r in search.rank_bm25(films, "operation red sea", field="name").orderBy("rank").collect()]
+def test_search_of_short_names(spark):
+    teas = spark.createDataFrame(TEAS, "id bigint, name string, score double")
+    ranked = [r.id for r in search.rank_bm25(teas, "smoky green leaf", field="name").orderBy("rank").collect()]
     assert ranked == [1, 3, 2]
-    assert [r.id for r in search.match_exact(films, "operation red sea", field="name").collect()] == [1]
-    assert sorted(r.id for r in search.match_fuzzy(films, "rad", field="name").collect()) == [1, 3]
-    hl = {r.id: r.highlighted for r in search.highlight(films, "red sea", field="name").collect()}
-    assert hl[1] == "operation <em>red</em> <em>sea</em>"
-
-
-def test_actor_token_phrase_and_facets(spark):
-    cast = spark.createDataFrame([
-        (1, "zhang han yu, zhang yi", 8.5), (2, "Zhang Han-Yu", 8.0), (3, "zhang jing chu, du jiang", 5.0)],
-        "id bigint, actors string, score double")
-    assert search.match_text(cast, "zhang han yu", field="actors").count() == 3
-    assert sorted(r.id for r in search.match_phrase(cast, "zhang han yu", field="actors").collect()) == [1, 2]
-    actors = cast.select("id", "score", F.explode(F.split("actors", ", ")).alias("actor")).withColumn(
-        "actor", F.lower(F.regexp_replace("actor", "-", " ")))
-    facets = {r.actor: (r.doc_count, r.avg_price) for r in search.facet_average(actors, "actor", "score").collect()}
-    assert facets["zhang han yu"] == (2, 8.25)
+    assert [r.id for r in search.match_exact(teas, "smoky green leaf", field="name").collect()] == [1]
+    assert sorted(r.id for r in search.match_fuzzy(teas, "leav", field="name").collect()) == [1, 3]
+    hl = {r.id: r.highlighted for r in search.highlight(teas, "green leaf", field="name").collect()}
+    assert hl[1] == "smoky <em>green</em> <em>leaf</em>"
+
+
+def test_phrases_and_facets_of_lists(spark):
+    blends = spark.createDataFrame([
+        (1, "dried orange peel, clove", 3.0), (2, "Dried Orange-Peel", 4.5), (3, "dried mint, orange oil", 9.0)],
+        "id bigint, parts string, score double")
+    assert search.match_text(blends, "dried orange peel", field="parts").count() == 3
+    assert sorted(r.id for r in search.match_phrase(blends, "dried orange peel", field="parts").collect()) == [1, 2]
+    parts = blends.select("id", "score", F.explode(F.split("parts", ", ")).alias("part")).withColumn(
+        "part", F.lower(F.regexp_replace("part", "-", " ")))
+    facets = {r.part: (r.doc_count, r.avg_price) for r in search.facet_average(parts, "part", "score").collect()}
+    assert facets["dried orange peel"] == (2, 3.75)
     assert sum(1 for v in facets.values() if v[0] == 1) == 3
 
 
+def test_very_long_words_are_tokens(spark):
+    words = spark.range(1).select(F.concat(F.lit("A b "), F.repeat(F.lit("x"), 100_000), F.lit(" 中é")).alias("t"))
+    assert words.select(T.tokens("t").alias("t")).first().t == ["a", "b", "x" * 100_000, "中", "é"]
+
+
+def test_collector_lines_are_strict_json(spark):
+    # Made-up lines; only the last three are single JSON objects.
+    lines = ['{"a":1} xyz', '{"a":1}{"b":2}', "{'start':1}", '{"a":NaN}', '{"a":1}],["x"', "[1]", "null", "", None,
+             ' {"ts":"1234567890123456789"}\n', '{"start":{},"ts":99999999999999999999}', '{"a":1,"a":2}']
+    rows_ = spark.createDataFrame([(i, x, T0) for i, x in enumerate(lines)], "i int, line string, received_at timestamp")
+    got = [(r.line_kind, r.ts) for r in logs.classify_collector_lines(rows_.coalesce(1).orderBy("i")).collect()]
+    assert got == [("invalid", None)] * 9 + [("event", 1234567890123456789), ("start", None), ("event", None)]
+
+
+def test_ranks_of_many_rows_have_no_gaps(spark):
+    from emporia.operators.relational import rank_all
+
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        t = spark.range(400_000).select("id", F.xxhash64("id").alias("v"), F.concat(F.lit("n"), "id").alias("name"))
+        r = rank_all(t, [F.col("v").desc(), F.col("id")])
+        assert r.agg(F.count_distinct("rank"), F.min("rank"), F.max("rank")).first() == (400_000, 1, 400_000)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
+@pytest.mark.parametrize("mode", ["smart", "max_word"])
+def test_large_dictionaries_give_the_same_words(spark, monkeypatch, mode):
+    phrases = spark.createDataFrame([("新手机壳 X9",), ("华为手机",), ("新手机壳 X9",), ("壳",), (None,)], "item string")
+    words = spark.createDataFrame([(w,) for w in ("手机", "手机壳", "机壳", "新手", "华为")], "word string")
+    want = sorted(keywords.dictionary_tokens(phrases, "item", words, mode=mode).select("item", "pos", "keyword").collect())
+    monkeypatch.setattr(keywords, "SHIPPED_WORDS", 1)
+    assert sorted(keywords.dictionary_tokens(phrases, "item", words, mode=mode).select("item", "pos", "keyword").collect()) == want
+
+
 def test_highlight_keeps_case_and_han(spark):
     docs = spark.createDataFrame([(1, "Fast délivery, 很快! fastest"), (2, None)], "id bigint, comment_txt string")
     got = {r.id: r.highlighted for r in search.highlight(docs, "FAST 快").collect()}
