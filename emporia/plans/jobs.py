@@ -16,6 +16,8 @@ from emporia.functions.money import MONEY
 from emporia.operators import cdc, dims, logs, orders, pricing, reports, search, stats
 from emporia.operators.estimate import daily_devices_estimate
 from emporia.operators.keywords import search_dictionary_keywords
+from emporia.plans import stored
+from emporia.session import scratch_path
 from emporia.streaming.late import late_rows_report
 from emporia.sources.tables import Tables
 
@@ -23,9 +25,12 @@ from emporia.sources.tables import Tables
 
 
 def route_db_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route valid changes to fact or dimension outputs, keeping the rule's columns."""
+    """Route valid changes to fact or dimension outputs, keeping the rule's columns.
+
+    Facts, dimension rows and the report of unrouted changes are stored in a new folder under the checkpoint root.
+    """
     t = Tables(spark, data_dir)
-    return cdc.route_changes(t.db_changes, t.table_process).select(
+    return stored.store_routed_changes(t.db_changes, t.table_process, scratch_path(spark, "routed-changes"), "all").select(
         "seq", "table", "op", "sink", "sink_table", "payload")
 
 
@@ -87,11 +92,13 @@ def calendar_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collect_app_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.classify_collector_lines(Tables(spark, data_dir).log_lines)
+    """Classified collector lines, archived, quarantined and published in a new folder under the checkpoint root."""
+    return stored.store_collected_lines(Tables(spark, data_dir).log_lines, scratch_path(spark, "collected-lines"), "all")
 
 
 def split_app_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.page_stream(Tables(spark, data_dir).app_log)
+    """Page rows; launches, pages and displays are stored as tables in a new folder under the checkpoint root."""
+    return stored.store_split_log(Tables(spark, data_dir).app_log, scratch_path(spark, "split-log"), "all")
 
 
 def repair_new_flag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,25 +99,32 @@ def replace_table(df: DataFrame, table: str, stage_path: str) -> None:
     staged.write.mode("overwrite").parquet(table)
 
 
-def publish(df: DataFrame, target: str, topic_col: str = "topic", fmt: str = "json",
+def write_batch(df: DataFrame, table: str, batch: str, partition: str, fmt: str = "parquet") -> None:
+    """Write the rows of one batch under ``table`` by ``partition``; writing the batch again replaces its rows."""
+    (df.withColumn("batch", F.lit(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch", partition).format(fmt).save(table))
+
+
+def publish(df: DataFrame, target: str, batch: str, topic_col: str = "topic", fmt: str = "json",
             kafka_options: dict | None = None) -> None:
-    """Publish rows to the stream named in ``topic_col``.
+    """Publish the rows of one batch to the stream named in ``topic_col``.
 
     With ``kafka_options`` (which must include ``kafka.bootstrap.servers``) rows
-    go to Kafka as JSON values, the topic taken per row. Otherwise each topic
-    is a folder under ``target`` holding the rows as JSON lines.
+    go to Kafka as JSON values, the topic taken per row; there a repeated batch
+    sends its rows again. Otherwise each topic is a folder under ``target``
+    holding the rows as JSON lines, and a repeated batch replaces its rows.
     """
     if kafka_options:
         payload = df.select(F.col(topic_col).alias("topic"),
                             F.to_json(F.struct(*[c for c in df.columns if c != topic_col])).alias("value"))
         payload.write.format("kafka").options(**kafka_options).save()
         return
-    df.write.mode("append").partitionBy(topic_col).format(fmt).save(target)
+    write_batch(df, target, batch, topic_col, fmt)
 
 
-def archive_lines(lines: DataFrame, target: str, text_col: str = "line", day_col: str = "dt") -> None:
-    """Keep raw lines as text, one folder per day."""
-    lines.select(text_col, day_col).write.mode("append").partitionBy(day_col).text(target)
+def archive_lines(lines: DataFrame, target: str, batch: str, text_col: str = "line", day_col: str = "dt") -> None:
+    """Keep the raw lines of one batch as text, one folder per day."""
+    write_batch(lines.select(text_col, day_col), target, batch, day_col, "text")
 
 
 DIMENSION_SINK_TYPE = "hbase"
