@@ -94,12 +94,12 @@ def best_coupon(order_info: DataFrame, order_detail: DataFrame, cdc: DataFrame,
         f"stack(3, '{RANGE_CATEGORY3}', category3_id, '{RANGE_BRAND}', tm_id, '{RANGE_SPU}', spu_id) "
         "as (range_type, range_id)"))
     ranges = dims.current_rows(cdc, "coupon_range", dims.COUPON_RANGE_FIELDS).select(
-        "coupon_id", F.col("range_type").alias("_rt"), F.col("range_id").alias("_rid"))
-    covered = keys.join(ranges, (keys.range_type == ranges._rt) & (keys.range_id == ranges._rid), "inner").select(
-        "id", "order_id", "user_id", "order_price", "sku_num", "coupon_id").dropDuplicates(["id", "coupon_id"])
+        "coupon_id", "range_type", "range_id")
     held = dims.current_rows(cdc, "coupon_use", dims.COUPON_USE_FIELDS).filter(
         F.col("coupon_status") == COUPON_UNUSED).select("user_id", "coupon_id").distinct()
-    mine = covered.join(held, ["user_id", "coupon_id"], "left_semi")
+    # Lines meet only the coupons that their buyer holds, not every coupon that covers them.
+    mine = keys.join(held.join(ranges, "coupon_id"), ["user_id", "range_type", "range_id"]).select(
+        "id", "order_id", "user_id", "order_price", "sku_num", "coupon_id").dropDuplicates(["id", "coupon_id"])
     sums = mine.groupBy("order_id", "user_id", "coupon_id").agg(
         F.sum(F.col("order_price") * F.col("sku_num")).cast(MONEY).alias("eligible_amount"),
         F.sum("sku_num").cast("bigint").alias("eligible_num"))
