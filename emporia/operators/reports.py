@@ -86,13 +86,18 @@ def today_vs_yesterday(hourly: DataFrame, value: str, date: _dt.date | None = No
                        zero: Column | None = None) -> DataFrame:
     """24 rows per day: the day's hourly value beside the same hour of the day before."""
     zero = F.lit(0) if zero is None else zero
-    days = _on_date(hourly.select("dt").distinct(), date)
-    grid = days.select("dt", all_hours().alias("hr"))
-    today = hourly.select("dt", "hr", F.col(value).alias("today"))
-    yesterday = hourly.select(F.date_add("dt", 1).alias("dt"), "hr", F.col(value).alias("yesterday"))
-    j = grid.join(today, ["dt", "hr"], "left").join(yesterday, ["dt", "hr"], "left")
-    return j.select("dt", "hr", F.coalesce("today", zero).alias("today"),
-                    F.coalesce("yesterday", zero).alias("yesterday"))
+    # Each value counts for its own day and, as yesterday's, for the next one, so the hourly input is computed once.
+    both = hourly.filter(F.col("hr").isNotNull()).select("hr", F.col(value).alias("v"), F.explode(F.array(
+        F.struct(F.col("dt"), F.lit(True).alias("own")), F.struct(F.date_add("dt", 1).alias("dt"), F.lit(False).alias("own")))).alias("d"))
+
+    def by_hour(own: Column) -> Column:
+        return F.map_from_entries(F.collect_list(F.when(own, F.struct("hr", "v"))))
+
+    days = _on_date(both.select("hr", "v", "d.dt", "d.own"), date).groupBy("dt").agg(
+        by_hour(F.col("own")).alias("t"), by_hour(~F.col("own")).alias("y")).filter(F.size("t") > 0)
+    return days.select("dt", "t", "y", all_hours().alias("hr")).select(
+        "dt", "hr", F.coalesce(F.try_element_at("t", F.col("hr")), zero).alias("today"),
+        F.coalesce(F.try_element_at("y", F.col("hr")), zero).alias("yesterday"))
 
 
 def gmv_by_day(pstats: DataFrame, date: _dt.date | None = None, zone: str = tc.SHOP_ZONE) -> DataFrame:
