@@ -9,7 +9,7 @@ identifiers. Long texts are read once and never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.llm.common import WHITE_SPACE, documents, saved
@@ -19,17 +19,24 @@ from emporia.llm.common import WHITE_SPACE, documents, saved
 CHUNK_START = r"(?s)(?=(.)(?!\1)(..)\1\2(?!\1))"
 
 
+def bare_text(text: Column) -> Column:
+    return F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, "")
+
+
+def text_digest(bare: Column) -> Column:
+    return F.sha2(F.encode(bare, "UTF-8"), 256)
+
+
 def chunk_recipes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``row`` (a number of its own), ``doc_id``, ``n_chars``, ``text_sha256`` and ``chunks``.
 
     ``chunks`` lists each chunk's short identifier and SHA-256 digest in the
     order of the text. A null text counts as empty.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    return (docs.select(F.col(id_col).alias("doc_id"), F.length(text).alias("n_chars"),
-                        F.regexp_replace(text, WHITE_SPACE, "").alias("bare"))
+    return (docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.length(text_col), F.lit(0)).alias("n_chars"),
+                        bare_text(F.col(text_col)).alias("bare"))
             .select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_chars",
-                    F.sha2(F.encode("bare", "UTF-8"), 256).alias("text_sha256"),
+                    text_digest(F.col("bare")).alias("text_sha256"),
                     F.transform(F.split("bare", CHUNK_START, -1), lambda c: F.struct(
                         F.xxhash64(c).alias("id"), F.unhex(F.sha2(F.encode(c, "UTF-8"), 256)).alias("digest"))).alias("chunks")))
 
@@ -65,11 +72,19 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose text another one holds; rows that share an id stay or go together."""
-    groups = exact_groups(docs)
-    stays = F.max("kept")
-    gone = groups.filter("group_size > 1").groupBy("doc_id").agg(stays.alias("kept")).filter("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each group of equal texts, also where rows repeat or share an id."""
+    # Ids and texts that go, or that several rows share of which one stays.
+    marked = saved(exact_groups(docs).filter("group_size > 1").groupBy("doc_id", "text_sha256").agg(
+        F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n")).filter("n > 1 or not kept"))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), text_digest(bare_text(F.col("text"))).alias("digest"))
+    is_marked = F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("digest") == F.col("text_sha256"))
+    left = rows.join(marked, is_marked, "left_anti").select("doc")
+    shared = marked.filter("kept")
+    if not shared.isEmpty():
+        one = rows.join(shared, is_marked, "left_semi").groupBy("doc.doc_id", "digest").agg(
+            F.max_by("doc", F.length("doc.text")).alias("doc"))
+        left = left.unionByName(one.select("doc"))
+    return left.select("doc.*")
 
 
 def document_exact_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,8 +53,13 @@ def chunk_ends(data: np.ndarray) -> np.ndarray:
     return ends
 
 
+def hashed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``text_hash``, which tells the texts of rows with the same id apart."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.hash("text").alias("text_hash"))
+
+
 def chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``start``, ``size`` (bytes), ``words`` begun, ``digest`` and whether the document had it ``again``, of every chunk."""
+    """``doc_id``, ``text_hash``, ``start``, ``size`` (bytes), ``words`` begun, ``digest`` and whether the text had it ``again``, of every chunk."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             starts, sizes, words, digests, again, count = [], [], [], [], [], []
@@ -75,24 +80,23 @@ def chunks(docs: DataFrame) -> DataFrame:
                 count.append(len(ends))
             of = np.repeat(np.arange(part.num_rows), count)
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"].take(pa.array(of)), *(pa.array(np.concatenate(x).astype(np.int32)) for x in (starts, sizes, words)),
+                [part["doc_id"].take(pa.array(of)), part["text_hash"].take(pa.array(of)), *(pa.array(np.concatenate(x).astype(np.int32)) for x in (starts, sizes, words)),
                  pa.array(np.concatenate(digests).view(np.int64)), pa.array(np.concatenate(again))],
-                ["doc_id", "start", "size", "words", "digest", "again"])
+                ["doc_id", "text_hash", "start", "size", "words", "digest", "again"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, start int, size int, words int, digest long, again boolean")
+    return hashed(docs).mapInArrow(run, "doc_id long, text_hash int, start int, size int, words int, digest long, again boolean")
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Per document, ``repeats``: its chunks (``start``, ``size``, ``words``) that occur earlier in the corpus.
+    """Per id and text, ``repeats``: its chunks (``start``, ``size``, ``words``) that occur earlier in the corpus.
 
     Earlier means in a document with a smaller id, or before in the same one.
     """
     own = chunks(docs)
     # Only digests of several chunks go on. Written to a table, they let Spark split a very frequent one over tasks when joining.
     firsts = saved(own.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_doc")).filter("n > 1").drop("n"))
-    return own.join(firsts, "digest").filter("again or doc_id > first_doc").groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "size", "words")).alias("repeats"))
+    return own.join(firsts, "digest").filter("again or doc_id > first_doc").groupBy("doc_id", "text_hash").agg(
+        F.collect_set(F.struct("start", "size", "words")).alias("repeats"))
 
 
 def passages(repeats: list[dict], least_words: int) -> list[tuple[int, int]]:
@@ -111,7 +115,8 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
 
     Returns ``doc_id``, ``text``, ``removed_chars`` and ``spans``, the removed
     stretches as ``start:end`` in code points, joined by commas. Stretches of
-    fewer than ``least_words`` words stay. A null text becomes empty.
+    fewer than ``least_words`` words stay. A null text becomes empty. Rows
+    that share an id count as one document, so copies among them stay.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -129,8 +134,7 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(texts, pa.string()), pa.array(removed, pa.int64()), pa.array(spans, pa.string())],
                                              ["doc_id", "text", "removed_chars", "spans"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.join(repeated_chunks(docs), "doc_id", "left").mapInArrow(run, "doc_id long, text string, removed_chars long, spans string")
+    return hashed(docs).join(repeated_chunks(docs), ["doc_id", "text_hash"], "left").mapInArrow(run, "doc_id long, text string, removed_chars long, spans string")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,7 +105,9 @@ def top_products(vectors: DataFrame, is_query: F.Column, k: int = 5, id_col: str
     1, ``vec_id`` and ``score``; ties go to the smaller id. Vectors that are
     null, or hold null or non-finite components, take no part; vectors of
     different lengths are never compared. Rows that share the query's id count
-    as the query itself. Fewer than ``k`` other rows give fewer ranks.
+    as the query itself. Fewer than ``k`` other rows give fewer ranks. A query
+    row that repeats is answered once; different vectors under one id each
+    get their own ranks.
     """
     spark = vectors.sparkSession
     whole = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -119,18 +121,19 @@ def top_products(vectors: DataFrame, is_query: F.Column, k: int = 5, id_col: str
     one_of = lambda count: F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
     cell = ["width", "block", "slice"]
-    asking = rows.filter("is_query").select("vec_id", "v", "width", one_of(blocks).alias("block"), every(slices).alias("slice"))
+    asking = rows.filter("is_query").withColumn("vector_hash", F.xxhash64("v")).dropDuplicates(["vec_id", "vector_hash"]).select(
+        "vec_id", "vector_hash", "v", "width", one_of(blocks).alias("block"), every(slices).alias("slice"))
     offered = rows.select("vec_id", "v", "width", every(blocks).alias("block"), one_of(slices).alias("slice"))
 
     def search(q: pd.DataFrame, d: pd.DataFrame) -> pd.DataFrame:
         if q.empty or d.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
+            return pd.DataFrame({"query_id": [], "vector_hash": [], "vec_id": [], "score": []}).astype("int64")
         q_ids = q["vec_id"].to_numpy()
         best = search_cell(np.stack(q["v"].to_numpy()), q_ids, np.stack(d["v"].to_numpy()), d["vec_id"].to_numpy(), k)
-        return pd.DataFrame({"query_id": q_ids[best.query], "vec_id": best.ids, "score": best.score})
+        return pd.DataFrame({"query_id": q_ids[best.query], "vector_hash": q["vector_hash"].to_numpy()[best.query], "vec_id": best.ids, "score": best.score})
 
-    found = asking.groupBy(*cell).cogroup(offered.groupBy(*cell)).applyInPandas(search, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = asking.groupBy(*cell).cogroup(offered.groupBy(*cell)).applyInPandas(search, "query_id long, vector_hash long, vec_id long, score long")
+    order = Window.partitionBy("query_id", "vector_hash").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

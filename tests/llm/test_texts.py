@@ -64,6 +64,13 @@ def test_repeated_rows_keep_one(spark):
     assert sum(r.kept for r in got) == 1 and {r.group_size for r in got} == {4} and {r.keep_id for r in got} == {1}
 
 
+def test_filter_keeps_one_of_repeated_rows_and_shared_ids(spark):
+    some = [(1, "same text", "en")] * 3 + [(1, "sametext", "en"), (1, "other", "en"), (2, "other", "en"), (None, "no id", "en"), (None, "no id", "en"),
+            (3, None, None), (3, "", None), (4, "alone", None)]
+    left = [(r.doc_id, r.text or "") for r in exact_dedup.drop_exact_copies(table(spark, some)).collect()]
+    assert sorted(left, key=str) == sorted([(1, "same text"), (1, "other"), (None, "no id"), (3, ""), (4, "alone")], key=str)
+
+
 def plain_fingerprint(text):
     w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     s = [" ".join(w[i:i + 4]) for i in range(len(w) - 3)] or ([" ".join(w)] if w else [])
@@ -267,6 +274,20 @@ def test_repeated_passages_go(spark):
     assert got[40].text == "" and len(got[44].text) < 300
 
 
+def test_repeats_in_texts_that_share_an_id(spark):
+    import random
+
+    from tests.llm.texts import prose
+
+    rng = random.Random(2)
+    shared, own = prose(rng, "de", 300), [prose(rng, "de", 50) for _ in range(3)]
+    docs = [(1, shared, None), *[(2, f"{o} {shared}", None) for o in own], (2, f"{own[0]} {shared}", None), (2, "ü" * 3_000, None)]
+    got = [r for r in substrings.drop_repeated_passages(table(spark, docs)).collect() if r.doc_id == 2]
+    assert len(got) == 5
+    for r in got:
+        assert r.text == "ü" * 3_000 or (r.removed_chars > len(shared) * 0.8 and any(r.text.startswith(o[:-200]) for o in own))
+
+
 def test_chunks_resist_insertions():
     rng = np.random.default_rng(3)
     text = bytes(rng.integers(97, 123, 20_000, np.uint8))

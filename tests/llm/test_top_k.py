@@ -37,6 +37,13 @@ def test_equals_brute_force(spark, monkeypatch, kind):
     assert got == brute_force(data, 5)
 
 
+def test_repeated_queries_are_answered_once(spark):
+    data = [(0, [1.0, 0.0])] * 3 + [(1, [0.5, 0.0]), (2, [0.25, 0.0]), (3, [0.0, 1.0])]
+    df = spark.createDataFrame(data, "vec_id long, embedding array<float>")
+    got = sorted(tuple(r) for r in top_k.top_products(df, F.col("vec_id") == 0, k=2).collect())
+    assert got == [(0, 1, 1, 256 * 128), (0, 2, 2, 256 * 64)]
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert top_k.top_products(df, F.col("vec_id") % 50 == 0).count() == 0
