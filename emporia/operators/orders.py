@@ -18,6 +18,7 @@ from emporia.functions import timecols as tc
 from emporia.functions.money import MONEY, share_of, zero
 from emporia.operators import dims
 from emporia.operators.relational import key_counts
+from emporia.session import stored_table
 
 PLACED = "1001"
 NEVER = -(2 ** 62)
@@ -90,12 +91,12 @@ def order_info_enriched(order_info: DataFrame, cdc: DataFrame, as_of: _dt.date =
     select ``ENRICHED_ORDER_COLUMNS`` for the stored form.
     """
     placed = placed_orders(order_info)
-    prov = dims.province_dimension(cdc).select(
+    prov = stored_table(dims.province_dimension(cdc).select(
         F.col("id").alias("_pid"), F.col("name").alias("province_name"),
-        F.col("area_code").alias("province_area_code"), F.col("iso_code").alias("province_iso_code"))
-    users = dims.user_dimension(cdc, as_of).select(
+        F.col("area_code").alias("province_area_code"), F.col("iso_code").alias("province_iso_code")), "provinces")
+    users = stored_table(dims.user_dimension(cdc, as_of).select(
         F.col("id").alias("_uid"), F.col("age_group").alias("user_age_group"),
-        F.col("gender_label").alias("user_gender"))
+        F.col("gender_label").alias("user_gender")), "users")
     firsts = _first_orders(placed.select("id", "user_id", "create_time"), history).select(
         F.col("first_order_id").alias("_fid"), F.lit("1").alias("_f"))
     j = (placed.join(prov, placed.province_id == prov._pid, "left")
@@ -187,10 +188,10 @@ WIDE_COLUMNS = (
 
 def order_wide_interval(order_info: DataFrame, order_detail: DataFrame, cdc: DataFrame,
                         lo_ms: int = -5000, hi_ms: int = 5000, as_of: _dt.date = dims.DEFAULT_AS_OF,
-                        zone: str = tc.SHOP_ZONE) -> DataFrame:
+                        zone: str = tc.SHOP_ZONE, skus: DataFrame | None = None) -> DataFrame:
     """Lines joined to orders placed within [lo, hi] of them, enriched from six dimensions."""
     j = interval_lines(distinct_lines(order_detail), placed_orders(order_info), lo_ms, hi_ms)
-    return enrich_wide(j, cdc, as_of, zone)
+    return enrich_wide(j, cdc, as_of, zone, skus)
 
 
 def interval_lines(lines: DataFrame, placed: DataFrame, lo_ms: int = -5000, hi_ms: int = 5000) -> DataFrame:
@@ -219,18 +220,23 @@ def interval_lines(lines: DataFrame, placed: DataFrame, lo_ms: int = -5000, hi_m
 
 
 def enrich_wide(j: DataFrame, cdc: DataFrame, as_of: _dt.date = dims.DEFAULT_AS_OF,
-                zone: str = tc.SHOP_ZONE) -> DataFrame:
-    """Joined lines with user age and gender, province codes and SKU, SPU, brand and category names."""
+                zone: str = tc.SHOP_ZONE, skus: DataFrame | None = None) -> DataFrame:
+    """Joined lines with user age and gender, province codes and SKU, SPU, brand and category names.
+
+    The dimensions are derived from the change log and stored once, so a
+    stream's batches don't read the log again. ``skus`` takes a stored SKU
+    dimension where the caller has one.
+    """
     local = tc.local_micros("create_time", zone)
-    users = dims.current_rows(cdc, "user_info", dims.USER_FIELDS).select(
+    users = stored_table(dims.current_rows(cdc, "user_info", dims.USER_FIELDS).select(
         F.col("id").alias("_uid"),
         (F.lit(as_of.year) - F.year(F.try_to_date("birthday", "yyyy-MM-dd"))).cast("int").alias("user_age"),
-        F.col("gender").alias("user_gender"))
-    prov = dims.province_dimension(cdc).select(
+        F.col("gender").alias("user_gender")), "users")
+    prov = stored_table(dims.province_dimension(cdc).select(
         F.col("id").alias("_pid"), F.col("name").alias("province_name"),
         F.col("area_code").alias("province_area_code"), F.col("iso_code").alias("province_iso_code"),
-        F.col("iso_3166_2").alias("province_3166_2_code"))
-    sku = dims.sku_dimension_expanded(cdc, zone).select(
+        F.col("iso_3166_2").alias("province_3166_2_code")), "provinces")
+    sku = (skus if skus is not None else stored_table(dims.sku_dimension_expanded(cdc, zone), "skus")).select(
         F.col("sku_id").alias("_sku"), "spu_id", "tm_id", "category3_id", "spu_name", "tm_name", "category3_name")
     e = (j.join(users, j.user_id == users._uid, "left")
          .join(prov, j.province_id == prov._pid, "left")

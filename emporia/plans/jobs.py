@@ -1,8 +1,10 @@
 """Named warehouse jobs.
 
 Each function takes a session and the folder holding the shop's Parquet
-tables and returns the job's result as a lazy DataFrame. Parameters carry the
-defaults the shop's dashboards use; pass others by keyword.
+tables and returns the job's result. Jobs that feed a stream, a statistics
+table or a dimension also store it, in a new folder under the checkpoint root;
+the functions in ``emporia.plans.stored`` take a folder and a batch instead.
+Parameters carry the defaults the shop's dashboards use; pass others by keyword.
 """
 
 from __future__ import annotations
@@ -12,14 +14,16 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporia.functions import timecols as tc
 from emporia.functions.money import MONEY
 from emporia.operators import cdc, dims, logs, orders, pricing, reports, search, stats
 from emporia.operators.estimate import daily_devices_estimate
 from emporia.operators.keywords import search_dictionary_keywords
 from emporia.plans import stored
-from emporia.session import scratch_path
-from emporia.streaming.late import late_rows_report
+from emporia.session import scratch_path, stored_table
+from emporia.sources import sinks
 from emporia.sources.tables import Tables
+from emporia.streaming.late import late_rows_report
 
 # ---------------------------------------------------------------- changes
 
@@ -35,20 +39,24 @@ def route_db_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def maxwell_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw change rows addressed to one stream per source table."""
-    return cdc.maxwell_fanout(Tables(spark, data_dir).db_changes)
+    """Raw change rows, published to one stream per source table."""
+    rows = cdc.maxwell_fanout(Tables(spark, data_dir).db_changes)
+    sinks.publish(rows, scratch_path(spark, "change-topics"), "all")
+    return rows
 
 
 def canal_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inserted rows of Canal messages, one per row, addressed per source table."""
-    return cdc.canal_fanout(Tables(spark, data_dir).canal_changes)
+    """Inserted rows of Canal messages, each published to the stream of its source table."""
+    rows = cdc.canal_fanout(Tables(spark, data_dir).canal_changes)
+    sinks.publish(rows, scratch_path(spark, "insert-topics"), "all")
+    return rows
 
 
 def dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current row of every dimension table, merged column by column."""
+    """Current row of every dimension table, merged column by column, and stored."""
     t = Tables(spark, data_dir)
-    return cdc.dimension_upsert(cdc.route_changes(t.db_changes, t.table_process)).select(
-        "sink_table", "pk", "row")
+    rows = cdc.dimension_upsert(cdc.route_changes(t.db_changes, t.table_process)).select("sink_table", "pk", "row")
+    return stored.store_current(rows, scratch_path(spark, "dimensions"), "all")
 
 
 def unrouted_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,15 +70,16 @@ def unified_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_table_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cdc.order_table_replay(Tables(spark, data_dir).db_changes)
+    """The order table as its changes left it, staged before it replaces the old one."""
+    return stored.store_current(cdc.order_table_replay(Tables(spark, data_dir).db_changes), scratch_path(spark, "order-table"), "all")
 
 
 def user_dimension(spark: SparkSession, data_dir: str, as_of: _dt.date = dims.DEFAULT_AS_OF) -> DataFrame:
-    return dims.user_dimension(Tables(spark, data_dir).db_changes, as_of)
+    return stored.store_current(dims.user_dimension(Tables(spark, data_dir).db_changes, as_of), scratch_path(spark, "user-dimension"), "all")
 
 
 def sku_dimension_expanded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dims.sku_dimension_expanded(Tables(spark, data_dir).db_changes)
+    return stored.store_current(dims.sku_dimension_expanded(Tables(spark, data_dir).db_changes), scratch_path(spark, "sku-dimension"), "all")
 
 
 def spu_from_sku(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +97,11 @@ def calendar_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return dims.calendar_dates(dims.holiday_dimension(Tables(spark, data_dir).db_changes))
 
 
+def _statistics(rows: DataFrame, name: str, window: str = "stt") -> DataFrame:
+    """Store statistics by the local day of their window."""
+    return stored.store_rows(rows, scratch_path(rows.sparkSession, name), "all", tc.local_date(window, tc.SHOP_ZONE))
+
+
 # ---------------------------------------------------------------- behaviour log
 
 
@@ -134,7 +148,7 @@ def visitor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_keyword_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.search_keyword_stats(Tables(spark, data_dir).app_log)
+    return _statistics(stats.search_keyword_stats(Tables(spark, data_dir).app_log), "search-keywords")
 
 
 def daily_visitors_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +167,10 @@ def unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders.new_buyers(Tables(spark, data_dir).order_info)
+    """Users who become buyers, added to the buyer history."""
+    rows = stored_table(orders.new_buyers(Tables(spark, data_dir).order_info), "new-buyers")
+    stored.store_buyers(rows, scratch_path(spark, "buyer-history"), "all")
+    return rows
 
 
 def first_order_flag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,15 +182,22 @@ def _orders_enriched(t: Tables) -> DataFrame:
 
 
 def order_info_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _orders_enriched(Tables(spark, data_dir)).select(*orders.ENRICHED_ORDER_COLUMNS)
+    """Placed orders with province and user attributes, stored by day; first-time buyers join the buyer history."""
+    t = Tables(spark, data_dir)
+    return stored.store_orders(t.order_info, t.db_changes, scratch_path(spark, "orders"), "all")
+
+
+def _skus(t: Tables) -> DataFrame:
+    return stored_table(dims.sku_dimension_expanded(t.db_changes), "skus")
 
 
 def _lines_enriched(t: Tables) -> DataFrame:
-    return orders.order_detail_enriched(t.order_detail, dims.sku_dimension_expanded(t.db_changes))
+    return orders.order_detail_enriched(t.order_detail, _skus(t))
 
 
 def order_detail_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _lines_enriched(Tables(spark, data_dir))
+    """Order lines with the names of their product, published to the line stream."""
+    return stored.store_published(_lines_enriched(Tables(spark, data_dir)), scratch_path(spark, "order-lines"), "all", "order_line")
 
 
 def wide_allocated(t: Tables) -> DataFrame:
@@ -181,24 +205,28 @@ def wide_allocated(t: Tables) -> DataFrame:
 
 
 def order_wide_allocated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wide_allocated(Tables(spark, data_dir))
+    """Order lines with their share of the order's total, stored by day and published for brand statistics."""
+    return stored.store_published(wide_allocated(Tables(spark, data_dir)), scratch_path(spark, "allocated-lines"), "all",
+                                  "order_wide_allocated", F.col("dt"))
 
 
-def wide_interval(t: Tables) -> DataFrame:
-    return orders.order_wide_interval(t.order_info, t.order_detail, t.db_changes)
+def wide_interval(t: Tables, skus: DataFrame | None = None) -> DataFrame:
+    return orders.order_wide_interval(t.order_info, t.order_detail, t.db_changes, skus=skus)
 
 
 def order_wide_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wide_interval(Tables(spark, data_dir))
+    """Order lines placed within seconds of their order, published with all names."""
+    return stored.store_published(wide_interval(Tables(spark, data_dir)), scratch_path(spark, "wide-lines"), "all", "order_wide")
 
 
 def payment_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments with the lines that they pay for, published."""
     t = Tables(spark, data_dir)
-    return orders.payment_wide(t.payment_info, wide_interval(t))
+    return stored.store_published(orders.payment_wide(t.payment_info, wide_interval(t)), scratch_path(spark, "payments"), "all", "payment_wide")
 
 
 def brand_amount_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders.brand_amount_by_window(wide_allocated(Tables(spark, data_dir)))
+    return _statistics(orders.brand_amount_by_window(wide_allocated(Tables(spark, data_dir))), "brand-amounts", "stat_time")
 
 
 def order_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,23 +276,24 @@ def allocate_discount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_stats_of(t: Tables) -> DataFrame:
-    wide = wide_interval(t)
+    skus = _skus(t)
+    wide = wide_interval(t, skus)
     measures = stats.product_measures(
         t.app_log, t.favor_info, t.cart_info, wide, orders.payment_wide(t.payment_info, wide),
         t.refund_info, t.comment_info)
-    return stats.product_stats(measures, dims.sku_dimension_expanded(t.db_changes))
+    return stats.product_stats(measures, skus)
 
 
 def product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return product_stats_of(Tables(spark, data_dir))
+    return _statistics(product_stats_of(Tables(spark, data_dir)), "product-statistics")
 
 
 def province_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.province_stats(wide_interval(Tables(spark, data_dir)))
+    return _statistics(stats.province_stats(wide_interval(Tables(spark, data_dir))), "province-statistics")
 
 
 def product_keyword_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.product_keyword_stats(product_stats_of(Tables(spark, data_dir)))
+    return _statistics(stats.product_keyword_stats(product_stats_of(Tables(spark, data_dir))), "product-keywords")
 
 
 def _vstats(spark: SparkSession, data_dir: str) -> DataFrame:

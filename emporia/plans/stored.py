@@ -1,4 +1,4 @@
-"""Jobs that store what they compute: log archives, split log tables, fact streams and dimension tables.
+"""Jobs that store what they compute: log archives, split log tables, fact streams, orders, statistics and dimension tables.
 
 Each takes the folder to write to and the name of its batch. Running a batch
 again replaces what it wrote before and leaves other batches alone, so a job
@@ -7,14 +7,64 @@ that failed half way can simply be repeated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from emporia.functions import timecols as tc
-from emporia.operators import cdc, logs
+from emporia.operators import cdc, logs, orders
 from emporia.sources import sinks
 
 
+def store_rows(rows: DataFrame, table: str, batch: str, day: Column | None = None) -> DataFrame:
+    """Write the rows of a batch to ``table``, in folders by ``day`` where given, and return them as stored."""
+    read = rows.sparkSession.read
+    if day is None:
+        rows.write.mode("overwrite").parquet(f"{table}/batch={batch}")
+        return read.schema(rows.schema).parquet(f"{table}/batch={batch}")
+    sinks.write_batch(rows.withColumn("day", day), table, batch, "day")
+    schema = T.StructType([*rows.schema, T.StructField("batch", T.StringType()), T.StructField("day", T.DateType())])
+    return read.schema(schema).parquet(table).filter(F.col("batch") == batch).select(*rows.columns)
+
+
+def store_current(rows: DataFrame, root: str, batch: str) -> DataFrame:
+    """Replace the table of current rows under ``root`` and return it as stored."""
+    sinks.replace_table(rows, f"{root}/current", f"{root}/staged-{batch}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{root}/current")
+
+
+def store_published(rows: DataFrame, root: str, batch: str, topic: str, day: Column | None = None) -> DataFrame:
+    """Store the rows of a batch, publish them to ``topic`` from there, and return them as stored."""
+    kept = store_rows(rows, f"{root}/rows", batch, day)
+    sinks.publish(kept.withColumn("topic", F.lit(topic)), f"{root}/topics", batch)
+    return kept
+
+
+def store_buyers(buyers: DataFrame, root: str, batch: str) -> None:
+    """Add the users of ``buyers`` to the buyer history under ``root``."""
+    store_rows(buyers.select("user_id", F.lit("1").alias("if_consumed")), f"{root}/buyers", batch)
+
+
+def earlier_buyers(rows: DataFrame, root: str, batch: str) -> DataFrame | None:
+    """Users that bought in batches before ``batch``, or None when there is no history yet."""
+    spark, path = rows.sparkSession, f"{root}/buyers"
+    if not sinks.path_exists(spark, path):
+        return None
+    return spark.read.schema("user_id bigint, if_consumed string, batch string").parquet(path).filter(F.col("batch") < batch)
+
+
+def store_orders(order_info: DataFrame, changes: DataFrame, root: str, batch: str) -> DataFrame:
+    """Enrich the placed orders of a batch, store them by local day and add first-time buyers to the history.
+
+    Only users without an order in earlier batches have a first order, so names
+    of batches must sort in the order of their time.
+    """
+    enriched = orders.order_info_enriched(order_info, changes, history=earlier_buyers(order_info, root, batch))
+    kept = store_rows(enriched.select(*orders.ENRICHED_ORDER_COLUMNS), f"{root}/orders", batch, F.col("dt"))
+    store_buyers(kept.filter("if_first_order = '1'"), root, batch)
+    return kept
+
+
 def store_collected_lines(lines: DataFrame, root: str, batch: str) -> DataFrame:
     """Classify raw collector lines and store them.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -58,3 +58,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder name under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new table under the checkpoint root and read from there.
+
+    A dimension derived from a long change log is then derived once, and the
+    planner knows its real size: small ones are broadcast, and the facts joined
+    to them stay where they are.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

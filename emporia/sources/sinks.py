@@ -94,9 +94,14 @@ def merge_days(new_rows: DataFrame, table: str, schema: str, keys: list[str], re
 
 
 def replace_table(df: DataFrame, table: str, stage_path: str) -> None:
-    """Stage the full new content of a table, then write it over the old one."""
-    staged = stage(df, stage_path)
-    staged.write.mode("overwrite").parquet(table)
+    """Stage the full new content of a table, then write it over the old one.
+
+    If an earlier attempt ended between the two steps, its staged content is used.
+    """
+    found = completed(df.sparkSession, stage_path)
+    stage(df, stage_path).write.mode("overwrite").parquet(table)
+    if not found:
+        remove_staging(df.sparkSession, stage_path)
 
 
 def write_batch(df: DataFrame, table: str, batch: str, partition: str, fmt: str = "parquet") -> None:

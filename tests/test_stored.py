@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from emporia.operators import cdc, logs, pricing
+from emporia.operators import cdc, logs, orders, pricing
 from emporia.plans import stored
 from emporia.sources.tables import Tables
 from emporia.streaming import jobs as S
@@ -41,6 +41,37 @@ def test_split_log_and_routed_changes_are_stored_once(spark):
     assert spark.read.parquet(f"{root}/dimensions").count() == cdc.dimension_upsert(routed).count()
 
 
+def test_orders_and_buyer_history_grow_by_batch(spark):
+    root, t = tempfile.mkdtemp(prefix="emporia-orders-"), Tables(spark, scale_dir("sf0.001"))
+    times = sorted(r[0] for r in t.order_info.select("create_time").distinct().collect())
+    early = F.col("create_time") < F.lit(times[len(times) // 2])
+    # The first batch runs again after the second one and still finds no earlier buyers.
+    for batch, part in (("1", early), ("2", ~early), ("1", early)):
+        assert stored.store_orders(t.order_info.filter(part), t.db_changes, root, batch).count() > 0
+    want = orders.order_info_enriched(t.order_info, t.db_changes).select(*orders.ENRICHED_ORDER_COLUMNS)
+    assert rows_of_spark(spark.read.parquet(f"{root}/orders"), want.columns) == rows_of_spark(want)
+    history = spark.read.parquet(f"{root}/buyers")
+    assert history.count() == history.select("user_id").distinct().count() == want.select("user_id").distinct().count()
+
+
+def test_rows_are_stored_and_published_once(spark):
+    root = tempfile.mkdtemp(prefix="emporia-rows-")
+    rows = spark.sql("select id, if(id = 0, null, date_add(date'2026-03-01', int(id % 3))) dt, cast(id as decimal(18,2)) v from range(20)")
+    for batch in ("a", "b", "a"):
+        kept = stored.store_published(rows, root, batch, "numbers", F.col("dt"))
+        assert kept.dtypes == rows.dtypes and rows_of_spark(kept) == rows_of_spark(rows)
+    assert spark.read.parquet(f"{root}/rows").count() == spark.read.json(f"{root}/topics").count() == 40
+
+
+def test_current_rows_are_replaced(spark):
+    root = tempfile.mkdtemp(prefix="emporia-current-")
+    stored.store_current(spark.range(5), root, "a")
+    # What an attempt staged before it failed is used; nothing else of it remains.
+    spark.range(3).write.parquet(f"{root}/staged-b")
+    assert stored.store_current(spark.range(9), root, "b").count() == 3
+    assert stored.store_current(spark.range(0), root, "c").count() == 0
+
+
 def test_visitor_stream_starts_with_launches_only(spark):
     src, root = tempfile.mkdtemp(prefix="emporia-first-"), tempfile.mkdtemp(prefix="emporia-visitors-")
     log = Tables(spark, scale_dir("sf0.001")).app_log
