@@ -54,3 +54,9 @@ def share_of(part: Column | str, total: Column | str, whole: Column | str) -> Co
 def round_money(x: Column) -> Column:
     """Round half up to cents and type as money."""
     return F.round(x, 2).cast(MONEY)
+
+
+def percent_of(part: Column | str, whole: Column | str) -> Column:
+    """100 × part / whole of two counts, rounded half up to two places; null when ``whole`` is 0."""
+    hundredths = div_half_up(_col(part).cast("decimal(20,0)") * F.lit(10_000), F.nullif(_col(whole), F.lit(0)).cast("decimal(20,0)"))
+    return (hundredths / F.lit(100)).cast("decimal(5,2)")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from emporia.functions import timecols as tc
 from emporia.functions.money import MONEY
-from emporia.operators import cdc, dims, logs, orders, pricing, reports, search, stats
+from emporia.operators import baskets, cdc, dims, journeys, logs, orders, pricing, reports, search, stats
 from emporia.operators.estimate import daily_devices_estimate
 from emporia.operators.keywords import search_dictionary_keywords
 from emporia.plans import stored
@@ -155,6 +155,21 @@ def daily_visitors_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_devices_estimate(Tables(spark, data_dir).app_log)
 
 
+def device_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices by first active day, and how many of them are active again so many days later."""
+    return journeys.device_retention(logs.daily_active_devices(Tables(spark, data_dir).app_log))
+
+
+def device_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's visits: length, pages, products seen and whether a payment was completed."""
+    return journeys.device_visits(Tables(spark, data_dir).app_log)
+
+
+def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices per day that get from a product page to a completed payment, step by step."""
+    return journeys.purchase_funnel(Tables(spark, data_dir).app_log)
+
+
 # ---------------------------------------------------------------- orders
 
 
@@ -253,6 +268,18 @@ def order_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.order_totals_check(t.order_info, t.order_detail)
 
 
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order with its payments and refunds, and what disagrees."""
+    t = Tables(spark, data_dir)
+    return baskets.payment_reconciliation(t.order_info, t.payment_info, t.refund_info)
+
+
+def recommend_products(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+    """The products each buyer is most likely to add to those they bought."""
+    t = Tables(spark, data_dir)
+    return baskets.recommend_products(t.order_info, t.order_detail, size)
+
+
 def multi_line_orders(spark: SparkSession, data_dir: str, min_count: int = 2) -> DataFrame:
     return orders.multi_line_orders(Tables(spark, data_dir).order_detail, min_count)
 
