@@ -121,6 +121,29 @@ def unified_change_feed(cdc: DataFrame, canal: DataFrame) -> DataFrame:
     return mx.unionByName(cn)
 
 
+def dimension_cells(routed: DataFrame) -> DataFrame:
+    """The latest value of every column ``k`` of every dimension row, as JSON text, with the ``ts`` and ``seq`` of its change."""
+    keyed = routed.filter(F.col("sink") == "dim").select(
+        "sink_table", "ts", "seq", payload_map("payload").alias("m"), payload_key().alias("pk"))
+    return latest_cells(keyed.select("sink_table", "pk", "ts", "seq", F.explode("m").alias("k", "v")).withColumn("v", F.to_json("v")))
+
+
+def payload_key() -> Column:
+    """The value of a routed change's key column, as text."""
+    return F.try_variant_get(payload_map("payload")[F.col("sink_pk")], "$", "string")
+
+
+def latest_cells(cells: DataFrame) -> DataFrame:
+    return cells.groupBy("sink_table", "pk", "k").agg(F.max_by(F.struct("v", "ts", "seq"), F.struct("ts", "seq")).alias("c")).select(
+        "sink_table", "pk", "k", "c.v", "c.ts", "c.seq")
+
+
+def dimension_rows(cells: DataFrame) -> DataFrame:
+    """Dimension rows as JSON objects, from the latest value of each of their columns."""
+    return cells.groupBy("sink_table", "pk").agg(
+        F.to_json(F.map_from_entries(F.collect_list(F.struct("k", F.parse_json("v"))))).alias("row"))
+
+
 def dimension_upsert(routed: DataFrame) -> DataFrame:
     """Current row per (sink_table, key) from routed dimension changes.
 
@@ -128,18 +151,7 @@ def dimension_upsert(routed: DataFrame) -> DataFrame:
     null; columns a change leaves out keep their earlier value. Replaying a
     change again leaves the result unchanged.
     """
-    dims = routed.filter(F.col("sink") == "dim").select(
-        "sink_table", "ts", "seq", payload_map("payload").alias("m"), "sink_pk",
-    )
-    keyed = dims.select(
-        "sink_table", "ts", "seq", "m",
-        F.try_variant_get(F.col("m")[F.col("sink_pk")], "$", "string").alias("pk"),
-    )
-    cells = keyed.select("sink_table", "pk", "ts", "seq", F.explode("m").alias("k", "v"))
-    latest = cells.groupBy("sink_table", "pk", "k").agg(F.max_by("v", F.struct("ts", "seq")).alias("v"))
-    return latest.groupBy("sink_table", "pk").agg(
-        F.to_json(F.map_from_entries(F.collect_list(F.struct("k", "v")))).alias("row")
-    )
+    return dimension_rows(dimension_cells(routed))
 
 
 # Catalogue and reference tables: their size follows the product range, not the

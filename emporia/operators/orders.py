@@ -83,6 +83,17 @@ ENRICHED_ORDER_COLUMNS = (
 )
 
 
+def order_dimensions(cdc: DataFrame, as_of: _dt.date = dims.DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
+    """Provinces and users as placed orders show them, derived from the change log and stored."""
+    provinces = stored_table(dims.province_dimension(cdc).select(
+        F.col("id").alias("_pid"), F.col("name").alias("province_name"),
+        F.col("area_code").alias("province_area_code"), F.col("iso_code").alias("province_iso_code")), "provinces")
+    users = stored_table(dims.user_dimension(cdc, as_of).select(
+        F.col("id").alias("_uid"), F.col("age_group").alias("user_age_group"),
+        F.col("gender_label").alias("user_gender")), "users")
+    return provinces, users
+
+
 def order_info_enriched(order_info: DataFrame, cdc: DataFrame, as_of: _dt.date = dims.DEFAULT_AS_OF,
                         history: DataFrame | None = None, zone: str = tc.SHOP_ZONE) -> DataFrame:
     """Placed orders with province and user attributes and the first-order flag.
@@ -91,14 +102,15 @@ def order_info_enriched(order_info: DataFrame, cdc: DataFrame, as_of: _dt.date =
     select ``ENRICHED_ORDER_COLUMNS`` for the stored form.
     """
     placed = placed_orders(order_info)
-    prov = stored_table(dims.province_dimension(cdc).select(
-        F.col("id").alias("_pid"), F.col("name").alias("province_name"),
-        F.col("area_code").alias("province_area_code"), F.col("iso_code").alias("province_iso_code")), "provinces")
-    users = stored_table(dims.user_dimension(cdc, as_of).select(
-        F.col("id").alias("_uid"), F.col("age_group").alias("user_age_group"),
-        F.col("gender_label").alias("user_gender")), "users")
-    firsts = _first_orders(placed.select("id", "user_id", "create_time"), history).select(
-        F.col("first_order_id").alias("_fid"), F.lit("1").alias("_f"))
+    firsts = _first_orders(placed.select("id", "user_id", "create_time"), history)
+    return enrich_orders(placed, firsts, order_dimensions(cdc, as_of), zone)
+
+
+def enrich_orders(placed: DataFrame, firsts: DataFrame, dimensions: tuple[DataFrame, DataFrame],
+                  zone: str = tc.SHOP_ZONE) -> DataFrame:
+    """Placed orders with names from ``order_dimensions``; those whose id is a ``first_order_id`` of ``firsts`` are flagged."""
+    prov, users = dimensions
+    firsts = firsts.select(F.col("first_order_id").alias("_fid"), F.lit("1").alias("_f"))
     j = (placed.join(prov, placed.province_id == prov._pid, "left")
          .join(users, placed.user_id == users._uid, "left")
          .join(firsts, placed.id == firsts._fid, "left"))

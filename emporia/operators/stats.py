@@ -10,7 +10,7 @@ needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporia.functions import text as T
@@ -106,6 +106,22 @@ PRODUCT_COUNTS = ("display_ct", "click_ct", "favor_ct", "cart_ct", "order_sku_nu
 PRODUCT_AMOUNTS = ("order_amount", "payment_amount", "refund_amount")
 
 
+def sku_views() -> Column:
+    """What a page row shows of SKUs: ``sku_id`` with 1 as ``d`` for each impression and 1 as ``c`` for a look at its own page.
+
+    Impressions and detail-page clicks thus come from one pass over the log.
+    """
+    def entry(sku, display, click):
+        return F.struct(sku.try_cast("bigint").alias("sku_id"), F.lit(display).alias("d"), F.lit(click).alias("c"))
+
+    shown = F.transform(
+        F.filter(F.coalesce(F.col("displays"), F.array()), lambda d: d["item_type"] == "sku_id"),
+        lambda d: entry(d["item"], 1, 0))
+    is_click = (F.col("page.page_id") == "good_detail") & (F.col("page.item_type") == "sku_id")
+    clicked = F.array(entry(F.when(is_click, F.col("page.item")), 0, 1))  # null SKU when no click
+    return F.filter(F.concat(shown, clicked), lambda m: m["sku_id"].isNotNull())
+
+
 def product_measures(log: DataFrame, favor: DataFrame, cart: DataFrame, order_wide: DataFrame,
                      payment_wide: DataFrame, refund: DataFrame, comment: DataFrame,
                      window_ms: int = 10_000) -> DataFrame:
@@ -120,20 +136,8 @@ def product_measures(log: DataFrame, favor: DataFrame, cart: DataFrame, order_wi
     def w_ts(c):
         return tc.window_start_ts(c, window_ms)
 
-    # Impressions and detail-page clicks come from one pass over the log: each
-    # page row yields a (sku, display, click) entry per SKU impression and one
-    # for the page itself, whose SKU is null unless it is a SKU detail page.
-    def entry(sku, display, click):
-        return F.struct(sku.try_cast("bigint").alias("sku_id"), F.lit(display).alias("d"), F.lit(click).alias("c"))
-
     pages = logs.page_rows(log)
-    shown = F.transform(
-        F.filter(F.coalesce(F.col("displays"), F.array()), lambda d: d["item_type"] == "sku_id"),
-        lambda d: entry(d["item"], 1, 0))
-    is_click = (F.col("page.page_id") == "good_detail") & (F.col("page.item_type") == "sku_id")
-    clicked = F.array(entry(F.when(is_click, F.col("page.item")), 0, 1))  # null SKU when no click
-    counted = F.filter(F.concat(shown, clicked), lambda m: m["sku_id"].isNotNull())
-    views = pages.select(w_ms("ts").alias("stt"), F.explode(counted).alias("m")).groupBy("stt", F.col("m.sku_id").alias("sku_id")).agg(
+    views = pages.select(w_ms("ts").alias("stt"), F.explode(sku_views()).alias("m")).groupBy("stt", F.col("m.sku_id").alias("sku_id")).agg(
         F.sum("m.d").cast("bigint").alias("display_ct"), F.sum("m.c").cast("bigint").alias("click_ct"))
 
     favors = favor.filter(F.coalesce(F.col("is_cancel"), F.lit("")) != "1").groupBy(

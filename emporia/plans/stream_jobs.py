@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporia.session import scratch_path
-from emporia.sources.tables import table_path
+from emporia.operators import dims, orders, stats
+from emporia.session import scratch_path, stored_table
+from emporia.sources.tables import read_table, table_path
 from emporia.streaming import jobs as S
+from emporia.streaming import shop_streams as shop
 
 
 def daily_active_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +65,43 @@ def province_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     S.await_done(S.run_province_stats_stream(spark, data_dir, f"{root}/partials", f"{root}/checkpoint",
                                              available_now=True))
     return S.province_stats_from_partials(spark.read.parquet(f"{root}/partials"))
+
+
+def _skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored_table(dims.sku_dimension_expanded(read_table(spark, data_dir, "db_changes")), "skus")
+
+
+def payment_wide_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments with the lines they pay for, from streams of payments, orders and lines."""
+    root, skus = scratch_path(spark, "payment-stream"), _skus(spark, data_dir)
+    S.await_done(shop.run_payment_wide_stream(spark, data_dir, root, skus, available_now=True))
+    return shop.with_sku_ids(spark.read.parquet(f"{root}/rows").drop("batch"), skus)
+
+
+def brand_amount_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allocated amounts per brand and five-second window, from streams of orders and lines."""
+    root = scratch_path(spark, "brand-stream")
+    S.await_done(shop.run_brand_amount_stream(spark, data_dir, root, available_now=True))
+    return shop.brand_amounts(spark.read.parquet(f"{root}/amounts"), _skus(spark, data_dir))
+
+
+def order_info_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched orders from a stream, with first orders flagged from a buyer history that grows with each batch."""
+    root = scratch_path(spark, "order-stream")
+    dimensions = orders.order_dimensions(read_table(spark, data_dir, "db_changes"))
+    S.await_done(shop.run_order_info_stream(spark, data_dir, root, dimensions, available_now=True))
+    return shop.enriched_orders(shop.stored_orders(spark, root), shop.stored_firsts(spark, root), dimensions)
+
+
+def change_routing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published facts and current dimension rows, from a stream of the change log."""
+    root = scratch_path(spark, "routing-stream")
+    S.await_done(shop.run_change_routing_stream(spark, data_dir, root, read_table(spark, data_dir, "table_process"), available_now=True))
+    return shop.routed_outputs(spark, root)
+
+
+def product_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-second product statistics from streams of the log and of seven shop tables."""
+    root = scratch_path(spark, "product-stream")
+    S.await_done(shop.run_product_stats_stream(spark, data_dir, root, available_now=True))
+    return stats.product_stats(spark.read.parquet(f"{root}/measures"), _skus(spark, data_dir))
