@@ -250,6 +250,49 @@ def search_phrase_tokens(log: DataFrame) -> DataFrame:
     )
 
 
+def json_object(line: str) -> Column:
+    """The fields of a text that is exactly one JSON object, else null."""
+    # The parser stops after one value, so the line is read as the first of two elements: anything after it changes their number.
+    alone = F.from_json(F.concat(F.lit("["), line, F.lit(",0]")), "array<string>",
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when(F.size(alone) == 2, F.from_json(F.col(line), "map<string,variant>"))
+
+
+def split_lines(lines: DataFrame, zone: str = tc.SHOP_ZONE) -> DataFrame:
+    """Raw collector lines as rows of kind ``launch``, ``page``, ``display`` or ``unusable``.
+
+    A usable line is one JSON object with a text ``common.mid`` and an integer
+    ``ts``, plain or quoted. Only unusable rows keep their ``line``.
+    ``is_new_sent`` is the device's own claim and ``dt`` the local day.
+    """
+    def text(of: Column, path: str) -> Column:
+        return F.try_variant_get(of, path, "string")
+
+    m = lines.select("line", json_object("line").alias("m")).select(
+        "line", *[F.col("m")[k].alias(k) for k in ("common", "start", "page", "displays", "ts")])
+    ts_type = F.schema_of_variant("ts")
+    read = m.select(
+        "line", "page", F.when(F.schema_of_variant(F.try_variant_get("common", "$.mid", "variant")) == "STRING", text(F.col("common"), "$.mid")).alias("mid"),
+        F.when(ts_type == "BIGINT", F.try_variant_get("ts", "$", "bigint")).when(
+            (ts_type == "STRING") & text(F.col("ts"), "$").rlike("^-?[0-9]+$"), text(F.col("ts"), "$").try_cast("bigint")).alias("ts"),
+        text(F.col("common"), "$.is_new").alias("is_new_sent"), text(F.col("start"), "$.entry").alias("entry"),
+        F.coalesce(F.exists(F.map_values(F.try_variant_get("start", "$", "map<string,string>")), lambda v: v.isNotNull()), F.lit(False)).alias("is_launch"),
+        F.filter(F.coalesce(F.try_variant_get("displays", "$", "array<variant>"), F.array().cast("array<variant>")),
+                 lambda d: d.isNotNull() & ~F.is_variant_null(d)).alias("displays"))
+
+    def row(kind: str, page_id: Column | None = None, of: Column | None = None, entry: Column | None = None, line: Column | None = None) -> Column:
+        values = {"page_id": page_id, "item": None if of is None else text(of, "$.item"),
+                  "item_type": None if of is None else text(of, "$.item_type"), "entry": entry, "line": line}
+        return F.struct(F.lit(kind).alias("kind"), *[(F.lit(None) if v is None else v).cast("string").alias(k) for k, v in values.items()])
+
+    page_id = text(F.col("page"), "$.page_id")
+    rows = (F.when(F.col("mid").isNull() | F.col("ts").isNull(), F.array(row("unusable", line=F.col("line"))))
+            .when(F.col("is_launch"), F.array(row("launch", entry=F.col("entry"))))
+            .otherwise(F.concat(F.array(row("page", page_id, F.col("page"))), F.transform("displays", lambda d: row("display", page_id, d)))))
+    return read.select("mid", "ts", "is_new_sent", tc.local_date_ms("ts", zone).alias("dt"), F.explode(rows).alias("r")).select(
+        "r.kind", "mid", "ts", "is_new_sent", "dt", "r.page_id", "r.item", "r.item_type", "r.entry", "r.line")
+
+
 def classify_collector_lines(lines: DataFrame, zone: str = tc.SHOP_ZONE) -> DataFrame:
     """Recognise launches, other events and lines that are not JSON objects.
 
@@ -259,12 +302,8 @@ def classify_collector_lines(lines: DataFrame, zone: str = tc.SHOP_ZONE) -> Data
     integer or quoted integer text, null when it doesn't fit 64 bits. Text
     after the object, single quotes and non-finite numbers make a line invalid.
     """
-    # The parser stops after one value, so the line is read as the first of two elements: anything after it changes their number.
-    alone = F.from_json(F.concat(F.lit("["), "line", F.lit(",0]")), "array<string>",
-                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    m = F.when(F.size(alone) == 2, F.from_json(F.col("line"), "map<string,variant>"))
     ts_text = F.try_variant_get(F.col("_m")["ts"], "$", "string")
-    return lines.select("line", "received_at", m.alias("_m")).select(
+    return lines.select("line", "received_at", json_object("line").alias("_m")).select(
         "line", "received_at",
         tc.local_date("received_at", zone).alias("dt"),
         F.when(F.col("_m").isNull(), F.lit("invalid"))

@@ -105,3 +105,19 @@ def product_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "product-stream")
     S.await_done(shop.run_product_stats_stream(spark, data_dir, root, available_now=True))
     return stats.product_stats(spark.read.parquet(f"{root}/measures"), _skus(spark, data_dir))
+
+
+def order_buffered_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allocated order lines from streams of orders and lines that wait for each other; the order stream keeps the buyer history."""
+    root, buyers = scratch_path(spark, "buffered-stream"), scratch_path(spark, "order-stream")
+    dimensions = orders.order_dimensions(read_table(spark, data_dir, "db_changes"))
+    S.await_done(shop.run_order_info_stream(spark, data_dir, buyers, dimensions, available_now=True))
+    S.await_done(shop.run_order_buffered_stream(spark, data_dir, root, available_now=True))
+    return shop.named_lines(spark.read.parquet(f"{root}/wide"), shop.stored_firsts(spark, buyers), dimensions, _skus(spark, data_dir))
+
+
+def log_split_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Launch, page and display rows from a stream of raw collector lines."""
+    root = scratch_path(spark, "log-stream")
+    S.await_done(shop.run_log_split_stream(spark, data_dir, root, available_now=True))
+    return shop.split_log_rows(spark, root)

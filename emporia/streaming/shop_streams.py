@@ -12,6 +12,7 @@ a name reaches rows stored earlier too.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -263,3 +264,84 @@ def run_product_stats_stream(spark: SparkSession, data_dir: str, root: str, avai
         renew_hours(per_order(by_hour(batch, "stt")), batch_id, f"{root}/events", f"{root}/measures", renew)
 
     return start(product_events(spark, data_dir, max_files_per_trigger, window_ms), write, root, "product_stats", available_now=available_now)
+
+
+# ---------------------------------------------------------------- waiting orders and lines
+
+
+def waiting_pairs(lines: DataFrame, placed: DataFrame, wait_s: int = 600) -> DataFrame:
+    """Each line ``l`` beside its order ``o``; either is null when the other didn't arrive within ``wait_s`` of it.
+
+    The wait is counted from a row's arrival, which Spark keeps with its progress.
+    """
+    def arriving(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(F.struct("*").alias(name), F.current_timestamp().alias(f"{name}_arrived"), "id").withWatermark(
+            f"{name}_arrived", "0 seconds").dropDuplicates(["id"]).drop("id")
+
+    wait = F.lit(timedelta(seconds=wait_s))
+    near = F.abs(F.unix_micros("l.create_time") - F.unix_micros("o.create_time")) <= wait_s * 1_000_000
+    cond = ((F.col("l.order_id") == F.col("o.id")) & near & (F.col("l_arrived") >= F.col("o_arrived") - wait)
+            & (F.col("l_arrived") <= F.col("o_arrived") + wait))
+    return arriving(lines, "l").join(arriving(placed, "o"), cond, "full_outer").select("l", "o")
+
+
+def run_order_buffered_stream(spark: SparkSession, data_dir: str, root: str, available_now: bool = False,
+                              max_files_per_trigger: int | None = None, wait_s: int = 600) -> StreamingQuery:
+    """Join orders and lines that arrive in either order and keep the allocated lines in ``wide``, by the order's day and hour.
+
+    Rows whose wait ended without a partner go to ``unmatched``.
+    """
+    placed = stream_table(spark, data_dir, "order_info", max_files_per_trigger).filter(F.col("order_status") == orders.PLACED)
+    pairs = waiting_pairs(stream_table(spark, data_dir, "order_detail", max_files_per_trigger), placed, wait_s)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        matched = batch.filter("l is not null and o is not null").select(
+            F.col("l.id").alias("order_detail_id"), "l.order_id", "o.order_status", "o.create_time", "o.user_id", "l.sku_id",
+            F.col("l.order_price").alias("sku_price"), "l.sku_num", "l.sku_name",
+            (F.col("o.activity_reduce_amount") + F.col("o.coupon_reduce_amount")).cast(MONEY).alias("benefit_reduce_amount"),
+            "o.original_total_amount", "o.feight_fee", F.col("o.total_amount").alias("final_total_amount"), "o.province_id")
+        renew_hours(by_hour(matched, "create_time"), batch_id, f"{root}/pairs", f"{root}/wide", lambda known: orders.allocate(
+            known, "final_total_amount", part_price="sku_price", line_key="order_detail_id"))
+        batch.filter("l is null or o is null").select(F.coalesce("l.order_id", "o.id").alias("order_id"), F.col("l.id").alias("order_detail_id")).write.mode(
+            "overwrite").parquet(f"{root}/unmatched/batch={batch_id}")
+
+    return start(pairs, write, root, "order_buffered", available_now=available_now)
+
+
+def named_lines(wide: DataFrame, firsts: DataFrame, dimensions: tuple[DataFrame, DataFrame], skus: DataFrame) -> DataFrame:
+    """Allocated lines with names from the dimensions and the first-order flag as ``firsts`` has it."""
+    provinces, users = dimensions
+    first = firsts.groupBy("user_id").agg(F.min("first").alias("first")).select(F.col("first.id").alias("first_id"))
+    names = skus.select(F.col("sku_id").alias("_sku"), *NO_NAMES, "spu_name", "tm_name", "category3_name")
+    return (wide.join(provinces, wide["province_id"] == provinces["_pid"], "left").join(users, wide["user_id"] == users["_uid"], "left")
+            .join(names, wide["sku_id"] == names["_sku"], "left").join(first, wide["order_id"] == first["first_id"], "left")
+            .withColumn("if_first_order", F.when(F.col("first_id").isNull(), "0").otherwise("1")).select(*orders.WIDE_COLUMNS))
+
+
+# ---------------------------------------------------------------- collector lines
+
+
+LOG_SCHEMA = """mid string, ts bigint, is_new_sent string, dt date, page_id string, item string, item_type string, entry string,
+    line string, kind string, batch bigint"""
+
+
+def run_log_split_stream(spark: SparkSession, data_dir: str, root: str, available_now: bool = False,
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Split raw collector lines into a table each of launches, pages and displays, and one of unusable lines.
+
+    The tables are the folders ``kind=...`` of ``log``. ``claims`` keeps the first day of each batch on which a device said it was new.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        logs.split_lines(batch).withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("kind", "batch").parquet(f"{root}/log")
+        split = spark.read.schema(LOG_SCHEMA).parquet(f"{root}/log").filter((F.col("batch") == batch_id) & F.col("kind").isin("launch", "page"))
+        split.filter("is_new_sent = '1'").groupBy("mid").agg(F.min("dt").alias("dt")).write.mode("overwrite").parquet(f"{root}/claims/batch={batch_id}")
+
+    return start(stream_table(spark, data_dir, "log_lines", max_files_per_trigger), write, root, "log_split", available_now=available_now)
+
+
+def split_log_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Launches, pages and displays together, with each device's claim to be new repaired over all days."""
+    rows = spark.read.schema(LOG_SCHEMA).parquet(f"{root}/log").filter("kind <> 'unusable'")
+    claims = spark.read.schema("mid string, dt date").parquet(f"{root}/claims").groupBy("mid").agg(F.min("dt").alias("dt"))
+    return logs.apply_new_flag(rows, claims).select("kind", "mid", "ts", "is_new", "page_id", "item", "item_type", "entry")

@@ -39,6 +39,10 @@ CASES = {
         lambda spark, d, root, t: shop.run_order_info_stream(spark, d, root, orders.order_dimensions(t.db_changes), available_now=True),
         lambda spark, root, t: shop.enriched_orders(shop.stored_orders(spark, root), shop.stored_firsts(spark, root), orders.order_dimensions(t.db_changes)),
         jobs.order_info_enriched),
+    "waiting_lines": (
+        lambda spark, d, root, t: run_waiting(spark, d, root, t),
+        lambda spark, root, t: shop.named_lines(spark.read.parquet(f"{root}/lines/wide"), shop.stored_firsts(spark, f"{root}/orders"),
+                                                orders.order_dimensions(t.db_changes), skus_of(t)), jobs.order_wide_allocated),
     "product_stats": (
         lambda spark, d, root, t: shop.run_product_stats_stream(spark, d, root, available_now=True),
         lambda spark, root, t: stats.product_stats(spark.read.parquet(f"{root}/measures"), skus_of(t)), jobs.product_stats),
@@ -49,6 +53,11 @@ CASES = {
 }
 
 
+def run_waiting(spark, folder, root, t):
+    S.await_done(shop.run_order_info_stream(spark, folder, f"{root}/orders", orders.order_dimensions(t.db_changes), available_now=True))
+    return shop.run_order_buffered_stream(spark, folder, f"{root}/lines", available_now=True)
+
+
 def routed(t):
     rows = cdc.route_changes(t.db_changes, t.table_process)
     facts = rows.filter("sink = 'fact'").select("sink", "sink_table", "seq", F.length("payload"))
@@ -70,3 +79,23 @@ def test_stream_ends_equal_to_the_batch_job(spark, name, scale):
     assert len(got.columns) == len(want.columns)
     got, want = rows_of_spark(got), rows_of_spark(want)
     assert got == want, diff(got, want)
+
+
+def test_collector_lines_are_split_by_kind(spark):
+    # Made-up lines: late first claims, quoted times, empty starts, and some that can't be used.
+    day = 86_400_000
+    lines = [
+        ('{"common":{"mid":"a","is_new":"1"},"start":{"entry":"icon"},"ts":%d}' % (5 * day), [("launch", "a", 5 * day, "0", None, None, None, "icon")]),
+        (' {"common":{"mid":"a","is_new":"1"},"start":{"entry":null},"page":{"page_id":"home"},"displays":[null,{"item":"3","item_type":"sku_id"},7],"ts":"%d"}\n' % day,
+         [("page", "a", day, "1", "home", None, None, None), ("display", "a", day, "1", "home", "3", "sku_id", None),
+          ("display", "a", day, "1", "home", None, None, None)]),
+        ('{"common":{"mid":"b"},"ts":7}', [("page", "b", 7, None, None, None, None, None)]),
+        ('{"common":{"mid":5},"ts":7}', []), ('{"common":{"mid":"c"},"ts":7.5}', []), ('{"common":{"mid":"c"},"ts":99999999999999999999}', []),
+        ('{"common":{"mid":"c"},"ts":7} {}', []), ("", []), ("null", []), (None, []),
+    ]
+    folder, root = tempfile.mkdtemp(prefix="emporia-in-"), tempfile.mkdtemp(prefix="emporia-out-")
+    for part in (lines[:1], lines[1:]):
+        spark.createDataFrame([(line,) for line, _ in part], "line string").coalesce(1).write.mode("append").parquet(f"{folder}/log_lines.parquet")
+        S.await_done(shop.run_log_split_stream(spark, folder, root, available_now=True))
+    assert sorted(map(repr, map(tuple, shop.split_log_rows(spark, root).collect()))) == sorted(repr(r) for _, rows in lines for r in rows)
+    assert spark.read.parquet(f"{root}/log").filter("kind = 'unusable'").count() == 7
