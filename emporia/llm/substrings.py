@@ -1,9 +1,10 @@
-"""Repeated passages by content-defined chunking.
+"""Repeated passages by winnowed runs of words.
 
-A gear hash rolls over the last 32 bytes of a text, and a chunk ends wherever
-it falls below a bound, so the same passage is cut alike in every document
-however much text stands before it. Chunks are counted by digest. Stretches of
-chunks that all occur earlier in the corpus are repeated passages.
+Runs of half the least passage's words are hashed, and of the runs that
+begin within the other half the one with the smallest hash is kept. Two texts
+that share a passage therefore keep a common run inside it. Kept runs are
+looked up by digest. Adjoining ones that occur earlier in the corpus make a
+stretch, whose ends are then extended word by word against the earlier text.
 """
 
 from __future__ import annotations
@@ -18,39 +19,42 @@ from pyspark.sql import functions as F
 
 from emporia.llm.common import documents, saved, text_slices
 
-#: Mean and largest chunk, in bytes.
-MEAN_CHUNK, LARGEST_CHUNK = 48, 4_096
-#: Words that a repeated passage has at least in whole chunks; its ends may lie in chunks of their own text.
+#: Words that a repeated passage has at least.
 LEAST_WORDS = 20
 
-GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256, np.uint32)
+#: Random numbers of bytes and of their places in a word, to choose runs by.
+BYTES, PLACES = np.random.default_rng(7).integers(0, 1 << 32, (2, 256), np.uint32) | np.uint32(1)
+SPACES = frozenset(b" \t\n\v\f\r")
 
 
-def gear_hash(data: np.ndarray) -> np.ndarray:
-    """At every byte, the gear hash of the 32 bytes that end there: each step shifts by one and adds the byte's random number."""
-    h = GEAR[data]
-    for width in (1, 2, 4, 8, 16):
-        h[width:] += h[:-width] << np.uint32(width)
-    return h
+def word_starts(data: np.ndarray) -> np.ndarray:
+    """Where the words of a UTF-8 text begin."""
+    space = (data == 32) | ((data >= 9) & (data <= 13))
+    return np.flatnonzero(~space & np.concatenate(([True], space[:-1]))) if len(data) else np.zeros(0, np.int64)
 
 
-def chunk_ends(data: np.ndarray) -> np.ndarray:
-    """Where the chunks of a UTF-8 text end. Characters stay whole."""
-    if not len(data):
-        return np.zeros(0, np.int64)
-    begins = np.append((data[1:] & 0xC0) != 0x80, True)
-    ends = np.flatnonzero((gear_hash(data) < (1 << 32) // MEAN_CHUNK) & begins) + 1
-    if not len(ends) or ends[-1] < len(data):
-        ends = np.append(ends, len(data))
-    long = np.flatnonzero(np.diff(ends, prepend=0) > LARGEST_CHUNK)
-    if len(long):
-        starts = np.concatenate(([0], ends[:-1]))
-        more = [np.arange(starts[i] + LARGEST_CHUNK, ends[i], LARGEST_CHUNK) for i in long]
-        extra = np.concatenate(more)
-        while (inside := ~begins[extra - 1]).any():
-            extra[inside] += 1
-        ends = np.unique(np.concatenate((ends, extra)))
-    return ends
+def halves(least_words: int) -> tuple[int, int]:
+    """Words in a run, and neighbouring runs of which one is kept."""
+    run = max(1, least_words // 2)
+    return run, max(1, least_words - run)
+
+
+def kept_runs(data: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the kept runs of a text begin and end."""
+    length, among = halves(least_words)
+    starts = word_starts(data)
+    if len(starts) < length + among - 1:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    ends = np.append(starts[1:], len(data))
+    place = np.arange(starts[0], len(data)) - np.repeat(starts, ends - starts)
+    words = np.add.reduceat(BYTES[data[starts[0]:]] * PLACES[place & 255], starts - starts[0])
+    count = len(words) - length + 1
+    value = np.zeros(count, np.uint32)
+    for i in range(length):
+        value = value * np.uint32(0x9E3779B1) + words[i:i + count]
+    value ^= value >> np.uint32(15)
+    kept = np.unique(np.lib.stride_tricks.sliding_window_view(value, among).argmin(1) + np.arange(count - among + 1))
+    return starts[kept], ends[kept + length - 1]
 
 
 def hashed(docs: DataFrame) -> DataFrame:
@@ -58,56 +62,142 @@ def hashed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.hash("text").alias("text_hash"))
 
 
-def chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``start``, ``size`` (bytes), ``words`` begun, ``digest`` and whether the text had it ``again``, of every chunk."""
+def runs(docs: DataFrame, least_words: int) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``start``, ``end`` (bytes), ``digest`` and where the text had it ``before`` (or -1), of every kept run."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            starts, sizes, words, digests, again, count = [], [], [], [], [], []
+            starts, ends, digests, before, count = [], [], [], [], []
             for text in part["text"].cast(pa.binary()).to_pylist():
-                data = np.frombuffer(text, np.uint8)
-                ends = chunk_ends(data)
-                begin = np.concatenate(([0], ends[:-1])) if len(ends) else ends
-                space = (data == 32) | ((data >= 9) & (data <= 13))
-                first = np.concatenate(([0], np.cumsum(~space & np.concatenate(([True], space[:-1])))))
-                starts.append(begin)
-                sizes.append(ends - begin)
-                words.append(first[ends] - first[begin])
-                own = np.array([xxhash.xxh64_intdigest(text[a:b]) for a, b in zip(begin.tolist(), ends.tolist(), strict=True)], np.uint64)
-                repeat = np.ones(len(own), bool)
-                repeat[np.unique(own, return_index=True)[1]] = False
+                start, end = kept_runs(np.frombuffer(text, np.uint8), least_words)
+                own = np.array([xxhash.xxh64_intdigest(text[a:b]) for a, b in zip(start.tolist(), end.tolist(), strict=True)], np.uint64)
+                _, first, place = np.unique(own, return_index=True, return_inverse=True)
+                earlier = start[first[place]]
+                starts.append(start)
+                ends.append(end)
                 digests.append(own)
-                again.append(repeat)
-                count.append(len(ends))
-            of = np.repeat(np.arange(part.num_rows), count)
+                before.append(np.where(earlier < start, earlier, -1))
+                count.append(len(own))
+            of = pa.array(np.repeat(np.arange(part.num_rows), count))
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"].take(pa.array(of)), part["text_hash"].take(pa.array(of)), *(pa.array(np.concatenate(x).astype(np.int32)) for x in (starts, sizes, words)),
-                 pa.array(np.concatenate(digests).view(np.int64)), pa.array(np.concatenate(again))],
-                ["doc_id", "text_hash", "start", "size", "words", "digest", "again"])
+                [part["doc_id"].take(of), part["text_hash"].take(of), *(pa.array(np.concatenate(x).astype(np.int32)) for x in (starts, ends)),
+                 pa.array(np.concatenate(digests).view(np.int64)), pa.array(np.concatenate(before).astype(np.int32))],
+                ["doc_id", "text_hash", "start", "end", "digest", "before"])
+
+    return hashed(docs).mapInArrow(run, "doc_id long, text_hash int, start int, end int, digest long, before int")
+
+
+def stretches(repeats: list[dict]) -> list[dict]:
+    """Adjoining or overlapping runs as one: ``start``, ``end``, and digest and earlier place of the first and the last run."""
+    found: list[dict] = []
+    for r in sorted(repeats, key=lambda r: r["start"]):
+        if not found or r["start"] > found[-1]["end"]:
+            found.append({"start": r["start"], "first": r["digest"], "first_before": r["before"]})
+        found[-1] |= {"end": r["end"], "last_start": r["start"], "last": r["digest"], "last_before": r["before"]}
+    return found
 
-    return hashed(docs).mapInArrow(run, "doc_id long, text_hash int, start int, size int, words int, digest long, again boolean")
 
+STRETCH = "start int, end int, last_start int, first long, first_before int, last long, last_before int"
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Per id and text, ``repeats``: its chunks (``start``, ``size``, ``words``) that occur earlier in the corpus.
 
-    Earlier means in a document with a smaller id, or before in the same one.
+def repeated_stretches(docs: DataFrame, least_words: int) -> DataFrame:
+    """Per id and text, ``repeats``: its stretches that occur earlier in the corpus, with the text ``left`` and ``right`` of their ends there.
+
+    Earlier means in a document with a smaller id, or before in the same one;
+    then ``left`` and ``right`` are null and the place in the own text is given.
     """
-    own = chunks(docs)
-    # Only digests of several chunks go on. Written to a table, they let Spark split a very frequent one over tasks when joining.
-    firsts = saved(own.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_doc")).filter("n > 1").drop("n"))
-    return own.join(firsts, "digest").filter("again or doc_id > first_doc").groupBy("doc_id", "text_hash").agg(
-        F.collect_set(F.struct("start", "size", "words")).alias("repeats"))
+    own = runs(docs, least_words)
+    # Only digests of several runs go on. Written to a table, they let Spark split a very frequent one over tasks when joining.
+    place = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash", "start", "end"))
+    firsts = saved(own.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("at")).filter("n > 1").drop("n"))
+    elsewhere = F.coalesce(F.col("doc_id") > F.col("at.doc_id"), F.lit(False))
+    repeats = own.join(firsts, "digest").filter(elsewhere | (F.col("before") >= 0)).groupBy("doc_id", "text_hash").agg(
+        F.collect_set(F.struct("start", "end", "digest", F.when(elsewhere, -1).otherwise(F.col("before")).alias("before"))).alias("repeats"))
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = [c.split()[0] for c in STRETCH.split(", ")]
+        for batch in batches:
+            found = [stretches(r) for r in batch["repeats"].to_pylist()]
+            of = pa.array(np.repeat(np.arange(batch.num_rows), [len(f) for f in found]))
+            kinds = [pa.int64() if c.endswith("long") else pa.int32() for c in STRETCH.split(", ")]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(of), batch["text_hash"].take(of), *(pa.array([s[c] for f in found for s in f], k) for c, k in zip(names, kinds, strict=True))],
+                ["doc_id", "text_hash", *names])
+
+    found = saved(repeats.mapInArrow(joined, f"doc_id long, text_hash int, {STRETCH}"))
+    ends = found.select(F.explode(F.array(F.when(F.col("first_before") < 0, F.col("first")), F.when(F.col("last_before") < 0, F.col("last")))).alias("digest"))
+    around = saved(surroundings(docs, firsts.join(ends.filter("digest is not null").distinct(), "digest"), least_words))
+    left = around.select(F.col("digest").alias("first"), "left")
+    right = around.select(F.col("digest").alias("last"), "right")
+    return found.join(left, "first", "left").join(right, "last", "left").groupBy("doc_id", "text_hash").agg(
+        F.collect_list(F.struct("start", "end", "last_start", "first_before", "last_before", "left", "right")).alias("repeats"))
 
 
-def passages(repeats: list[dict], least_words: int) -> list[tuple[int, int]]:
-    """Stretches of adjoining chunks with at least ``least_words`` words."""
-    found, start, end, words = [], 0, 0, 0
-    for c in sorted(repeats, key=lambda c: c["start"]):
-        if c["start"] != end:
-            found.append((start, end, words))
-            start, words = c["start"], 0
-        end, words = c["start"] + c["size"], words + c["words"]
-    return [(a, b) for a, b, n in [*found, (start, end, words)] if b > a and n >= least_words]
+def surroundings(docs: DataFrame, wanted: DataFrame, least_words: int) -> DataFrame:
+    """For each ``digest`` of ``wanted``, the text ``left`` and ``right`` of its place ``at``, as far as a passage can reach beyond a kept run."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reach = halves(least_words)[1]
+        for part in text_slices(batches):
+            digests, left, right = [], [], []
+            for text, places in zip(part["text"].cast(pa.binary()).to_pylist(), part["places"].to_pylist(), strict=True):
+                starts = word_starts(np.frombuffer(text, np.uint8))
+                bounds = np.concatenate((np.zeros(reach, np.int64), starts, np.full(reach + 1, len(text))))
+                for p in places:
+                    a, b = np.searchsorted(starts, (p["start"], p["end"]))
+                    digests.append(p["digest"])
+                    left.append(text[bounds[a]:p["start"]])
+                    right.append(text[p["end"]:bounds[b + 2 * reach]])
+            yield pa.RecordBatch.from_arrays([pa.array(digests, pa.int64()), pa.array(left, pa.binary()), pa.array(right, pa.binary())], ["digest", "left", "right"])
+
+    places = wanted.groupBy("at.doc_id", "at.text_hash").agg(F.collect_list(F.struct("digest", "at.start", "at.end")).alias("places"))
+    # Equal rows give equal surroundings.
+    return hashed(docs).join(places, ["doc_id", "text_hash"]).mapInArrow(run, "digest long, left binary, right binary").dropDuplicates(["digest"])
+
+
+def begins_word(text: bytes, at: int) -> bool:
+    return at == 0 or at == len(text) or (text[at - 1] in SPACES and text[at] not in SPACES)
+
+
+def ends_word(text: bytes, at: int) -> bool:
+    return at == len(text) or text[at] in SPACES or begins_word(text, at)
+
+
+def extended(text: bytes, start: int, end: int, left: bytes, right: bytes) -> tuple[int, int]:
+    """The stretch with the whole words around it that also stand in ``left`` and ``right``."""
+    n, most = 0, min(start, len(left))
+    while n < most and text[start - n - 1] == left[-n - 1]:
+        n += 1
+    while n and not (begins_word(text, start - n) and begins_word(left, len(left) - n)):
+        n -= 1
+    m, most = 0, min(len(text) - end, len(right))
+    while m < most and text[end + m] == right[m]:
+        m += 1
+    while m and not (ends_word(text, end + m) and ends_word(right, m)):
+        m -= 1
+    return start - n, end + m
+
+
+def passages(text: bytes, repeats: list[dict], least_words: int) -> list[tuple[int, int]]:
+    """The repeated stretches of a text, extended, that have at least ``least_words`` words; those that meet are one."""
+    starts = word_starts(np.frombuffer(text, np.uint8))
+    bounds, reach = np.append(starts, len(text)), halves(least_words)[1]
+    found: list[tuple[int, int]] = []
+    for r in repeats:
+        left, right = r["left"] or b"", r["right"] or b""
+        if r["first_before"] >= 0:
+            left = text[bounds[max(0, np.searchsorted(starts, r["first_before"]) - reach)]:r["first_before"]]
+        if r["last_before"] >= 0:
+            at = r["last_before"] + r["end"] - r["last_start"]
+            right = text[at:bounds[min(len(starts), np.searchsorted(starts, at) + reach)]]
+        a, b = extended(text, r["start"], r["end"], left, right)
+        words = np.searchsorted(starts, b) - np.searchsorted(starts, a)
+        if words >= least_words:
+            found.append((a, b))
+    merged: list[tuple[int, int]] = []
+    for a, b in sorted(found):
+        if merged and a <= merged[-1][1]:
+            a, b = merged[-1][0], max(b, merged.pop()[1])
+        merged.append((a, b))
+    return merged
 
 
 def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -123,7 +213,7 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
             texts, removed, spans = [], [], []
             for text, repeats in zip(part["text"].to_pylist(), part["repeats"].to_pylist(), strict=True):
                 raw, kept, at, where = (text.encode() if repeats else b""), [], 0, []
-                for a, b in passages(repeats or [], least_words):
+                for a, b in passages(raw, repeats, least_words) if repeats else []:
                     kept.append(raw[at:a].decode())
                     start = (where[-1][1] if where else 0) + len(kept[-1])
                     where.append((start, start + len(raw[a:b].decode())))
@@ -134,7 +224,7 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(texts, pa.string()), pa.array(removed, pa.int64()), pa.array(spans, pa.string())],
                                              ["doc_id", "text", "removed_chars", "spans"])
 
-    return hashed(docs).join(repeated_chunks(docs), ["doc_id", "text_hash"], "left").mapInArrow(run, "doc_id long, text string, removed_chars long, spans string")
+    return hashed(docs).join(repeated_stretches(docs, least_words), ["doc_id", "text_hash"], "left").mapInArrow(run, "doc_id long, text string, removed_chars long, spans string")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

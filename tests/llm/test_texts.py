@@ -288,10 +288,23 @@ def test_repeats_in_texts_that_share_an_id(spark):
         assert r.text == "ü" * 3_000 or (r.removed_chars > len(shared) * 0.8 and any(r.text.startswith(o[:-200]) for o in own))
 
 
-def test_chunks_resist_insertions():
+def test_short_passages_go_whole(spark):
+    import random
+
+    from tests.llm.texts import prose
+
+    rng = random.Random(5)
+    shared = [prose(rng, "en", 51) for _ in range(300)]
+    docs = [(i + 1000 * again, f"{prose(rng, 'de', 30)} {s} {prose(rng, 'de', 30)}", None) for again in (0, 1) for i, s in enumerate(shared)]
+    got = {r.doc_id: r for r in substrings.drop_repeated_passages(table(spark, docs)).collect()}
+    for i, text, _ in docs:
+        assert got[i].text == text if i < 1000 else shared[i - 1000] not in got[i].text and len(shared[i - 1000]) <= got[i].removed_chars < len(shared[i - 1000]) + 40
+
+
+def test_kept_runs_resist_insertions():
     rng = np.random.default_rng(3)
-    text = bytes(rng.integers(97, 123, 20_000, np.uint8))
-    cut = lambda t: {t[a:b] for a, b in zip([0, *substrings.chunk_ends(np.frombuffer(t, np.uint8))], substrings.chunk_ends(np.frombuffer(t, np.uint8)))}
+    text = b" ".join(bytes(rng.integers(97, 123, 5, np.uint8)) for _ in range(3_400))
+    cut = lambda t: {t[a:b] for a, b in zip(*substrings.kept_runs(np.frombuffer(t, np.uint8), 20), strict=True)}
     assert len(cut(text) - cut(b"inserted" + text[:9_000] + b"!" + text[9_000:])) <= 4
 
 
