@@ -1,6 +1,7 @@
 """Repeated passages by winnowed runs of words.
 
-Runs of half the least passage's words are hashed, and of the runs that
+A text is read as words; in scripts without spaces each character stands for
+one. Runs of half the least passage's words are hashed, and of the runs that
 begin within the other half the one with the smallest hash is kept. Two texts
 that share a passage therefore keep a common run inside it. Kept runs are
 looked up by digest. Adjoining ones that occur earlier in the corpus make a
@@ -21,16 +22,28 @@ from emporia.llm.common import documents, saved, text_slices
 
 #: Words that a repeated passage has at least.
 LEAST_WORDS = 20
+#: Characters that count as much as a word in scripts without spaces.
+CHARACTERS_PER_WORD = 3
 
 #: Random numbers of bytes and of their places in a word, to choose runs by.
 BYTES, PLACES = np.random.default_rng(7).integers(0, 1 << 32, (2, 256), np.uint32) | np.uint32(1)
 SPACES = frozenset(b" \t\n\v\f\r")
+#: First two UTF-8 bytes of characters in scripts without spaces: Thai to Tibetan, Burmese, Khmer, Chinese and Japanese.
+UNSPACED = np.zeros(1 << 16, bool)
+for low, high in ((0xE0B8, 0xE0BF), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE2BA, 0xE2BF), (0xE380, 0xE9BF), (0xEFA4, 0xEFAB), (0xF0A0, 0xF0B3)):
+    UNSPACED[low:high + 1] = True
 
 
-def word_starts(data: np.ndarray) -> np.ndarray:
-    """Where the words of a UTF-8 text begin."""
+def word_starts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a UTF-8 text begin, and which of them are single characters of a script without spaces."""
+    if not len(data):
+        return np.zeros(0, np.int64), np.zeros(0, bool)
     space = (data == 32) | ((data >= 9) & (data <= 13))
-    return np.flatnonzero(~space & np.concatenate(([True], space[:-1]))) if len(data) else np.zeros(0, np.int64)
+    single = np.zeros(len(data), bool)
+    if (data >= 0xE0).any():
+        single[:-1] = UNSPACED[(data[:-1].astype(np.uint16) << 8) | data[1:]]
+    starts = np.flatnonzero(single | (~space & np.concatenate(([True], space[:-1]))))
+    return starts, single[starts]
 
 
 def halves(least_words: int) -> tuple[int, int]:
@@ -42,7 +55,7 @@ def halves(least_words: int) -> tuple[int, int]:
 def kept_runs(data: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Where the kept runs of a text begin and end."""
     length, among = halves(least_words)
-    starts = word_starts(data)
+    starts, _ = word_starts(data)
     if len(starts) < length + among - 1:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     ends = np.append(starts[1:], len(data))
@@ -86,75 +99,74 @@ def runs(docs: DataFrame, least_words: int) -> DataFrame:
     return hashed(docs).mapInArrow(run, "doc_id long, text_hash int, start int, end int, digest long, before int")
 
 
-def stretches(repeats: list[dict]) -> list[dict]:
-    """Adjoining or overlapping runs as one: ``start``, ``end``, and digest and earlier place of the first and the last run."""
-    found: list[dict] = []
+def stretch_ends(repeats: list[dict]) -> list[dict]:
+    """Both ends of every stretch of adjoining or overlapping runs: the stretch, whether it is the ``last`` end, and the run there."""
+    found: list[list[dict]] = []
     for r in sorted(repeats, key=lambda r: r["start"]):
-        if not found or r["start"] > found[-1]["end"]:
-            found.append({"start": r["start"], "first": r["digest"], "first_before": r["before"]})
-        found[-1] |= {"end": r["end"], "last_start": r["start"], "last": r["digest"], "last_before": r["before"]}
-    return found
-
-
-STRETCH = "start int, end int, last_start int, first long, first_before int, last long, last_before int"
+        if found and r["start"] <= found[-1][1]["end"]:
+            found[-1][1] = r
+        else:
+            found.append([r, r])
+    return [{"start": a["start"], "end": b["end"], "last": k == 1, "before": r["before"], "digest": r["digest"]}
+            for a, b in found for k, r in enumerate((a, b))]
 
 
 def repeated_stretches(docs: DataFrame, least_words: int) -> DataFrame:
-    """Per id and text, ``repeats``: its stretches that occur earlier in the corpus, with the text ``left`` and ``right`` of their ends there.
+    """Per id and text, ``repeats``: both ends of its stretches that occur earlier in the corpus, with the text ``beyond`` them there.
 
-    Earlier means in a document with a smaller id, or before in the same one;
-    then ``left`` and ``right`` are null and the place in the own text is given.
+    Earlier means in a document with a smaller id, or ``before`` in the same one.
     """
     own = runs(docs, least_words)
     # Only digests of several runs go on. Written to a table, they let Spark split a very frequent one over tasks when joining.
-    place = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash", "start", "end"))
+    place = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash", "start"))
     firsts = saved(own.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("at")).filter("n > 1").drop("n"))
     elsewhere = F.coalesce(F.col("doc_id") > F.col("at.doc_id"), F.lit(False))
     repeats = own.join(firsts, "digest").filter(elsewhere | (F.col("before") >= 0)).groupBy("doc_id", "text_hash").agg(
         F.collect_set(F.struct("start", "end", "digest", F.when(elsewhere, -1).otherwise(F.col("before")).alias("before"))).alias("repeats"))
 
-    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [c.split()[0] for c in STRETCH.split(", ")]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [stretches(r) for r in batch["repeats"].to_pylist()]
-            of = pa.array(np.repeat(np.arange(batch.num_rows), [len(f) for f in found]))
-            kinds = [pa.int64() if c.endswith("long") else pa.int32() for c in STRETCH.split(", ")]
+            found = [stretch_ends(r) for r in batch["repeats"].to_pylist()]
+            of = pa.array(np.repeat(np.arange(batch.num_rows), [len(f) for f in found]).astype(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(of), batch["text_hash"].take(of), *(pa.array([s[c] for f in found for s in f], k) for c, k in zip(names, kinds, strict=True))],
-                ["doc_id", "text_hash", *names])
+                [batch["doc_id"].take(of), batch["text_hash"].take(of), *(pa.array([e[c] for f in found for e in f], kind) for c, kind in ENDS.items())],
+                ["doc_id", "text_hash", *ENDS])
+
+    ends = saved(repeats.mapInArrow(run, "doc_id long, text_hash int, start int, end int, last boolean, before int, digest long"))
+    around = surroundings(docs, firsts.join(ends.filter("before < 0").select("digest").distinct(), "digest"), least_words)
+    return ends.join(around, "digest", "left").groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct(
+        "start", "end", "last", "before", F.when(F.col("last"), F.col("right")).otherwise(F.col("left")).alias("beyond"))).alias("repeats"))
+
 
-    found = saved(repeats.mapInArrow(joined, f"doc_id long, text_hash int, {STRETCH}"))
-    ends = found.select(F.explode(F.array(F.when(F.col("first_before") < 0, F.col("first")), F.when(F.col("last_before") < 0, F.col("last")))).alias("digest"))
-    around = saved(surroundings(docs, firsts.join(ends.filter("digest is not null").distinct(), "digest"), least_words))
-    left = around.select(F.col("digest").alias("first"), "left")
-    right = around.select(F.col("digest").alias("last"), "right")
-    return found.join(left, "first", "left").join(right, "last", "left").groupBy("doc_id", "text_hash").agg(
-        F.collect_list(F.struct("start", "end", "last_start", "first_before", "last_before", "left", "right")).alias("repeats"))
+ENDS = {"start": pa.int32(), "end": pa.int32(), "last": pa.bool_(), "before": pa.int32(), "digest": pa.int64()}
+
+
+def beyond(text: bytes, starts: np.ndarray, at: int, least_words: int) -> tuple[bytes, bytes]:
+    """The text left and right of the kept run at ``at``, as far as a passage can reach beyond it."""
+    length, reach = halves(least_words)
+    i, bound = int(np.searchsorted(starts, at)), lambda k: int(starts[k]) if k < len(starts) else len(text)
+    return text[bound(i - reach) if i >= reach else 0:at], text[bound(i + length):bound(i + length + reach)]
 
 
 def surroundings(docs: DataFrame, wanted: DataFrame, least_words: int) -> DataFrame:
-    """For each ``digest`` of ``wanted``, the text ``left`` and ``right`` of its place ``at``, as far as a passage can reach beyond a kept run."""
+    """For each ``digest`` of ``wanted``, the text ``left`` and ``right`` of its place ``at``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reach = halves(least_words)[1]
         for part in text_slices(batches):
-            digests, left, right = [], [], []
+            digests, sides = [], []
             for text, places in zip(part["text"].cast(pa.binary()).to_pylist(), part["places"].to_pylist(), strict=True):
-                starts = word_starts(np.frombuffer(text, np.uint8))
-                bounds = np.concatenate((np.zeros(reach, np.int64), starts, np.full(reach + 1, len(text))))
-                for p in places:
-                    a, b = np.searchsorted(starts, (p["start"], p["end"]))
+                starts = word_starts(np.frombuffer(text, np.uint8))[0] if places else None
+                for p in places or []:
                     digests.append(p["digest"])
-                    left.append(text[bounds[a]:p["start"]])
-                    right.append(text[p["end"]:bounds[b + 2 * reach]])
-            yield pa.RecordBatch.from_arrays([pa.array(digests, pa.int64()), pa.array(left, pa.binary()), pa.array(right, pa.binary())], ["digest", "left", "right"])
+                    sides.append(beyond(text, starts, p["start"], least_words))
+            yield pa.RecordBatch.from_arrays([pa.array(digests, pa.int64()), *(pa.array([s[k] for s in sides], pa.binary()) for k in (0, 1))], ["digest", "left", "right"])
 
-    places = wanted.groupBy("at.doc_id", "at.text_hash").agg(F.collect_list(F.struct("digest", "at.start", "at.end")).alias("places"))
-    # Equal rows give equal surroundings.
-    return hashed(docs).join(places, ["doc_id", "text_hash"]).mapInArrow(run, "digest long, left binary, right binary").dropDuplicates(["digest"])
+    places = wanted.select("at.*", "digest").groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("digest", "start")).alias("places"))
+    # A left join, as for the result, so that both share one shuffle of the texts. Equal rows give equal surroundings.
+    return hashed(docs).join(places, ["doc_id", "text_hash"], "left").mapInArrow(run, "digest long, left binary, right binary").dropDuplicates(["digest"])
 
 
 def begins_word(text: bytes, at: int) -> bool:
-    return at == 0 or at == len(text) or (text[at - 1] in SPACES and text[at] not in SPACES)
+    return at == 0 or at == len(text) or (text[at - 1] in SPACES and text[at] not in SPACES) or bool(UNSPACED[int.from_bytes(text[at:at + 2], "big")])
 
 
 def ends_word(text: bytes, at: int) -> bool:
@@ -178,19 +190,17 @@ def extended(text: bytes, start: int, end: int, left: bytes, right: bytes) -> tu
 
 def passages(text: bytes, repeats: list[dict], least_words: int) -> list[tuple[int, int]]:
     """The repeated stretches of a text, extended, that have at least ``least_words`` words; those that meet are one."""
-    starts = word_starts(np.frombuffer(text, np.uint8))
-    bounds, reach = np.append(starts, len(text)), halves(least_words)[1]
-    found: list[tuple[int, int]] = []
+    starts, single = word_starts(np.frombuffer(text, np.uint8))
+    size = np.concatenate(([0], np.cumsum(np.where(single, 1, CHARACTERS_PER_WORD))))
+    sides: dict[tuple[int, int], list[bytes]] = {}
     for r in repeats:
-        left, right = r["left"] or b"", r["right"] or b""
-        if r["first_before"] >= 0:
-            left = text[bounds[max(0, np.searchsorted(starts, r["first_before"]) - reach)]:r["first_before"]]
-        if r["last_before"] >= 0:
-            at = r["last_before"] + r["end"] - r["last_start"]
-            right = text[at:bounds[min(len(starts), np.searchsorted(starts, at) + reach)]]
-        a, b = extended(text, r["start"], r["end"], left, right)
-        words = np.searchsorted(starts, b) - np.searchsorted(starts, a)
-        if words >= least_words:
+        own = beyond(text, starts, r["before"], least_words)[r["last"]] if r["before"] >= 0 else r["beyond"]
+        sides.setdefault((r["start"], r["end"]), [b"", b""])[r["last"]] = own or b""
+    found: list[tuple[int, int]] = []
+    for (start, end), (left, right) in sides.items():
+        a, b = extended(text, start, end, left, right)
+        words = size[np.searchsorted(starts, b)] - size[np.searchsorted(starts, a)]
+        if words >= least_words * CHARACTERS_PER_WORD:
             found.append((a, b))
     merged: list[tuple[int, int]] = []
     for a, b in sorted(found):
@@ -205,7 +215,8 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
 
     Returns ``doc_id``, ``text``, ``removed_chars`` and ``spans``, the removed
     stretches as ``start:end`` in code points, joined by commas. Stretches of
-    fewer than ``least_words`` words stay. A null text becomes empty. Rows
+    fewer than ``least_words`` words stay; in scripts without spaces three
+    characters count as a word. A null text becomes empty. Rows
     that share an id count as one document, so copies among them stay.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

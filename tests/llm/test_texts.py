@@ -301,6 +301,20 @@ def test_short_passages_go_whole(spark):
         assert got[i].text == text if i < 1000 else shared[i - 1000] not in got[i].text and len(shared[i - 1000]) <= got[i].removed_chars < len(shared[i - 1000]) + 40
 
 
+def test_passages_without_spaces_go(spark):
+    import random
+
+    # Made-up strings of Chinese, Japanese and Thai characters.
+    rng = random.Random(6)
+    for low, high in ((0x4E00, 0x9FA5), (0x3041, 0x3096), (0x0E01, 0x0E2E)):
+        text = lambda n: "".join(chr(rng.randint(low, high)) for _ in range(n))
+        shared, own = text(100), text(300)
+        docs = [(1, text(200) + shared + text(200), None), (2, text(90) + shared + text(90), None), (3, own, None), (4, own, None), (5, text(80) + own[:40] + text(80), None)]
+        got = {r.doc_id: r for r in substrings.drop_repeated_passages(table(spark, docs)).collect()}
+        assert 100 <= got[2].removed_chars <= 102 and shared not in got[2].text
+        assert got[4].text == "" and [got[i].removed_chars for i in (1, 3, 5)] == [0, 0, 0]
+
+
 def test_kept_runs_resist_insertions():
     rng = np.random.default_rng(3)
     text = b" ".join(bytes(rng.integers(97, 123, 5, np.uint8)) for _ in range(3_400))
