@@ -139,11 +139,15 @@ def identify(docs: DataFrame, training: DataFrame) -> DataFrame:
                     names[r] = model.languages[best]
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(names), pa.array(scores)], ["doc_id", "lang_pred", "score"])
 
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", lettered.alias("lettered")).mapInArrow(
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", lettered().alias("lettered")).mapInArrow(
         run, "doc_id long, lang_pred string, score double")
 
 
+def lettered() -> F.Column:
+    """Whether a text holds a letter; every such text has a language, known or not."""
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
 def held_out(quarter: int = 2) -> F.Column:
     """Whether a document is kept from training: one in four, by a checksum of its id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == quarter, F.lit(False))
@@ -151,8 +155,7 @@ def held_out(quarter: int = 2) -> F.Column:
 
 def drop_unidentified(docs: DataFrame) -> DataFrame:
     """``docs`` without those whose language can't be told because they hold no letter."""
-    gone = identify(docs, docs.filter(~held_out())).filter(F.col("lang_pred") == UNKNOWN).select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    return docs.filter(lettered())
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

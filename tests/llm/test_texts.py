@@ -127,6 +127,11 @@ def test_nothing_labelled_gives_no_language(docs):
     assert {r.lang_pred for r in language.identify(docs, docs.filter("lang = 'none'")).collect()} == {"und"}
 
 
+def test_unlabelled_documents_stay(spark):
+    some = [(1, "no label here", None), (2, "nor here", None), (2, "12 --", None), (None, "no id", None), (4, None, None)]
+    assert sorted(r.text for r in language.drop_unidentified(table(spark, some)).collect()) == ["no id", "no label here", "nor here"]
+
+
 BASE = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
         "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
