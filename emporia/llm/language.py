@@ -3,8 +3,8 @@
 Two texts are as similar as the byte n-grams of one to three bytes that both
 contain, whatever their counts (a blended-spectrum presence kernel). A bounded
 sample of labelled texts trains one-versus-rest kernel ridge regression on a
-set of landmark texts (Nyström); all texts are then scored in batches of matrix
-products against the landmarks.
+set of landmark texts of every language (Nyström); all texts are then scored in
+batches of matrix products.
 """
 
 from __future__ import annotations
@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from emporia.llm.common import documents, text_slices
 
-#: Labelled texts sampled for each language (as an average), and languages learned, the most frequent ones.
-SAMPLE_PER_LANGUAGE, MAX_LANGUAGES = 250, 200
-LANDMARKS, RIDGE = 256, 1e-3
-#: The n-grams found in most landmarks make up the kernel's features.
-FEATURES = 16_384
+#: Labelled texts sampled for each language (as an average); with many languages fewer, but so many at least.
+SAMPLE_PER_LANGUAGE, SAMPLE, LEAST_SAMPLE = 250, 50_000, 20
+#: Landmark texts, shared out evenly, and so many for each language at least.
+LANDMARKS, LANDMARKS_PER_LANGUAGE, RIDGE = 256, 4, 1e-3
+#: The n-grams found in most landmarks make up the kernel's features, with those most typical of each language.
+FEATURES, FEATURES_PER_LANGUAGE = 16_384, 128
 ROWS_AT_ONCE = 256
 UNKNOWN = "und"
 
@@ -45,18 +46,17 @@ def plain(texts: pa.Array) -> list[bytes]:
 
 @dataclass
 class KernelModel:
-    """Languages, feature codes by n-gram size, landmark presence by feature and weight by landmark and language."""
+    """Languages, feature codes by n-gram size, and weight by feature and language."""
 
     languages: list[str]
     features: list[np.ndarray]
-    landmarks: np.ndarray
     weights: np.ndarray
 
     def tables(self) -> list[np.ndarray]:
         """For each n-gram size, the feature of every code; 0 for codes without one."""
         out, at = [], 1
         for size, codes in enumerate(self.features, 1):
-            table = np.zeros(1 << (8 * size), np.int16)
+            table = np.zeros(1 << (8 * size), np.int32)
             table[codes] = np.arange(at, at + len(codes))
             out.append(table)
             at += len(codes)
@@ -71,44 +71,54 @@ class KernelModel:
         return found / np.sqrt(np.maximum(found.sum(1, keepdims=True), 1))
 
     def score(self, texts: list[bytes], tables: list[np.ndarray]) -> np.ndarray:
-        return (self.presence(texts, tables) @ self.landmarks.T) @ self.weights
+        return self.presence(texts, tables) @ self.weights
+
+
+def coded(text: bytes) -> np.ndarray:
+    """The distinct n-grams of a text, with their size less one above the lowest 24 bits."""
+    return np.unique(np.concatenate([codes | (n << 24) for n, codes in enumerate(grams(text))]))
 
 
 def train(texts: list[bytes], labels: list[str]) -> KernelModel:
-    """Kernel ridge regression of each language against the rest; the first texts serve as landmarks."""
+    """Kernel ridge regression of each language against the rest; the first texts of each language serve as landmarks."""
     languages = sorted(set(labels))
-    marks = texts[:LANDMARKS]
-    features: list[np.ndarray] = []
-    seen = [np.unique(np.concatenate([np.unique(grams(t)[n]) for t in marks]), return_counts=True) for n in range(3)]
-    bar = np.sort(np.concatenate([c for _, c in seen]))[::-1][:FEATURES][-1]
-    room = FEATURES
-    for codes, count in seen:
-        codes = codes[np.argsort(-count, kind="stable")][:min(room, int((count >= bar).sum()))]
-        features.append(codes)
-        room -= len(codes)
-    model = KernelModel(languages, features, np.zeros((0, 0)), np.zeros((0, 0)))
+    own: dict[str, list[bytes]] = {name: [] for name in languages}
+    most = max(LANDMARKS_PER_LANGUAGE, -(-LANDMARKS // len(languages)))
+    for text, label in zip(texts, labels, strict=True):
+        if len(own[label]) < most:
+            own[label].append(text)
+    seen = [np.unique(np.concatenate([coded(t) for t in some]), return_counts=True) for some in own.values()]
+    codes, place = np.unique(np.concatenate([c for c, _ in seen]), return_inverse=True)
+    total = np.bincount(place, np.concatenate([n for _, n in seen]))
+    chosen = [codes[np.argsort(-total, kind="stable")[:FEATURES]]]
+    for c, n in seen:
+        typical = n * n / total[np.searchsorted(codes, c)]
+        chosen.append(c[np.argsort(-typical, kind="stable")[:FEATURES_PER_LANGUAGE]])
+    features = np.unique(np.concatenate(chosen))
+    model = KernelModel(languages, [features[features >> 24 == n] & 0xFFFFFF for n in range(3)], np.zeros((0, 0)))
     tables = model.tables()
-    model.landmarks = model.presence(marks, tables)
-    near = np.concatenate([model.presence(texts[i:i + ROWS_AT_ONCE], tables) @ model.landmarks.T
+    landmarks = model.presence([t for some in own.values() for t in some], tables)
+    near = np.concatenate([model.presence(texts[i:i + ROWS_AT_ONCE], tables) @ landmarks.T
                            for i in range(0, len(texts), ROWS_AT_ONCE)]).astype(np.float64)
-    among = (model.landmarks @ model.landmarks.T).astype(np.float64)
+    among = (landmarks @ landmarks.T).astype(np.float64)
     target = (np.array(labels)[:, None] == np.array(languages)[None, :]).astype(np.float64)
     # Languages weigh the same however many texts each has.
     share = 1 / target.sum(0)[target.argmax(1)][:, None]
     left = near.T @ (near * share) + RIDGE * among + 1e-8 * np.eye(len(among))
-    model.weights = np.linalg.solve(left, near.T @ (target * share)).astype(np.float32)
+    model.weights = landmarks.T @ np.linalg.solve(left, near.T @ (target * share)).astype(np.float32)
     return model
 
 
 def labelled_sample(docs: DataFrame) -> tuple[list[bytes], list[str]]:
     """A sample of ``text`` and ``lang`` with as many texts of each language, mixed by a hash of their ids."""
     known = docs.filter("lang is not null and text is not null")
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
-    if not counts:
+    counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("of_lang"))
+    languages = counts.count()
+    if not languages:
         return [], []
-    share = F.create_map(*(F.lit(x) for lang, n in counts for x in (lang, min(1.0, SAMPLE_PER_LANGUAGE / n))))
+    most = min(SAMPLE_PER_LANGUAGE, max(LEAST_SAMPLE, SAMPLE // languages))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    rows = known.filter(place < share[F.col("lang")]).select(
+    rows = known.select("doc_id", "text", "lang").join(F.broadcast(counts), "lang").filter(place < most / F.col("of_lang")).select(
         "text", "lang", F.xxhash64("doc_id", F.lit("order")).alias("o")).toArrow().sort_by([("o", "ascending"), ("text", "ascending")])
     return plain(rows["text"].combine_chunks()), rows["lang"].to_pylist()
 

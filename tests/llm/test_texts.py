@@ -132,6 +132,23 @@ def test_unlabelled_documents_stay(spark):
     assert sorted(r.text for r in language.drop_unidentified(table(spark, some)).collect()) == ["no id", "no label here", "nor here"]
 
 
+def test_many_and_rare_languages_are_learned(spark):
+    import random
+
+    # Made-up languages: 220 with syllables of their own, and one of few texts in its own script.
+    rng = random.Random(8)
+    some = []
+    for k in range(220):
+        syllables = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(12)]
+        some += [(len(some) + i, " ".join("".join(rng.choices(syllables, k=2)) for _ in range(40)), f"l{k:03}") for i in range(60 if k < 4 else 6)]
+    some += [(len(some) + i, " ".join("".join(rng.choices("აბგდევზთ", k=4)) for _ in range(40)), "rare") for i in range(6)]
+    # The last text of each language is kept from training.
+    held = {i: lang for (i, _, lang), after in zip(some, [*some[1:], (0, "", "")], strict=True) if lang != after[2]}
+    df = table(spark, some)
+    got = {r.doc_id: r.lang_pred for r in language.identify(df.filter(df.doc_id.isin(list(held))), df.filter(~df.doc_id.isin(list(held)))).collect()}
+    assert got[some[-1][0]] == "rare" and sum(got[i] == lang for i, lang in held.items()) >= 0.97 * len(held)
+
+
 BASE = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
         "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
