@@ -32,8 +32,8 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in order, cut so that a slice holds about ``SLICE_BYTES`` of text; null texts become empty."""
+def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in order, cut so that a slice holds about ``most`` bytes of text; null texts become empty."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -45,7 +45,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterat
         start = 0
         while start < batch.num_rows:
             base = size[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(size, base + SLICE_BYTES, side="right")))
+            end = max(start + 1, int(np.searchsorted(size, base + most, side="right")))
             yield batch.slice(start, end - start)
             start = end
 

@@ -6,10 +6,11 @@ for an escape and tries the next shorter context, with the symbols just
 excluded taken out of the counts. A unigram word model gives a base to compare
 with.
 
-Both models are tables of bounded size inside the tasks. The trie keeps byte
-sequences from the smallest power of two on that leaves at most so many; the
-counts of others add to their contexts' escapes. Words that make up less than a
-fixed share of the corpus are looked up by a join, the same share at any size.
+Inside the tasks both models are tables of bounded size. A trie that fits goes
+to every task as a whole. A larger one is split by context, and each part scores
+the documents' distinct byte sequences that it decides; tasks then hold the
+scores of the most frequent sequences and look up the others by a join, as they
+do with rare words. Scores are those of the whole trie at any size.
 """
 
 from __future__ import annotations
@@ -29,12 +30,14 @@ from emporia.llm.common import documents, saved, text_slices
 
 #: Bytes of context. With the byte to predict they fit into a 64-bit integer.
 ORDER = 5
-#: Trie entries in every worker.
-TRIE_ENTRIES = 2_000_000
+#: Trie entries, or scores of byte sequences, in every worker; and entries in a part of a larger trie, as an average.
+TRIE_ENTRIES, PART_ENTRIES = 2_000_000, 500_000
 #: A word is known in every worker if it makes up this share of the corpus, so at most this many are.
 WORD_SHARE = 2_000_000
 #: Counts gathered in a task before they are handed to the shuffle.
 PENDING = 1_500_000
+#: Text read at once in bytes, less than elsewhere since every byte becomes a 64-bit sequence.
+READ_AT_ONCE = 2 << 20
 #: Bytes scored at once, and slots for scores of recent byte sequences.
 SCORED_AT_ONCE, RECENT = 1 << 20, 1 << 21
 END = b"\n"
@@ -64,8 +67,8 @@ def laid_out(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return codes[body], size
 
 
-def gram_counts(docs: DataFrame) -> DataFrame:
-    """``level``, ``gram`` and ``n``: how often each byte follows each context of ``level`` bytes in the corpus."""
+def sequence_counts(docs: DataFrame) -> DataFrame:
+    """``gram`` and ``n``: how often each byte follows each context of full length in the corpus."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending: list[tuple[np.ndarray, np.ndarray]] = []
 
@@ -73,7 +76,7 @@ def gram_counts(docs: DataFrame) -> DataFrame:
             grams, place = np.unique(np.concatenate([g for g, _ in pending]), return_inverse=True)
             return grams, np.bincount(place, np.concatenate([n for _, n in pending])).astype(np.int64)
 
-        for part in text_slices(batches):
+        for part in text_slices(batches, most=READ_AT_ONCE):
             texts = [words_of(t) for t in part["text"].cast(pa.binary()).to_pylist()]
             pending.append(np.unique(laid_out(texts)[0], return_counts=True))
             if sum(len(g) for g, _ in pending) > PENDING:
@@ -83,10 +86,14 @@ def gram_counts(docs: DataFrame) -> DataFrame:
         if pending:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in merged()], ["gram", "n"])
 
-    longest = docs.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+
+
+def gram_counts(docs: DataFrame) -> DataFrame:
+    """``level``, ``gram`` and ``n``: how often each byte follows each context of ``level`` bytes in the corpus."""
     levels = F.array(*(F.struct(F.lit(k).alias("level"), F.col("gram").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1)).alias("gram"))
                        for k in range(ORDER + 1)))
-    return longest.select(F.explode(levels).alias("g"), "n").groupBy("g.level", "g.gram").agg(F.sum("n").alias("n"))
+    return sequence_counts(docs).select(F.explode(levels).alias("g"), "n").groupBy("g.level", "g.gram").agg(F.sum("n").alias("n"))
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -96,7 +103,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
 
         counts: Counter = Counter()
-        for part in text_slices(batches):
+        for part in text_slices(batches, most=READ_AT_ONCE):
             for t in part["text"].cast(pa.binary()).to_pylist():
                 counts.update(words_of(t))
             counts[END] += part.num_rows
@@ -180,10 +187,43 @@ class Trie:
         return out
 
 
+class KnownScores:
+    """Scores of some byte sequences; others have none (NaN)."""
+
+    def __init__(self, table: pa.Table):
+        order = np.argsort(table["gram"].to_numpy())
+        self.codes, self.values = table["gram"].to_numpy()[order], table["score"].to_numpy()[order]
+
+    def log10(self, codes: np.ndarray) -> np.ndarray:
+        if not len(self.codes):
+            return np.full(len(codes), np.nan)
+        at = np.searchsorted(self.codes, codes).clip(0, len(self.codes) - 1)
+        return np.where(self.codes[at] == codes, self.values[at], np.nan)
+
+
+def sequence_scores(sequences: DataFrame, grams: DataFrame, entries: int) -> DataFrame:
+    """``gram``, ``n`` and ``score`` of all ``sequences`` by the trie of ``grams``, which has so many ``entries``.
+
+    What decides a sequence's score shares the three bytes before its last one,
+    or belongs to the shortest contexts, which every part has.
+    """
+    short = grams.sparkSession.sparkContext.broadcast(grams.filter("level < 3").select("level", "gram", "n").toArrow())
+    context = F.shiftright("gram", 8).bitwiseAND(F.lit(0xFFFFFF))
+    part = F.pmod(F.xxhash64(context), F.lit(entries // PART_ENTRIES + 1)).alias("part")
+
+    def run(some: pa.Table, own: pa.Table) -> pa.Table:
+        low = short.value
+        trie = Trie(pa.concat_tables([low, own.select(["level", "gram", "n"]).cast(low.schema)]) if own.num_rows else low)
+        return pa.table({"gram": some["gram"], "n": some["n"], "score": pa.array(trie.log10(some["gram"].to_numpy()), pa.float64())})
+
+    return sequences.select(part, "gram", "n").groupBy("part").cogroup(
+        grams.filter("level >= 3").select(part, "level", "gram", "n").groupBy("part")).applyInArrow(run, "gram long, n long, score double")
+
+
 class Scorer:
     """Scores codes and remembers recent ones, since few byte sequences make up most of a text."""
 
-    def __init__(self, trie: Trie):
+    def __init__(self, trie: Trie | KnownScores):
         self.trie = trie
         self.codes, self.values = np.full(RECENT, -1, np.int64), np.zeros(RECENT, np.float32)
 
@@ -225,13 +265,21 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                                                  for b in batches), "h long, n long").toArrow()
     order = np.argsort(known["h"].to_numpy())
     grams = saved(gram_counts(training))
-    trie = Trie(most_frequent(grams, TRIE_ENTRIES).toArrow())
+    lookup, entries = words.select("word", F.col("n").alias("count"), F.lit(None).cast("double").alias("value")), grams.count()
+    if entries <= TRIE_ENTRIES:
+        trie = Trie(grams.toArrow())
+    else:
+        values = saved(sequence_scores(sequence_counts(docs), grams, entries))
+        trie = KnownScores(most_frequent(values, TRIE_ENTRIES).select("gram", "score").toArrow())
+        # No word begins with a space, so these keys meet no word.
+        key = F.concat(F.lit(" "), F.col("gram").cast("string")).cast("binary")
+        lookup = lookup.unionByName(values.select(key.alias("word"), F.lit(None).cast("long").alias("count"), F.col("score").alias("value")))
     shared = spark.sparkContext.broadcast((known["h"].to_numpy()[order], known["n"].to_numpy()[order], trie))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_hash, count, trie = shared.value
         scorer = Scorer(trie)
-        for part in text_slices(batches):
+        for part in text_slices(batches, most=READ_AT_ONCE):
             texts = [words_of(t) for t in part["text"].cast(pa.binary()).to_pylist()]
             n = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
             doc = np.repeat(np.arange(len(texts)), n)
@@ -248,7 +296,14 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             while start < len(texts):
                 end = max(start + 1, int(np.searchsorted(sizes, (sizes[start - 1] if start else 0) + SCORED_AT_ONCE)))
                 codes, symbols = laid_out(texts[start:end])
-                scores[start:end] = np.bincount(np.repeat(np.arange(end - start), symbols), scorer.score(codes), end - start)
+                found, of = scorer.score(codes), np.repeat(np.arange(start, end), symbols)
+                scores[start:end] = np.bincount(of - start, np.nan_to_num(found), end - start)
+                if len(open_ := np.flatnonzero(np.isnan(found))):
+                    order = open_[np.lexsort((codes[open_], of[open_]))]
+                    new = np.flatnonzero(np.append(True, (np.diff(codes[order]) != 0) | (np.diff(of[order]) != 0)))
+                    at_doc, none = pa.array(of[order[new]]), pa.nulls(len(new), pa.float64())
+                    yield pa.RecordBatch.from_arrays([part["row"].take(at_doc), part["doc_id"].take(at_doc), pa.array([b" %d" % c for c in codes[order[new]].tolist()], pa.binary()),
+                                                      pa.array(np.diff(np.append(new, len(order)))), pa.nulls(len(new), pa.int64()), none, none], NAMES)
                 start = end
             rows = part["row"]
             # A key with a space is no word, so these rows meet no count.
@@ -263,13 +318,13 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     scored = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         run, "row long, doc_id long, word binary, n long, n_known long, base double, score double")
-    scored = scored.join(words.withColumnRenamed("n", "count"), "word", "left")
+    scored = scored.join(lookup, "word", "left")
     whole = F.col("score").isNotNull()
     sums = scored.groupBy("row", "doc_id").agg(
         F.sum(F.when(whole, F.col("n"))).alias("n_tokens"),
         F.sum(F.when(whole, F.col("n_known")).when(F.col("count") > 0, F.col("n")).otherwise(0)).alias("n_known"),
         F.sum(F.when(whole, F.col("base")).otherwise(F.col("n") * F.log10(F.coalesce("count", F.lit(0)) + 1))).alias("base"),
-        F.sum("score").alias("score"))
+        F.sum(F.coalesce("score", F.col("n") * F.col("value"))).alias("score"))
     return sums.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
                        (F.col("base") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"), "score")
 

@@ -255,6 +255,15 @@ def test_scores(docs, monkeypatch, share):
         assert r.score < 0
 
 
+def test_scores_are_those_of_the_whole_trie(docs, monkeypatch):
+    training = docs.filter("doc_id % 7 <> 2")
+    whole = by_id(ppm.score_texts(docs, training))
+    monkeypatch.setattr(ppm, "TRIE_ENTRIES", 500)
+    monkeypatch.setattr(ppm, "PART_ENTRIES", 3_000)
+    for i, r in by_id(ppm.score_texts(docs, training)).items():
+        assert r[:-1] == pytest.approx(whole[i][:-1]) and math.isclose(r.score, whole[i].score, rel_tol=1e-6)
+
+
 @pytest.mark.parametrize("entries", [2_000_000, 2_000])
 def test_predictions_of_a_context_sum_to_one(docs, entries):
     trie = ppm.Trie(ppm.most_frequent(ppm.gram_counts(docs), entries).toArrow())
