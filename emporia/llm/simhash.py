@@ -100,9 +100,16 @@ def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distanc
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest id."""
-    gone = near_groups(docs, shingle_words, max_distance).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each near-duplicate group, the one with the smallest id; a null id comes last.
+
+    Rows are told apart by a number of their own, so ids may repeat.
+    """
+    rows = saved(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("number")))
+    groups = near_groups(rows.select("number", F.col("doc.text").alias("text")), shingle_words, max_distance, "number")
+    ids = rows.select("number", F.col("doc.doc_id").cast("long").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "number")).alias("first")
+    kept = groups.withColumnRenamed("doc_id", "number").join(ids, "number").groupBy("component_id").agg(first).select("first.number")
+    return rows.join(kept, "number", "left_semi").select("doc.*")
 
 
 def document_near_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,6 +89,13 @@ def test_near_groups_equal_brute_force(docs):
         assert (got[i].fingerprint, got[i].component_id) == (f"{prints[i]:016x}", root[i])
 
 
+def test_near_copies_go_by_row(spark):
+    some = [(1, "one text", None), (2, "one text", None), (2, "a clean one", None), (3, "copies under one id", None), (3, "copies  under one id", None),
+            (None, "no id at all", None), (None, "no id  at all", None)]
+    left = [(r.doc_id, " ".join(r.text.split())) for r in simhash.drop_near_copies(table(spark, some)).collect()]
+    assert sorted(left, key=str) == sorted([(1, "one text"), (2, "a clean one"), (3, "copies under one id"), (None, "no id at all")], key=str)
+
+
 @pytest.mark.parametrize("distance", [1, 3, 4, 7])
 def test_near_prints_find_every_pair(spark, distance):
     rng = np.random.default_rng(distance)
