@@ -9,7 +9,7 @@ batches of matrix products.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -117,36 +117,56 @@ def labelled_sample(docs: DataFrame) -> tuple[list[bytes], list[str]]:
     if not languages:
         return [], []
     most = min(SAMPLE_PER_LANGUAGE, max(LEAST_SAMPLE, SAMPLE // languages))
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    rows = known.select("doc_id", "text", "lang").join(F.broadcast(counts), "lang").filter(place < most / F.col("of_lang")).select(
+    # Rows that share an id have places of their own, and equal rows count once.
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) / 1_000_000
+    rows = known.select("doc_id", "text", "lang").join(F.broadcast(counts), "lang").filter(place < most / F.col("of_lang")).dropDuplicates(["lang", "text"]).select(
         "text", "lang", F.xxhash64("doc_id", F.lit("order")).alias("o")).toArrow().sort_by([("o", "ascending"), ("text", "ascending")])
     return plain(rows["text"].combine_chunks()), rows["lang"].to_pylist()
 
 
-def identify(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """The language of every row of ``docs``, learned from ``training`` (``doc_id``, ``text``, ``lang``).
+#: Texts, and which of them hold a letter, to their languages and scores.
+Predictor = Callable[[pa.Array, np.ndarray], tuple[list[str], np.ndarray]]
 
-    Returns ``doc_id``, ``lang_pred`` and ``score`` from 0 to 1. A text that is
-    null or has no letter is ``und`` with score 0, and so is every text when
-    nothing is labelled. Only ``text`` decides a prediction.
-    """
+
+def predictor(training: DataFrame) -> Callable[[], Predictor]:
+    """Learns from ``training``; a task calls the result once and then predicts a column of texts at a time."""
     texts, labels = labelled_sample(training)
-    model = train(texts, labels) if texts else None
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = training.sparkSession.sparkContext.broadcast(train(texts, labels) if texts else None)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def begin() -> Predictor:
         model = shared.value
         tables = model.tables() if model else []
-        for part in text_slices(batches):
-            names, scores = [UNKNOWN] * part.num_rows, np.zeros(part.num_rows)
-            rows = np.flatnonzero(part["lettered"].to_numpy(zero_copy_only=False)) if model else []
-            cleaned = plain(part["text"])
+
+        def predict(texts: pa.Array, with_letters: np.ndarray) -> tuple[list[str], np.ndarray]:
+            names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+            rows = np.flatnonzero(with_letters) if model else []
+            cleaned = plain(texts)
             for i in range(0, len(rows), ROWS_AT_ONCE):
                 some = rows[i:i + ROWS_AT_ONCE]
                 found = model.score([cleaned[r] for r in some], tables)
                 scores[some] = np.clip(found.max(1), 0, 1)
                 for r, best in zip(some, found.argmax(1), strict=True):
                     names[r] = model.languages[best]
+            return names, scores
+
+        return predict
+
+    return begin
+
+
+def identify(docs: DataFrame, training: DataFrame) -> DataFrame:
+    """The language of every row of ``docs``, learned from ``training`` (``doc_id``, ``text``, ``lang``).
+
+    Returns ``doc_id``, ``lang_pred`` and ``score`` from 0 to 1. A text that is
+    null or has no letter is ``und`` with score 0, and so is every text when
+    nothing is labelled. Only ``text`` decides a prediction.
+    """
+    begin = predictor(training)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        predict = begin()
+        for part in text_slices(batches):
+            names, scores = predict(part["text"], part["lettered"].to_numpy(zero_copy_only=False))
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(names), pa.array(scores)], ["doc_id", "lang_pred", "score"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", lettered().alias("lettered")).mapInArrow(
@@ -163,9 +183,22 @@ def held_out(quarter: int = 2) -> F.Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == quarter, F.lit(False))
 
 
-def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """``docs`` without those whose language can't be told because they hold no letter."""
-    return docs.filter(lettered())
+def keep_identified(docs: DataFrame) -> DataFrame:
+    """``docs`` with the language found in each text as its ``lang``, without those that hold no letter.
+
+    Learned from the rows that come with a language. Where none does, the
+    texts stay and ``lang`` stays null.
+    """
+    begin = predictor(docs)
+    at = docs.columns.index("lang")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        predict = begin()
+        for part in text_slices(batches):
+            names, _ = predict(part["text"], np.ones(part.num_rows, bool))
+            yield part.set_column(at, part.schema.field("lang"), pa.array([None if n == UNKNOWN else n for n in names], part["lang"].type))
+
+    return docs.filter(lettered()).mapInArrow(run, docs.schema)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

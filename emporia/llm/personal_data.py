@@ -29,7 +29,8 @@ MAILBOX = LETTERS_DIGITS + "._%+-"
 NUMBER = "0123456789 .()+-"
 
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+#: Tried once for each run of digits, so that a long one takes no time at each of its places.
+IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NUMBER_RUN = re.compile(r"[0-9 .()+-]+")

@@ -27,6 +27,11 @@ UNIT_START = re.compile(r" (?=[\S\x1c-\x1f])")
 #: A space before more white space or at the end, in the syntax of Arrow's expressions.
 LOOSE_SPACE = r" (?:[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]|\z)"
 
+#: White space of so many characters is encoded apart: the split pattern keeps a state for each of them.
+LONG_SPACE = 50_000
+LONG_RUN = re.compile(rf"[^\S\x1c-\x1f]{{{LONG_SPACE},}}")
+
+
 def default_tokenizer() -> str:
     """The vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -101,16 +106,27 @@ class LibraryEncoder:
 
         vocabulary, _, special = read_vocabulary(path)
         self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens=special)
+        self.white_space = tiktoken.Encoding("white space", pat_str=r"\s+", mergeable_ranks=vocabulary, special_tokens={})
+        self.special = tuple(special)
         self.size = np.zeros(max([*vocabulary.values(), *special.values()]) + 1, np.int64)
         for token, i in [*vocabulary.items(), *((t.encode(), i) for t, i in special.items())]:
             self.size[i] = len(token)
 
     def text(self, text: str) -> list[int]:
-        return self.encoding.encode(text, allowed_special="all")
+        out, at = [], 0
+        for run in LONG_RUN.finditer(text) if len(text) >= LONG_SPACE else ():
+            # The last character of a run goes with the word after it, if there is one.
+            end = run.end() - (run.end() < len(text) and not text.startswith(self.special, run.end()))
+            out += self.encoding.encode(text[at:run.start()], allowed_special="all") + self.white_space.encode(text[run.start():end])
+            at = end
+        return out + self.encoding.encode(text[at:], allowed_special="all")
 
     def units(self, units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not len(units):
             return np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        if pc.max(pc.binary_length(units)).as_py() >= LONG_SPACE:
+            found = [self.text(" " + u) for u in units.to_pylist()]
+            return np.fromiter((i for f in found for i in f), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
         ids = np.asarray(self.encoding.encode_to_numpy(" " + " ".join(units.to_pylist()), allowed_special="all"), np.uint32)
         ends = np.cumsum(pc.binary_length(units).to_numpy().astype(np.int64) + 1)
         upto = np.searchsorted(np.cumsum(self.size[ids]), ends) + 1

@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from emporia.llm import bpe, exact_dedup, language, packing, personal_data, ppm, simhash, substrings, token_files, tokens
 from tests.llm.texts import rows, table
@@ -136,7 +137,20 @@ def test_nothing_labelled_gives_no_language(docs):
 
 def test_unlabelled_documents_stay(spark):
     some = [(1, "no label here", None), (2, "nor here", None), (2, "12 --", None), (None, "no id", None), (4, None, None)]
-    assert sorted(r.text for r in language.drop_unidentified(table(spark, some)).collect()) == ["no id", "no label here", "nor here"]
+    assert sorted(r.text for r in language.keep_identified(table(spark, some)).collect()) == ["no id", "no label here", "nor here"]
+
+
+def test_the_stage_names_languages(docs):
+    some = docs.withColumn("lang", F.when(F.col("doc_id") % 4 != 0, F.col("lang")))
+    got = {r.doc_id: r.lang for r in language.keep_identified(some).collect()}
+    assert all(got[i] == lang for i, t, lang in rows() if lang and len(t) > 40)
+
+
+def test_shared_ids_do_not_fill_the_sample(spark):
+    # Made-up texts without an id; half of them are equal.
+    df = spark.range(20_000).select(F.lit(None).cast("long").alias("doc_id"), F.concat(F.lit("text "), F.when(F.col("id") % 2 == 0, F.col("id")).otherwise(1)).alias("text"),
+                                    F.lit("en").alias("lang"))
+    assert len(language.labelled_sample(df)[0]) < 400
 
 
 def test_many_and_rare_languages_are_learned(spark):
@@ -360,8 +374,23 @@ def test_kept_runs_resist_insertions():
     assert len(cut(text) - cut(b"inserted" + text[:9_000] + b"!" + text[9_000:])) <= 4
 
 
+@pytest.mark.parametrize("character", [" ", "\n", "7", "x"])
+def test_very_long_runs_of_one_character(spark, character):
+    texts = [character * 2_000_000, "a " + character * 1_200_000 + "b", character * 60_000 + "<|endoftext|>"]
+    df = table(spark, [(i, t, "en") for i, t in enumerate(texts, 1)])
+    ids = [reference_ids(t) for t in texts[2:]]
+    assert [r.n_tokens for r in bpe.encode_and_decode(df.filter("doc_id = 3")).collect()] == [len(i) for i in ids]
+    assert {r.n_personal for r in personal_data.personal_data(df).selectExpr("n_email + n_ip + n_card + n_phone as n_personal").collect()} == {0}
+    packs = packing.pack_documents(df).groupBy("doc_id").agg(F.sum("length").alias("n")).collect()
+    assert {r.doc_id: r.n for r in packs}[3] == len(ids[0]) + 1 and len(packs) == 3
+    stages = [exact_dedup.drop_exact_copies, simhash.drop_near_copies, personal_data.mask_personal_data, language.keep_identified, simhash.near_groups,
+              exact_dedup.exact_groups, lambda d: language.identify(d, d), substrings.drop_repeated_passages, lambda d: ppm.score_texts(d, d)]
+    for stage in stages:
+        stage(df).write.format("noop").mode("overwrite").save()
+
+
 @pytest.mark.parametrize("operator", [
-    exact_dedup.exact_groups, exact_dedup.drop_exact_copies, simhash.near_groups, simhash.drop_near_copies, language.drop_unidentified,
+    exact_dedup.exact_groups, exact_dedup.drop_exact_copies, simhash.near_groups, simhash.drop_near_copies, language.keep_identified,
     personal_data.personal_data, personal_data.mask_personal_data, bpe.encode_and_decode, packing.pack_documents,
     substrings.drop_repeated_passages, lambda d: ppm.score_texts(d, d), lambda d: language.identify(d, d)])
 def test_empty_table_gives_empty_result(spark, operator):
@@ -378,7 +407,7 @@ def test_pipeline(spark):
 def test_filters_keep_clean_documents(docs):
     ids = {i for i, _, _ in rows()}
     lettered = {i for i, t, _ in rows() if any(c.isalpha() for c in t or "")}
-    left = language.drop_unidentified(docs)
+    left = language.keep_identified(docs)
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == lettered
     exact = exact_dedup.exact_groups(docs).filter("not kept").collect()
     assert {r.doc_id for r in exact_dedup.drop_exact_copies(docs).collect()} == ids - {r.doc_id for r in exact}
