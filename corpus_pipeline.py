@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage reads what the one before it kept: documents without any language
-go, one of several equal or nearly equal texts stays, personal data is masked,
+Each stage reads what the one before it kept: each text's language
+is identified and texts without any go, one of several equal or nearly equal texts stays, personal data is masked,
 and the rest is packed into sequences of token ids.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emporia.llm.common import documents
 from emporia.llm.exact_dedup import drop_exact_copies
-from emporia.llm.language import drop_unidentified
+from emporia.llm.language import keep_identified
 from emporia.llm.packing import pack_documents
 from emporia.llm.personal_data import mask_personal_data
 from emporia.llm.simhash import drop_near_copies
@@ -19,8 +19,8 @@ from emporia.session import scratch_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told."""
-    return drop_unidentified(docs)
+    """Documents with the language found in them; texts without letters go."""
+    return keep_identified(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
