@@ -11,6 +11,8 @@ so numbers keep their value and quoted numbers stay text until a typed read.
 
 from __future__ import annotations
 
+from typing import Protocol
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -123,9 +125,17 @@ def unified_change_feed(cdc: DataFrame, canal: DataFrame) -> DataFrame:
 
 def dimension_cells(routed: DataFrame) -> DataFrame:
     """The latest value of every column ``k`` of every dimension row, as JSON text, with the ``ts`` and ``seq`` of its change."""
-    keyed = routed.filter(F.col("sink") == "dim").select(
-        "sink_table", "ts", "seq", payload_map("payload").alias("m"), payload_key().alias("pk"))
-    return latest_cells(keyed.select("sink_table", "pk", "ts", "seq", F.explode("m").alias("k", "v")).withColumn("v", F.to_json("v")))
+    return changed_cells(dimension_changes(routed))
+
+
+def dimension_changes(routed: DataFrame) -> DataFrame:
+    """Routed dimension changes as ``sink_table``, ``pk``, ``row`` (the rule's columns as a JSON object), ``ts`` and ``seq``."""
+    return routed.filter(F.col("sink") == "dim").select("sink_table", payload_key().alias("pk"), F.col("payload").alias("row"), "ts", "seq")
+
+
+def changed_cells(changes: DataFrame) -> DataFrame:
+    """The latest value of every column that ``changes`` carry."""
+    return latest_cells(changes.select("sink_table", "pk", "ts", "seq", F.explode(payload_map("row")).alias("k", "v")).withColumn("v", F.to_json("v")))
 
 
 def payload_key() -> Column:
@@ -187,12 +197,21 @@ def latest_catalogue_rows(cdc: DataFrame) -> DataFrame:
         F.max_by(F.struct("table", "data"), F.struct("ts", "seq")).alias("latest"))
 
 
-def current_rows(cdc: DataFrame, table: str, fields: dict[str, str], key: str = "id") -> DataFrame:
+class CurrentRows(Protocol):
+    """Dimension tables that are kept up to date elsewhere."""
+
+    def current_rows(self, table: str, fields: dict[str, str]) -> DataFrame: ...
+
+
+def current_rows(cdc: DataFrame | CurrentRows, table: str, fields: dict[str, str], key: str = "id") -> DataFrame:
     """Current typed rows of one source table: the latest insert or update per key.
 
     ``fields`` maps payload keys to Spark SQL types; values are read with
     ``try_variant_get``, so quoted numbers are accepted and bad values become null.
+    Stored dimension tables may stand for the change log.
     """
+    if not isinstance(cdc, DataFrame):
+        return cdc.current_rows(table, fields)
     if table in CATALOGUE_TABLES and key == "id":
         latest = latest_catalogue_rows(cdc).filter(F.col("latest.table") == table).select(
             F.col("latest.data").alias("data"))

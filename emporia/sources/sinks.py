@@ -34,6 +34,24 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; none if there is no such folder."""
+    fs, p = _fs_path(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def matching_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match ``pattern``, whose ``*`` stands for any name."""
+    fs, p = _fs_path(spark, pattern)
+    return [f.getPath().toString() for f in fs.globStatus(p) or ()]
+
+
+def make_folder(spark: SparkSession, path: str) -> bool:
+    """Make an empty folder; False if there was one."""
+    fs, p = _fs_path(spark, path)
+    return not fs.exists(p) and bool(fs.mkdirs(p))
+
+
 def completed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` committed (its success marker exists)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
