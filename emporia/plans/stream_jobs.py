@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emporia.operators import dims, orders, stats
+from emporia.plans.dimensions import DimensionTables
 from emporia.session import scratch_path, stored_table
 from emporia.sources.tables import read_table, table_path
 from emporia.streaming import jobs as S
@@ -53,29 +54,35 @@ def live_rule_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_wide_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wide order lines computed by a stream-stream interval join of orders and lines."""
+    """Wide order lines from streams of orders and lines, with names from the stored dimension tables."""
     root = scratch_path(spark, "order-wide")
-    S.await_done(S.run_order_wide_stream(spark, data_dir, f"{root}/rows", f"{root}/checkpoint", available_now=True))
-    return spark.read.parquet(f"{root}/rows")
+    S.await_done(shop.run_order_wide_stream(spark, data_dir, root, available_now=True))
+    return orders.enrich_wide(shop.stored_lines(spark, root), stored_dimensions(spark, data_dir))
 
 
 def province_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Province statistics computed by a stream over the wide order-line join."""
+    """Province statistics from streams of orders and lines."""
     root = scratch_path(spark, "province-stats")
-    S.await_done(S.run_province_stats_stream(spark, data_dir, f"{root}/partials", f"{root}/checkpoint",
-                                             available_now=True))
-    return S.province_stats_from_partials(spark.read.parquet(f"{root}/partials"))
+    S.await_done(shop.run_order_wide_stream(spark, data_dir, root, available_now=True))
+    return shop.named_provinces(spark.read.parquet(f"{root}/provinces"), dims.province_dimension(stored_dimensions(spark, data_dir)))
+
+
+def stored_dimensions(spark: SparkSession, data_dir: str) -> DimensionTables:
+    """The dimension tables that the stream of the change log keeps, after all changes of the folder."""
+    root, rules = scratch_path(spark, "routing-stream"), read_table(spark, data_dir, "table_process")
+    S.await_done(shop.run_change_routing_stream(spark, data_dir, root, rules, available_now=True))
+    return DimensionTables(spark, f"{root}/dimensions", rules)
 
 
 def _skus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stored_table(dims.sku_dimension_expanded(read_table(spark, data_dir, "db_changes")), "skus")
+    return stored_table(dims.sku_dimension_expanded(stored_dimensions(spark, data_dir)), "skus")
 
 
 def payment_wide_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments with the lines they pay for, from streams of payments, orders and lines."""
     root, skus = scratch_path(spark, "payment-stream"), _skus(spark, data_dir)
     S.await_done(shop.run_payment_wide_stream(spark, data_dir, root, skus, available_now=True))
-    return shop.with_sku_ids(spark.read.parquet(f"{root}/rows").drop("batch"), skus)
+    return shop.with_sku_ids(shop.stored_payments(spark, root), skus)
 
 
 def brand_amount_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +95,7 @@ def brand_amount_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_info_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched orders from a stream, with first orders flagged from a buyer history that grows with each batch."""
     root = scratch_path(spark, "order-stream")
-    dimensions = orders.order_dimensions(read_table(spark, data_dir, "db_changes"))
+    dimensions = orders.order_dimensions(stored_dimensions(spark, data_dir))
     S.await_done(shop.run_order_info_stream(spark, data_dir, root, dimensions, available_now=True))
     return shop.enriched_orders(shop.stored_orders(spark, root), shop.stored_firsts(spark, root), dimensions)
 
@@ -96,8 +103,9 @@ def order_info_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_routing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published facts and current dimension rows, from a stream of the change log."""
     root = scratch_path(spark, "routing-stream")
-    S.await_done(shop.run_change_routing_stream(spark, data_dir, root, read_table(spark, data_dir, "table_process"), available_now=True))
-    return shop.routed_outputs(spark, root)
+    rules = read_table(spark, data_dir, "table_process")
+    S.await_done(shop.run_change_routing_stream(spark, data_dir, root, rules, available_now=True))
+    return shop.routed_outputs(spark, root, rules)
 
 
 def product_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,10 +118,11 @@ def product_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_buffered_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allocated order lines from streams of orders and lines that wait for each other; the order stream keeps the buyer history."""
     root, buyers = scratch_path(spark, "buffered-stream"), scratch_path(spark, "order-stream")
-    dimensions = orders.order_dimensions(read_table(spark, data_dir, "db_changes"))
+    tables = stored_dimensions(spark, data_dir)
+    dimensions = orders.order_dimensions(tables)
     S.await_done(shop.run_order_info_stream(spark, data_dir, buyers, dimensions, available_now=True))
     S.await_done(shop.run_order_buffered_stream(spark, data_dir, root, available_now=True))
-    return shop.named_lines(spark.read.parquet(f"{root}/wide"), shop.stored_firsts(spark, buyers), dimensions, _skus(spark, data_dir))
+    return shop.named_lines(spark.read.parquet(f"{root}/wide"), shop.stored_firsts(spark, buyers), dimensions, stored_table(dims.sku_dimension_expanded(tables), "skus"))
 
 
 def log_split_stream(spark: SparkSession, data_dir: str) -> DataFrame:

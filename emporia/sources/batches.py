@@ -59,33 +59,41 @@ def live_parts(parts: Iterable[Part], last: int | None = None) -> list[Part]:
 class BatchTable:
     """A table at ``path`` with the columns of ``schema``, in folders by its columns ``by``.
 
+    Files are sorted by the columns ``sort``, so that a filter on them skips most of a place.
     ``reduce`` may leave out rows that no longer matter when parts are merged;
     it gets the rows of whole places and returns the same columns.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str, by: tuple[str, ...], reduce: Callable[[DataFrame], DataFrame] | None = None):
-        self.spark, self.path, self.by, self.reduce = spark, path.rstrip("/"), by, reduce
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str, by: tuple[str, ...], reduce: Callable[[DataFrame], DataFrame] | None = None,
+                 sort: tuple[str, ...] = ()):
+        self.spark, self.path, self.by, self.reduce, self.sort = spark, path.rstrip("/"), by, reduce, sort
         self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         #: Folders written by this object, and those of them that were merged since, which go at the next merge.
-        self.written: set[str] = set()
-        self.merged: list[str] = []
+        self.written: set[tuple[Place, Part]] = set()
+        self.merged: list[tuple[Place, Part]] = []
 
     def folder(self, place: Place) -> str:
         return "/".join([self.path, *(f"{c}={NULL_FOLDER if v is None else v}" for c, v in zip(self.by, place, strict=True))])
 
+    def part_folder(self, place: Place, part: Part) -> str:
+        return f"{self.folder(place)}/part={part.name}"
+
     def parts(self, place: Place, last: int | None = None) -> list[Part]:
         names = sinks.folder_names(self.spark, self.folder(place))
         return live_parts((Part.named(n[5:]) for n in names if n.startswith("part=")), last)
 
     def places(self) -> list[Place]:
         """Every place that holds rows."""
-        found = {tuple(p.split("/")[-len(self.by) - 1:-1]) for p in sinks.matching_folders(self.spark, self.path + "/*" * len(self.by) + "/part=*")}
-        value = lambda folder: None if folder.endswith(f"={NULL_FOLDER}") else folder.split("=", 1)[1]
-        return sorted((tuple(map(value, p)) for p in found), key=str)
+        return sorted({self.place(p) for p in sinks.matching_folders(self.spark, self.path + "/*" * len(self.by) + "/part=*")}, key=str)
+
+    def place(self, part: str) -> Place:
+        """The place of a part's folder."""
+        values = (folder.split("=", 1)[1] for folder in part.split("/")[-len(self.by) - 1:-1])
+        return tuple(None if v == NULL_FOLDER else v for v in values)
 
     def read(self, last: int | None = None, places: Iterable[Place] | None = None) -> DataFrame:
         """The rows up to batch ``last``, of some ``places`` or of all."""
-        paths = [f"{self.folder(p)}/part={part.name}" for p in (self.places() if places is None else places) for part in self.parts(p, last)]
+        paths = [self.part_folder(p, part) for p in (self.places() if places is None else places) for part in self.parts(p, last)]
         return self._rows(paths)
 
     def _rows(self, paths: list[str]) -> DataFrame:
@@ -97,22 +105,24 @@ class BatchTable:
         """The places of the rows of a batch: few, as it holds what came in within seconds."""
         return [tuple(r) for r in rows.select(*(F.col(c).cast("string") for c in self.by)).distinct().collect()]
 
-    def batch(self, batch_id: int, places: Iterable[Place]) -> DataFrame:
-        """What a batch wrote to ``places``, while it is the latest."""
-        return self._rows([f"{self.folder(p)}/part={Part(batch_id, batch_id).name}" for p in places])
+    def batch(self, batch_id: int) -> DataFrame:
+        """What a batch wrote, while it is the latest."""
+        return self._rows(self._batch_folders(batch_id))
 
-    def add(self, rows: DataFrame, batch_id: int) -> list[Place]:
-        """Write the rows of a batch in place of what it wrote before; returns the places that they are in."""
-        rows = rows.select(*self.schema.names)
-        places = self.places_of(rows)
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Write the rows of a batch in place of what it wrote before; returns them as stored."""
+        self._write(rows.select(*self.schema.names).withColumn("part", F.lit(Part(batch_id, batch_id).name)))
+        places = [self.place(f) for f in self._batch_folders(batch_id)]
         self.merge(places, batch_id - 1)
-        self._write(rows.withColumn("part", F.lit(Part(batch_id, batch_id).name)))
-        self.written |= {f"{self.folder(p)}/part={Part(batch_id, batch_id).name}" for p in places}
-        return places
+        self.written |= {(p, Part(batch_id, batch_id)) for p in places}
+        return self.batch(batch_id)
+
+    def _batch_folders(self, batch_id: int) -> list[str]:
+        return sinks.matching_folders(self.spark, f"{self.path}{'/*' * len(self.by)}/part={Part(batch_id, batch_id).name}")
 
     def _write(self, rows: DataFrame) -> None:
         # Spark splits and joins what goes to a folder by its size.
-        (rows.hint("rebalance", *self.by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*self.by, "part").parquet(self.path))
+        (rows.hint("rebalance", *self.by).sortWithinPartitions(*self.by, "part", *self.sort).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*self.by, "part").parquet(self.path))
 
     def merge(self, places: Iterable[Place], last: int) -> None:
         """Merge parts of one level, where there are enough of them, from batches up to ``last``."""
@@ -128,16 +138,16 @@ class BatchTable:
                 break
         if not chosen:
             return
-        old = [f"{self.folder(p)}/part={part.name}" for p, parts in chosen.items() for part in parts]
-        rows = self._rows(old)
+        old = [(place, part) for place, parts in chosen.items() for part in parts]
+        rows = self._rows([self.part_folder(*o) for o in old])
         # The text that stands for a place in this map holds no null.
         key = F.concat_ws("/", *(F.coalesce(F.col(c).cast("string"), F.lit(NULL_FOLDER)) for c in self.by))
         names = {"/".join(NULL_FOLDER if v is None else v for v in place): Part(parts[0].first, parts[-1].last, parts[0].level + 1).name for place, parts in chosen.items()}
         name = F.create_map(*(F.lit(x) for pair in names.items() for x in pair))[key]
         self._write((self.reduce(rows) if self.reduce else rows).select(*self.schema.names).withColumn("part", name))
-        self.written |= {f"{self.folder(p)}/part={n}" for p, n in zip(chosen, names.values(), strict=True)}
+        self.written |= {(p, Part.named(n)) for p, n in zip(chosen, names.values(), strict=True)}
         # A reader that began before may still need the folders merged just now, so they stay until the next merge.
-        for folder in self.merged:
-            sinks.remove_staging(self.spark, folder)
-        self.merged = [f for f in old if f in self.written]
+        for o in self.merged:
+            sinks.remove_staging(self.spark, self.part_folder(*o))
+        self.merged = [o for o in old if o in self.written]
         self.written -= set(old)

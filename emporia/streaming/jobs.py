@@ -20,9 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emporia.functions import timecols as tc
-from emporia.functions.money import MONEY
 from emporia.operators import cdc, logs, stats
-from emporia.operators import orders as orders_op
 from emporia.sources import sinks
 from emporia.sources.tables import table_path
 
@@ -170,90 +168,6 @@ def run_visitor_stats_stream(spark: SparkSession, data_dir: str, root: str, chec
     return _start(src, fn, checkpoint, trigger_seconds, available_now, "visitor_stats")
 
 
-# ---------------------------------------------------------------- order wide rows
-
-
-def order_wide_rows(orders: DataFrame, lines: DataFrame, cdc: DataFrame, delay: str = "3 seconds",
-                    lo_ms: int = -5000, hi_ms: int = 5000, zone: str = tc.SHOP_ZONE) -> DataFrame:
-    """Streaming wide order lines: placed orders and lines joined within [lo, hi] of each other.
-
-    Both streams carry a watermark ``delay`` behind their newest event time
-    and drop repeated ids within it; the interval join keeps each side's rows
-    in state only until the other side's watermark has passed the interval.
-    Dimensions are static lookups read from the change log when the query
-    starts. Rows arriving behind the watermark are dropped, as in any
-    watermarked join.
-    """
-    o = (orders.filter(F.col("order_status") == orders_op.PLACED)
-         .withWatermark("create_time", delay).dropDuplicatesWithinWatermark(["id"]))
-    l_ = lines.withWatermark("create_time", delay).dropDuplicatesWithinWatermark(["id"])
-    return orders_op.enrich_wide(orders_op.interval_lines(l_, o, lo_ms, hi_ms), cdc, zone=zone)
-
-
-def run_order_wide_stream(spark: SparkSession, data_dir: str, out: str, checkpoint: str,
-                          trigger_seconds: int = 5, available_now: bool = False,
-                          max_files_per_trigger: int | None = None, delay: str = "3 seconds") -> StreamingQuery:
-    """Start the wide order-line stream, appending joined rows to Parquet at ``out``.
-
-    The file sink records each committed batch in its own log, so a restart
-    from the checkpoint neither loses nor repeats rows.
-    """
-    orders = stream_table(spark, data_dir, "order_info", max_files_per_trigger)
-    lines = stream_table(spark, data_dir, "order_detail", max_files_per_trigger)
-    cdc_rows = spark.read.parquet(table_path(data_dir, "db_changes"))
-    wide = order_wide_rows(orders, lines, cdc_rows, delay)
-    w = (wide.writeStream.queryName("order_wide").format("parquet").option("path", out)
-         .option("checkpointLocation", checkpoint).outputMode("append"))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=f"{trigger_seconds} seconds")
-    return w.start()
-
-
-# ---------------------------------------------------------------- province statistics
-
-
-PROVINCE_NAMES = {"province_name": "province_name", "area_code": "province_area_code",
-                  "iso_code": "province_iso_code", "iso_3166_2": "province_3166_2_code"}
-
-
-def province_partials(wide: DataFrame, window_ms: int = 10_000) -> DataFrame:
-    """Per window, province and order: the order's line amount and the province's names."""
-    return wide.groupBy(tc.window_start_ts("create_time", window_ms).alias("stt"), "province_id", "order_id").agg(
-        *[F.max(src).alias(name) for name, src in PROVINCE_NAMES.items()],
-        F.sum("split_total_amount").alias("order_amount"),
-    )
-
-
-def province_stats_from_partials(partials: DataFrame, window_ms: int = 10_000) -> DataFrame:
-    """Province statistics from stored partials; an order split over batches is counted once."""
-    agg = partials.groupBy("stt", "province_id").agg(
-        *[F.max(name).alias(name) for name in PROVINCE_NAMES],
-        F.sum("order_amount").cast(MONEY).alias("order_amount"),
-        F.count_distinct("order_id").alias("order_count"),
-    )
-    return agg.select("stt", tc.plus_ms("stt", window_ms).alias("edt"), "province_id", *PROVINCE_NAMES,
-                      "order_amount", "order_count")
-
-
-def run_province_stats_stream(spark: SparkSession, data_dir: str, partials: str, checkpoint: str,
-                              trigger_seconds: int = 5, available_now: bool = False,
-                              max_files_per_trigger: int | None = None, delay: str = "3 seconds",
-                              window_ms: int = 10_000) -> StreamingQuery:
-    """Start the province statistics stream over the wide order-line join.
-
-    Each micro-batch writes its partials to its own batch folder under
-    ``partials`` (a replayed batch overwrites the same folder);
-    ``province_stats_from_partials`` turns the folder into the statistics.
-    """
-    orders = stream_table(spark, data_dir, "order_info", max_files_per_trigger)
-    lines = stream_table(spark, data_dir, "order_detail", max_files_per_trigger)
-    wide = order_wide_rows(orders, lines, spark.read.parquet(table_path(data_dir, "db_changes")), delay)
-
-    def fn(batch: DataFrame, batch_id: int) -> None:
-        province_partials(batch, window_ms).write.mode("overwrite").parquet(f"{partials}/batch={batch_id}")
-
-    return _start(wide, fn, checkpoint, trigger_seconds, available_now, "province_stats")
-
-
 # ---------------------------------------------------------------- batch counts
 
 

@@ -28,7 +28,7 @@ def test_rows_survive_merges_and_repeated_batches(spark):
             # The batch stops after writing other rows, and runs again in a new process.
             table.add(spark.createDataFrame([(99, "lost", "07")], SCHEMA), n)
             table = BatchTable(spark, root, SCHEMA, ("hr",))
-        assert set(table.add(spark.createDataFrame(new, SCHEMA), n)) == {(r[2],) for r in new}
+        assert rows_of(table.add(spark.createDataFrame(new, SCHEMA), n)) == sorted(new, key=str)
         want += new
         opened.append(len(table.parts(("07",))))
     assert rows_of(table.read()) == sorted(want, key=str)
@@ -49,4 +49,4 @@ def test_merging_reduces_and_old_folders_go(spark):
 
 def test_nothing_stored_yet(spark):
     table = BatchTable(spark, tempfile.mkdtemp(prefix="emporia-batches-") + "/none", SCHEMA, ("hr",))
-    assert table.read().count() == 0 and table.add(table.read(), 0) == []
+    assert table.read().count() == 0 and table.add(table.read(), 0).count() == 0

@@ -1,15 +1,20 @@
 """Streams over shop tables end equal to the batch jobs, with rows in any order, repeats, and a stop while input is unread."""
 
 import tempfile
+from datetime import UTC, datetime, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from emporia.operators import cdc, dims, orders, stats
 from emporia.plans import jobs
+from emporia.sources.batches import MERGED_PARTS
 from emporia.sources.tables import Tables
 from emporia.streaming import jobs as S
 from emporia.streaming import shop_streams as shop
+from emporia.streaming.order_history import HourTable
 from tests.compare import diff, rows_of_spark
 from tests.conftest import scale_dir
 
@@ -31,7 +36,13 @@ def skus_of(t):
 CASES = {
     "payment_wide": (
         lambda spark, d, root, t: shop.run_payment_wide_stream(spark, d, root, skus_of(t), available_now=True),
-        lambda spark, root, t: shop.with_sku_ids(spark.read.parquet(f"{root}/rows").drop("batch"), skus_of(t)), jobs.payment_wide),
+        lambda spark, root, t: shop.with_sku_ids(shop.stored_payments(spark, root), skus_of(t)), jobs.payment_wide),
+    "wide_lines": (
+        lambda spark, d, root, t: shop.run_order_wide_stream(spark, d, root, available_now=True),
+        lambda spark, root, t: orders.enrich_wide(shop.stored_lines(spark, root), t.db_changes), jobs.order_wide_interval),
+    "province_stats": (
+        lambda spark, d, root, t: shop.run_order_wide_stream(spark, d, root, available_now=True),
+        lambda spark, root, t: shop.named_provinces(spark.read.parquet(f"{root}/provinces"), dims.province_dimension(t.db_changes)), jobs.province_stats),
     "brand_amounts": (
         lambda spark, d, root, t: shop.run_brand_amount_stream(spark, d, root, available_now=True),
         lambda spark, root, t: shop.brand_amounts(spark.read.parquet(f"{root}/amounts"), skus_of(t)), jobs.brand_amount_by_window),
@@ -48,7 +59,7 @@ CASES = {
         lambda spark, root, t: stats.product_stats(spark.read.parquet(f"{root}/measures"), skus_of(t)), jobs.product_stats),
     "routed_changes": (
         lambda spark, d, root, t: shop.run_change_routing_stream(spark, d, root, t.table_process, available_now=True),
-        lambda spark, root, t: shop.routed_outputs(spark, root).select("sink", "sink_table", "seq", F.length("row")),
+        lambda spark, root, t: shop.routed_outputs(spark, root, t.table_process).select("sink", "sink_table", "seq", F.length("row")),
         lambda spark, d: routed(Tables(spark, d))),
 }
 
@@ -99,3 +110,40 @@ def test_collector_lines_are_split_by_kind(spark):
         S.await_done(shop.run_log_split_stream(spark, folder, root, available_now=True))
     assert sorted(map(repr, map(tuple, shop.split_log_rows(spark, root).collect()))) == sorted(repr(r) for _, rows in lines for r in rows)
     assert spark.read.parquet(f"{root}/log").filter("kind = 'unusable'").count() == 7
+
+
+def order_files(spark, folder, orders_, lines):
+    """Write some orders and lines as new input; ids tell the rest. The rows are made up."""
+    order = "id bigint, user_id bigint, province_id bigint, order_status string, total_amount decimal(18,2), activity_reduce_amount decimal(18,2), \
+        coupon_reduce_amount decimal(18,2), original_total_amount decimal(18,2), feight_fee decimal(18,2), create_time timestamp"
+    line = "id bigint, order_id bigint, sku_id bigint, sku_name string, order_price decimal(18,2), sku_num bigint, create_time timestamp, \
+        split_total_amount decimal(18,2), split_activity_amount decimal(18,2), split_coupon_amount decimal(18,2)"
+    at = datetime(2026, 3, 5, 7, 59, 58)
+    ten, none = Decimal(10), Decimal(0)
+    for name, schema, rows in (("order_info", order, [(i, 1, 1, "1001", ten, none, none, ten, none, at) for i in orders_]),
+                               ("order_detail", line, [(i, o, 1, "a", ten, 1, at + timedelta(seconds=4), ten, none, none) for i, o in lines])):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+
+
+def test_a_wait_ends_and_later_partners_do_not_count(spark):
+    folder, root = tempfile.mkdtemp(prefix="emporia-in-"), tempfile.mkdtemp(prefix="emporia-out-")
+    start = datetime(2026, 3, 6, tzinfo=UTC)
+    # Seconds after the start, orders and lines (id, order) that come then.
+    for after, orders_, lines in ((0, [1, 2, 3], [(40, 4)]), (500, [], [(10, 1), (50, 5)]), (601, [4], [(20, 2)]), (900, [5], [(11, 1), (10, 1)]), (1502, [6], [])):
+        order_files(spark, folder, orders_, lines)
+        S.await_done(shop.run_order_buffered_stream(spark, folder, root, available_now=True, clock=lambda after=after: start + timedelta(seconds=after)))
+    assert {(r.order_id, r.order_detail_id) for r in spark.read.parquet(f"{root}/wide").collect()} == {(1, 10), (5, 50)}
+    gone = [(r.order_id, r.order_detail_id) for r in spark.read.parquet(f"{root}/unmatched").collect()]
+    assert sorted(gone, key=str) == sorted([(2, None), (3, None), (4, 40), (2, 20), (4, None), (1, 11)], key=str)
+    assert [r.id for r in shop.waiting_rows(spark, root, 4).collect()] == [6]
+
+
+def test_pairs_count_a_month_apart_and_batches_open_few_files(spark):
+    folder, root = tempfile.mkdtemp(prefix="emporia-in-"), tempfile.mkdtemp(prefix="emporia-out-")
+    opened = []
+    for n in range(12):
+        order_files(spark, folder, [n], [(100 + n - 11, n - 11)] if n == 11 else [(1000 + n, n)] if n else [])
+        S.await_done(shop.run_order_wide_stream(spark, folder, root, available_now=True))
+        opened.append(len(HourTable(spark, f"{root}/history/order_info", T.StructType([T.StructField("dt", T.DateType())])).parts(("2026-03-05",))))
+    assert {r.order_id for r in shop.stored_lines(spark, root).collect()} == set(range(11))
+    assert max(opened) <= MERGED_PARTS + 1 and opened[-1] < 6

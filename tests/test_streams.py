@@ -51,48 +51,3 @@ def test_visitor_stats_stream_equals_batch(spark, scale):
     got = spark.read.parquet(S.VisitorStore(f"{root}/s").stats).drop("dt")
     want = stats.visitor_stats(data)
     assert rows_of_spark(got, want.columns) == rows_of_spark(want)
-
-
-def _split_by_time(spark, src_dir, dst_dir, table, col, parts):
-    t = spark.read.parquet(f"{src_dir}/{table}.parquet")
-    ordered = t.withColumn("_part", F.ntile(parts).over(Window.orderBy(col)))
-    for i in range(1, parts + 1):
-        ordered.filter(F.col("_part") == i).drop("_part").coalesce(1).write.mode("append").parquet(
-            f"{dst_dir}/{table}.parquet")
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_order_wide_stream_equals_batch_interval_join(spark, scale):
-    from emporia.plans import jobs
-
-    src = scale_dir(scale)
-    d = tempfile.mkdtemp(prefix="emporia-wide-in-")
-    for table in ("order_info", "order_detail"):
-        _split_by_time(spark, src, d, table, "create_time", 3)
-    spark.read.parquet(f"{src}/db_changes.parquet").write.parquet(f"{d}/db_changes.parquet")
-    root = tempfile.mkdtemp(prefix="emporia-wide-")
-    for _ in range(2):
-        # Stopped after the first run, restarted from the checkpoint on the second.
-        S.await_done(S.run_order_wide_stream(spark, d, f"{root}/rows", f"{root}/ck", available_now=True,
-                                             max_files_per_trigger=1))
-    got = spark.read.parquet(f"{root}/rows")
-    want = jobs.order_wide_interval(spark, src)
-    assert got.columns == want.columns
-    assert rows_of_spark(got) == rows_of_spark(want)
-
-
-def test_province_stats_stream_equals_batch(spark):
-    from emporia.plans import jobs
-
-    src = scale_dir("sf0.01")
-    d = tempfile.mkdtemp(prefix="emporia-prov-in-")
-    for table in ("order_info", "order_detail"):
-        _split_by_time(spark, src, d, table, "create_time", 3)
-    spark.read.parquet(f"{src}/db_changes.parquet").write.parquet(f"{d}/db_changes.parquet")
-    root = tempfile.mkdtemp(prefix="emporia-prov-")
-    S.await_done(S.run_province_stats_stream(spark, d, f"{root}/partials", f"{root}/ck", available_now=True,
-                                             max_files_per_trigger=1))
-    got = S.province_stats_from_partials(spark.read.parquet(f"{root}/partials"))
-    want = jobs.province_stats(spark, src)
-    assert got.columns == want.columns
-    assert rows_of_spark(got) == rows_of_spark(want)
