@@ -1,11 +1,11 @@
-"""Repeated passages by winnowed runs of words.
-
-A text is read as words; in scripts without spaces each character stands for
-one. Runs of half the least passage's words are hashed, and of the runs that
-begin within the other half the one with the smallest hash is kept. Two texts
-that share a passage therefore keep a common run inside it. Kept runs are
-looked up by digest. Adjoining ones that occur earlier in the corpus make a
-stretch, whose ends are then extended word by word against the earlier text.
+"""Repeated passages by content-defined chunks.
+
+A gear hash rolls over the bytes of a text, and a chunk ends wherever the hash
+is the lowest for some way around. Such places depend on the text nearby only,
+so an insertion moves no others, and texts that share a passage share the whole
+chunks inside it. Chunks are looked up by digest. Adjoining ones that adjoin in
+one earlier text too make a stretch, whose ends are then extended word by word
+against that text.
 """
 
 from __future__ import annotations
@@ -25,8 +25,11 @@ LEAST_WORDS = 20
 #: Characters that count as much as a word in scripts without spaces.
 CHARACTERS_PER_WORD = 3
 
-#: Random numbers of bytes and of their places in a word, to choose runs by.
-BYTES, PLACES = np.random.default_rng(7).integers(0, 1 << 32, (2, 256), np.uint32) | np.uint32(1)
+#: Bytes that the rolling hash remembers, a power of two, and how far around its place the lowest hash ends a chunk.
+HASHED, AROUND = 16, 28
+#: Bytes looked at beyond a stretch; a passage ends within a chunk of its last whole one.
+REACH = 256
+GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256, np.uint32)
 SPACES = frozenset(b" \t\n\v\f\r")
 #: First two UTF-8 bytes of characters in scripts without spaces: Thai to Tibetan, Burmese, Khmer, Chinese and Japanese.
 UNSPACED = np.zeros(1 << 16, bool)
@@ -46,28 +49,29 @@ def word_starts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, single[starts]
 
 
-def halves(least_words: int) -> tuple[int, int]:
-    """Words in a run, and neighbouring runs of which one is kept."""
-    run = max(1, least_words // 2)
-    return run, max(1, least_words - run)
+def gear_hashes(data: np.ndarray) -> np.ndarray:
+    """The gear hash at each byte: the numbers of the last ``HASHED`` bytes, each shifted by its distance."""
+    value, width = GEAR[data], 1
+    while width < HASHED:
+        value[width:] = value[width:] + (value[:-width] << np.uint32(width))
+        width *= 2
+    return value * np.uint32(0x9E3779B1)
 
 
-def kept_runs(data: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the kept runs of a text begin and end."""
-    length, among = halves(least_words)
-    starts, _ = word_starts(data)
-    if len(starts) < length + among - 1:
+def chunks(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the chunks of a text begin and end. What lies before the first end and after the last belongs to none."""
+    value, reach = gear_hashes(data), 1
+    if len(value) <= 2 * AROUND:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    ends = np.append(starts[1:], len(data))
-    place = np.arange(starts[0], len(data)) - np.repeat(starts, ends - starts)
-    words = np.add.reduceat(BYTES[data[starts[0]:]] * PLACES[place & 255], starts - starts[0])
-    count = len(words) - length + 1
-    value = np.zeros(count, np.uint32)
-    for i in range(length):
-        value = value * np.uint32(0x9E3779B1) + words[i:i + count]
-    value ^= value >> np.uint32(15)
-    kept = np.unique(np.lib.stride_tricks.sliding_window_view(value, among).argmin(1) + np.arange(count - among + 1))
-    return starts[kept], ends[kept + length - 1]
+    lowest = value
+    while reach < 2 * AROUND + 1:
+        step = min(reach, 2 * AROUND + 1 - reach)
+        lowest, reach = np.minimum(lowest[:-step], lowest[step:]), reach + step
+    ends = np.flatnonzero(value[AROUND:len(value) - AROUND] == lowest) + AROUND + 1
+    # In a run of equal bytes every place is the lowest; there a chunk takes several.
+    far = np.concatenate(([True], np.diff(ends) > 1))[:len(ends)]
+    ends = ends[far | ((ends - ends[np.maximum.accumulate(np.where(far, np.arange(len(ends)), 0))]) % 64 == 0)] if len(ends) else ends
+    return ends[:-1], ends[1:]
 
 
 def hashed(docs: DataFrame) -> DataFrame:
@@ -75,13 +79,13 @@ def hashed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.hash("text").alias("text_hash"))
 
 
-def runs(docs: DataFrame, least_words: int) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``start``, ``end`` (bytes), ``digest`` and where the text had it ``before`` (or -1), of every kept run."""
+def placed_chunks(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``start``, ``end`` (bytes), ``digest`` and where the text had it ``before`` (or -1), of every chunk."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             starts, ends, digests, before, count = [], [], [], [], []
             for text in part["text"].cast(pa.binary()).to_pylist():
-                start, end = kept_runs(np.frombuffer(text, np.uint8), least_words)
+                start, end = chunks(np.frombuffer(text, np.uint8))
                 own = np.array([xxhash.xxh64_intdigest(text[a:b]) for a, b in zip(start.tolist(), end.tolist(), strict=True)], np.uint64)
                 _, first, place = np.unique(own, return_index=True, return_inverse=True)
                 earlier = start[first[place]]
@@ -100,29 +104,32 @@ def runs(docs: DataFrame, least_words: int) -> DataFrame:
 
 
 def stretch_ends(repeats: list[dict]) -> list[dict]:
-    """Both ends of every stretch of adjoining or overlapping runs: the stretch, whether it is the ``last`` end, and the run there."""
+    """Both ends of every stretch of chunks that adjoin here and in the earlier text: the stretch, whether it is the ``last`` end, and the chunk there."""
     found: list[list[dict]] = []
+    where = lambda r: (r["source"], r["start"] - r["first"])
     for r in sorted(repeats, key=lambda r: r["start"]):
-        if found and r["start"] <= found[-1][1]["end"]:
+        if found and r["start"] == found[-1][1]["end"] and where(r) == where(found[-1][1]):
             found[-1][1] = r
         else:
             found.append([r, r])
-    return [{"start": a["start"], "end": b["end"], "last": k == 1, "before": r["before"], "digest": r["digest"]}
+    return [{"start": a["start"], "end": b["end"], "last": k == 1, "before": -1 if r["source"] else r["first"], "length": r["end"] - r["start"], "digest": r["digest"]}
             for a, b in found for k, r in enumerate((a, b))]
 
 
-def repeated_stretches(docs: DataFrame, least_words: int) -> DataFrame:
+def repeated_stretches(docs: DataFrame) -> DataFrame:
     """Per id and text, ``repeats``: both ends of its stretches that occur earlier in the corpus, with the text ``beyond`` them there.
 
     Earlier means in a document with a smaller id, or ``before`` in the same one.
     """
-    own = runs(docs, least_words)
-    # Only digests of several runs go on. Written to a table, they let Spark split a very frequent one over tasks when joining.
-    place = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash", "start"))
+    own = placed_chunks(docs)
+    # Only digests of several chunks go on. Written to a table, they let Spark split a very frequent one over tasks when joining.
+    place = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash", "start", "end"))
     firsts = saved(own.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("at")).filter("n > 1").drop("n"))
     elsewhere = F.coalesce(F.col("doc_id") > F.col("at.doc_id"), F.lit(False))
+    # A source of 0 is the text itself.
+    source, first = F.when(elsewhere, F.xxhash64("at.doc_id", "at.text_hash")).otherwise(0), F.when(elsewhere, F.col("at.start")).otherwise(F.col("before"))
     repeats = own.join(firsts, "digest").filter(elsewhere | (F.col("before") >= 0)).groupBy("doc_id", "text_hash").agg(
-        F.collect_set(F.struct("start", "end", "digest", F.when(elsewhere, -1).otherwise(F.col("before")).alias("before"))).alias("repeats"))
+        F.collect_set(F.struct("start", "end", "digest", source.alias("source"), first.alias("first"))).alias("repeats"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,35 +139,33 @@ def repeated_stretches(docs: DataFrame, least_words: int) -> DataFrame:
                 [batch["doc_id"].take(of), batch["text_hash"].take(of), *(pa.array([e[c] for f in found for e in f], kind) for c, kind in ENDS.items())],
                 ["doc_id", "text_hash", *ENDS])
 
-    ends = saved(repeats.mapInArrow(run, "doc_id long, text_hash int, start int, end int, last boolean, before int, digest long"))
-    around = surroundings(docs, firsts.join(ends.filter("before < 0").select("digest").distinct(), "digest"), least_words)
+    ends = saved(repeats.mapInArrow(run, "doc_id long, text_hash int, start int, end int, last boolean, before int, length int, digest long"))
+    around = surroundings(docs, firsts.join(ends.filter("before < 0").select("digest").distinct(), "digest"))
     return ends.join(around, "digest", "left").groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct(
-        "start", "end", "last", "before", F.when(F.col("last"), F.col("right")).otherwise(F.col("left")).alias("beyond"))).alias("repeats"))
+        "start", "end", "last", "before", "length", F.when(F.col("last"), F.col("right")).otherwise(F.col("left")).alias("beyond"))).alias("repeats"))
 
 
-ENDS = {"start": pa.int32(), "end": pa.int32(), "last": pa.bool_(), "before": pa.int32(), "digest": pa.int64()}
+ENDS = {"start": pa.int32(), "end": pa.int32(), "last": pa.bool_(), "before": pa.int32(), "length": pa.int32(), "digest": pa.int64()}
 
 
-def beyond(text: bytes, starts: np.ndarray, at: int, least_words: int) -> tuple[bytes, bytes]:
-    """The text left and right of the kept run at ``at``, as far as a passage can reach beyond it."""
-    length, reach = halves(least_words)
-    i, bound = int(np.searchsorted(starts, at)), lambda k: int(starts[k]) if k < len(starts) else len(text)
-    return text[bound(i - reach) if i >= reach else 0:at], text[bound(i + length):bound(i + length + reach)]
+def beyond(text: bytes, start: int, end: int) -> tuple[bytes, bytes]:
+    """The text left and right of a chunk, as far as a passage can reach beyond it."""
+    return text[max(0, start - REACH):start], text[end:end + REACH]
 
 
-def surroundings(docs: DataFrame, wanted: DataFrame, least_words: int) -> DataFrame:
+def surroundings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """For each ``digest`` of ``wanted``, the text ``left`` and ``right`` of its place ``at``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             digests, sides = [], []
-            for text, places in zip(part["text"].cast(pa.binary()).to_pylist(), part["places"].to_pylist(), strict=True):
-                starts = word_starts(np.frombuffer(text, np.uint8))[0] if places else None
+            for row, places in enumerate(part["places"].to_pylist()):
+                text = part["text"][row].as_py().encode() if places else b""
                 for p in places or []:
                     digests.append(p["digest"])
-                    sides.append(beyond(text, starts, p["start"], least_words))
+                    sides.append(beyond(text, p["start"], p["end"]))
             yield pa.RecordBatch.from_arrays([pa.array(digests, pa.int64()), *(pa.array([s[k] for s in sides], pa.binary()) for k in (0, 1))], ["digest", "left", "right"])
 
-    places = wanted.select("at.*", "digest").groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("digest", "start")).alias("places"))
+    places = wanted.select("at.*", "digest").groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("digest", "start", "end")).alias("places"))
     # A left join, as for the result, so that both share one shuffle of the texts. Equal rows give equal surroundings.
     return hashed(docs).join(places, ["doc_id", "text_hash"], "left").mapInArrow(run, "digest long, left binary, right binary").dropDuplicates(["digest"])
 
@@ -173,19 +178,25 @@ def ends_word(text: bytes, at: int) -> bool:
     return at == len(text) or text[at] in SPACES or begins_word(text, at)
 
 
-def extended(text: bytes, start: int, end: int, left: bytes, right: bytes) -> tuple[int, int]:
-    """The stretch with the whole words around it that also stand in ``left`` and ``right``."""
-    n, most = 0, min(start, len(left))
-    while n < most and text[start - n - 1] == left[-n - 1]:
-        n += 1
-    while n and not (begins_word(text, start - n) and begins_word(left, len(left) - n)):
-        n -= 1
-    m, most = 0, min(len(text) - end, len(right))
-    while m < most and text[end + m] == right[m]:
-        m += 1
-    while m and not (ends_word(text, end + m) and ends_word(right, m)):
-        m -= 1
-    return start - n, end + m
+def same_bytes(a: bytes, b: bytes) -> int:
+    """How many bytes two texts begin with alike."""
+    n = min(len(a), len(b))
+    if a[:n] == b[:n]:
+        return n
+    return int((np.frombuffer(a, np.uint8, n) != np.frombuffer(b, np.uint8, n)).argmax())
+
+
+def extended(text: bytes, starts: np.ndarray, start: int, end: int, left: bytes, right: bytes) -> tuple[int, int]:
+    """The whole words of a stretch and of what around it also stands in ``left`` and ``right``; ``starts`` has where words begin."""
+    n = same_bytes(text[max(0, start - len(left)):start][::-1], left[::-1])
+    m = same_bytes(text[end:end + len(right)], right)
+    start, end = start - n, end + m
+    if not (begins_word(text, start) and begins_word(left, len(left) - n)):
+        i = int(np.searchsorted(starts, start, side="right"))
+        start = int(starts[i]) if i < len(starts) else end
+    if not (ends_word(text, end) and ends_word(right, m)):
+        end = int(starts[max(0, int(np.searchsorted(starts, end)) - 1)]) if len(starts) else start
+    return start, max(start, end)
 
 
 def passages(text: bytes, repeats: list[dict], least_words: int) -> list[tuple[int, int]]:
@@ -194,13 +205,12 @@ def passages(text: bytes, repeats: list[dict], least_words: int) -> list[tuple[i
     size = np.concatenate(([0], np.cumsum(np.where(single, 1, CHARACTERS_PER_WORD))))
     sides: dict[tuple[int, int], list[bytes]] = {}
     for r in repeats:
-        own = beyond(text, starts, r["before"], least_words)[r["last"]] if r["before"] >= 0 else r["beyond"]
+        own = beyond(text, r["before"], r["before"] + r["length"])[r["last"]] if r["before"] >= 0 else r["beyond"]
         sides.setdefault((r["start"], r["end"]), [b"", b""])[r["last"]] = own or b""
     found: list[tuple[int, int]] = []
     for (start, end), (left, right) in sides.items():
-        a, b = extended(text, start, end, left, right)
-        words = size[np.searchsorted(starts, b)] - size[np.searchsorted(starts, a)]
-        if words >= least_words * CHARACTERS_PER_WORD:
+        a, b = extended(text, starts, start, end, left, right)
+        if size[np.searchsorted(starts, b)] - size[np.searchsorted(starts, a)] >= least_words * CHARACTERS_PER_WORD:
             found.append((a, b))
     merged: list[tuple[int, int]] = []
     for a, b in sorted(found):
@@ -217,7 +227,10 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
     stretches as ``start:end`` in code points, joined by commas. Stretches of
     fewer than ``least_words`` words stay; in scripts without spaces three
     characters count as a word. A null text becomes empty. Rows
-    that share an id count as one document, so copies among them stay.
+    that share an id count as one document, so copies among them stay; so do
+    copies among rows without an id. A passage is found by a whole chunk inside
+    it: practically always from 50 words on, less often the shorter it is. Its
+    ends are those that it shares with the first text that holds it.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -235,7 +248,7 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(texts, pa.string()), pa.array(removed, pa.int64()), pa.array(spans, pa.string())],
                                              ["doc_id", "text", "removed_chars", "spans"])
 
-    return hashed(docs).join(repeated_stretches(docs, least_words), ["doc_id", "text_hash"], "left").mapInArrow(run, "doc_id long, text string, removed_chars long, spans string")
+    return hashed(docs).join(repeated_stretches(docs), ["doc_id", "text_hash"], "left").mapInArrow(run, "doc_id long, text string, removed_chars long, spans string")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -367,13 +367,45 @@ def test_passages_without_spaces_go(spark):
         assert got[4].text == "" and [got[i].removed_chars for i in (1, 3, 5)] == [0, 0, 0]
 
 
-def test_kept_runs_resist_insertions():
+def test_chunks_resist_insertions():
     rng = np.random.default_rng(3)
     text = b" ".join(bytes(rng.integers(97, 123, 5, np.uint8)) for _ in range(3_400))
-    cut = lambda t: {t[a:b] for a, b in zip(*substrings.kept_runs(np.frombuffer(t, np.uint8), 20), strict=True)}
+    cut = lambda t: {t[a:b] for a, b in zip(*substrings.chunks(np.frombuffer(t, np.uint8)), strict=True)}
     assert len(cut(text) - cut(b"inserted" + text[:9_000] + b"!" + text[9_000:])) <= 4
 
 
+def longest_repeats(docs, least):
+    """Bytes of each text in runs of ``least`` words that stand in one earlier text, by comparing all runs."""
+    seen, out = set(), {}
+    for i, text, _ in docs:
+        words = text.split(" ")
+        out[i] = {j + k for j in range(len(words) - least + 1) if tuple(words[j:j + least]) in seen for k in range(least)}
+        seen |= {tuple(words[j:j + least]) for j in range(len(words) - least + 1)}
+    return out
+
+
+def test_passages_equal_brute_force(spark):
+    import random
+
+    from tests.llm.texts import prose
+
+    # Made-up documents put together from phrases of others: long ones go, short ones side by side stay.
+    rng = random.Random(11)
+    docs = [(i, prose(rng, "en", 150), None) for i in range(100)]
+    pick = lambda n: (lambda w, a: w[a:a + n])(docs[rng.randrange(100)][1].split(" "), rng.randrange(151 - n))
+    for i in range(100, 300):
+        words = prose(rng, "de", 30).split(" ") + pick(19) + pick(19) + prose(rng, "de", 30).split(" ") + (pick(rng.randint(60, 100)) if i % 2 else []) + prose(rng, "de", 9).split(" ")
+        docs.append((i, " ".join(words), None))
+    want = longest_repeats(docs, 20)
+    for r in substrings.drop_repeated_passages(table(spark, docs)).collect():
+        text, gone = docs[r.doc_id][1], set()
+        for a, b in (map(int, s.split(":")) for s in r.spans.split(",") if s):
+            first = text[:a].count(" ") + (0 if a == 0 or text[a - 1] == " " else 1)
+            gone |= set(range(first, first + len(text[a:b].split())))
+        # An end is compared with one earlier text; by chance another may share a word more.
+        assert gone <= want[r.doc_id] and len(want[r.doc_id] - gone) <= 1, (r.doc_id, r.spans)
+
+
 @pytest.mark.parametrize("character", [" ", "\n", "7", "x"])
 def test_very_long_runs_of_one_character(spark, character):
     texts = [character * 2_000_000, "a " + character * 1_200_000 + "b", character * 60_000 + "<|endoftext|>"]
