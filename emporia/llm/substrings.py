@@ -140,7 +140,8 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
                 ["doc_id", "text_hash", *ENDS])
 
     ends = saved(repeats.mapInArrow(run, "doc_id long, text_hash int, start int, end int, last boolean, before int, length int, digest long"))
-    around = surroundings(docs, firsts.join(ends.filter("before < 0").select("digest").distinct(), "digest"))
+    # Written to a table as well, so that an end which very many texts share is split over tasks.
+    around = saved(surroundings(docs, firsts.join(ends.filter("before < 0").select("digest").distinct(), "digest")))
     return ends.join(around, "digest", "left").groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct(
         "start", "end", "last", "before", "length", F.when(F.col("last"), F.col("right")).otherwise(F.col("left")).alias("beyond"))).alias("repeats"))
 
