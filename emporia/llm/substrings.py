@@ -29,6 +29,8 @@ CHARACTERS_PER_WORD = 3
 HASHED, AROUND = 16, 28
 #: Bytes looked at beyond a stretch; a passage ends within a chunk of its last whole one.
 REACH = 256
+#: Places of one chunk whose surroundings are compared in one task.
+ENDS_AT_ONCE = 2_000
 GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256, np.uint32)
 SPACES = frozenset(b" \t\n\v\f\r")
 #: First two UTF-8 bytes of characters in scripts without spaces: Thai to Tibetan, Burmese, Khmer, Chinese and Japanese.
@@ -112,7 +114,7 @@ def stretch_ends(repeats: list[dict]) -> list[dict]:
             found[-1][1] = r
         else:
             found.append([r, r])
-    return [{"start": a["start"], "end": b["end"], "last": k == 1, "before": -1 if r["source"] else r["first"], "length": r["end"] - r["start"], "digest": r["digest"]}
+    return [{"start": a["start"], "end": b["end"], "last": k == 1, "before": -1 if r["source"] else r["first"], "length": r["end"] - r["start"], "digest": r["digest"], "shares": r["shares"]}
             for a, b in found for k, r in enumerate((a, b))]
 
 
@@ -124,12 +126,13 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     own = placed_chunks(docs)
     # Only digests of several chunks go on. Written to a table, they let Spark split a very frequent one over tasks when joining.
     place = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash", "start", "end"))
-    firsts = saved(own.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("at")).filter("n > 1").drop("n"))
+    firsts = saved(own.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("at")).filter("n > 1").select(
+        "digest", "at", F.ceil(F.col("n") / ENDS_AT_ONCE).cast("int").alias("shares")))
     elsewhere = F.coalesce(F.col("doc_id") > F.col("at.doc_id"), F.lit(False))
     # A source of 0 is the text itself.
     source, first = F.when(elsewhere, F.xxhash64("at.doc_id", "at.text_hash")).otherwise(0), F.when(elsewhere, F.col("at.start")).otherwise(F.col("before"))
     repeats = own.join(firsts, "digest").filter(elsewhere | (F.col("before") >= 0)).groupBy("doc_id", "text_hash").agg(
-        F.collect_set(F.struct("start", "end", "digest", source.alias("source"), first.alias("first"))).alias("repeats"))
+        F.collect_set(F.struct("start", "end", "digest", source.alias("source"), first.alias("first"), "shares")).alias("repeats"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,14 +142,15 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
                 [batch["doc_id"].take(of), batch["text_hash"].take(of), *(pa.array([e[c] for f in found for e in f], kind) for c, kind in ENDS.items())],
                 ["doc_id", "text_hash", *ENDS])
 
-    ends = saved(repeats.mapInArrow(run, "doc_id long, text_hash int, start int, end int, last boolean, before int, length int, digest long"))
-    # Written to a table as well, so that an end which very many texts share is split over tasks.
-    around = saved(surroundings(docs, firsts.join(ends.filter("before < 0").select("digest").distinct(), "digest")))
-    return ends.join(around, "digest", "left").groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct(
+    ends = saved(repeats.mapInArrow(run, "doc_id long, text_hash int, start int, end int, last boolean, before int, length int, digest long, shares int"))
+    around = surroundings(docs, firsts.join(ends.filter("before < 0").select("digest").distinct(), "digest"))
+    # The text around a frequent chunk is there once for each share of its ends.
+    around = around.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).drop("shares")
+    return ends.withColumn("share", F.pmod(F.hash("doc_id", "start"), "shares")).join(around, ["digest", "share"], "left").groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct(
         "start", "end", "last", "before", "length", F.when(F.col("last"), F.col("right")).otherwise(F.col("left")).alias("beyond"))).alias("repeats"))
 
 
-ENDS = {"start": pa.int32(), "end": pa.int32(), "last": pa.bool_(), "before": pa.int32(), "length": pa.int32(), "digest": pa.int64()}
+ENDS = {"start": pa.int32(), "end": pa.int32(), "last": pa.bool_(), "before": pa.int32(), "length": pa.int32(), "digest": pa.int64(), "shares": pa.int32()}
 
 
 def beyond(text: bytes, start: int, end: int) -> tuple[bytes, bytes]:
@@ -158,17 +162,19 @@ def surroundings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """For each ``digest`` of ``wanted``, the text ``left`` and ``right`` of its place ``at``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            digests, sides = [], []
+            digests, shares, sides = [], [], []
             for row, places in enumerate(part["places"].to_pylist()):
                 text = part["text"][row].as_py().encode() if places else b""
                 for p in places or []:
                     digests.append(p["digest"])
+                    shares.append(p["shares"])
                     sides.append(beyond(text, p["start"], p["end"]))
-            yield pa.RecordBatch.from_arrays([pa.array(digests, pa.int64()), *(pa.array([s[k] for s in sides], pa.binary()) for k in (0, 1))], ["digest", "left", "right"])
+            yield pa.RecordBatch.from_arrays([pa.array(digests, pa.int64()), *(pa.array([s[k] for s in sides], pa.binary()) for k in (0, 1)), pa.array(shares, pa.int32())],
+                                             ["digest", "left", "right", "shares"])
 
-    places = wanted.select("at.*", "digest").groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("digest", "start", "end")).alias("places"))
+    places = wanted.select("at.*", "digest", "shares").groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("digest", "start", "end", "shares")).alias("places"))
     # A left join, as for the result, so that both share one shuffle of the texts. Equal rows give equal surroundings.
-    return hashed(docs).join(places, ["doc_id", "text_hash"], "left").mapInArrow(run, "digest long, left binary, right binary").dropDuplicates(["digest"])
+    return hashed(docs).join(places, ["doc_id", "text_hash"], "left").mapInArrow(run, "digest long, left binary, right binary, shares int").dropDuplicates(["digest"])
 
 
 def begins_word(text: bytes, at: int) -> bool:
