@@ -114,8 +114,13 @@ def launch_stream(log: DataFrame, zone: str = tc.SHOP_ZONE) -> DataFrame:
 
 
 def display_impressions(log: DataFrame) -> DataFrame:
-    """One row per displays element of a page row, stamped with page, device and time."""
-    exploded = log.filter(F.col("page").isNotNull()).select(
+    """One row per displays element of a row with a page, stamped with page, device and time."""
+    return display_rows(log.filter(F.col("page").isNotNull()))
+
+
+def display_rows(rows: DataFrame) -> DataFrame:
+    """One row per displays element of ``rows``, whose page may be missing."""
+    exploded = rows.select(
         F.col("common.mid").alias("mid"), "ts", F.col("page.page_id").alias("page_id"),
         F.explode("displays").alias("d"),
     )

@@ -474,6 +474,12 @@ def comment_bool_range(spark: SparkSession, data_dir: str, query: str = "product
         "id", "sku_id", "appraise", "create_time")
 
 
+def comment_search(spark: SparkSession, data_dir: str, query: str = "fast delivery product", appraise: str = "1201", size: int = 20,
+                   page: int | None = None) -> DataFrame:
+    """Comments with one rating that match a query, in pages, and how many matches each rating has."""
+    return search.search_with_facets(_comments(spark, data_dir), query, appraise, size, page)
+
+
 def comment_highlight(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUERY) -> DataFrame:
     return search.highlight(_comments(spark, data_dir), query)
 

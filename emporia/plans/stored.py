@@ -83,7 +83,7 @@ def store_collected_lines(lines: DataFrame, root: str, batch: str) -> DataFrame:
 def store_split_log(log: DataFrame, root: str, batch: str, zone: str = tc.SHOP_ZONE) -> DataFrame:
     """Split the behaviour log into ``launches``, ``pages`` and ``displays`` by local day; returns the page rows."""
     pages = logs.page_stream(log, zone)
-    for name, rows in (("launches", logs.launch_stream(log, zone)), ("pages", pages), ("displays", logs.display_impressions(log))):
+    for name, rows in (("launches", logs.launch_stream(log, zone)), ("pages", pages), ("displays", logs.display_rows(log.filter(~logs.is_launch(log))))):
         sinks.write_batch(rows.withColumn("dt", tc.local_date_ms("ts", zone)), f"{root}/{name}", batch, "dt")
     return pages
 

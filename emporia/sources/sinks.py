@@ -122,10 +122,14 @@ def replace_table(df: DataFrame, table: str, stage_path: str) -> None:
         remove_staging(df.sparkSession, stage_path)
 
 
-def write_batch(df: DataFrame, table: str, batch: str, partition: str, fmt: str = "parquet") -> None:
+#: A record separator and a line break.
+LINE_END = "\x1e\n"
+
+
+def write_batch(df: DataFrame, table: str, batch: str, partition: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
     """Write the rows of one batch under ``table`` by ``partition``; writing the batch again replaces its rows."""
     (df.withColumn("batch", F.lit(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch", partition).format(fmt).save(table))
+     .partitionBy("batch", partition).format(fmt).options(**options or {}).save(table))
 
 
 def publish(df: DataFrame, target: str, batch: str, topic_col: str = "topic", fmt: str = "json",
@@ -146,8 +150,16 @@ def publish(df: DataFrame, target: str, batch: str, topic_col: str = "topic", fm
 
 
 def archive_lines(lines: DataFrame, target: str, batch: str, text_col: str = "line", day_col: str = "dt") -> None:
-    """Keep the raw lines of one batch as text, one folder per day."""
-    write_batch(lines.select(text_col, day_col), target, batch, day_col, "text")
+    """Keep the raw lines of one batch as text, one folder per day.
+
+    A line may hold line breaks itself, so each ends with ``LINE_END``.
+    """
+    write_batch(lines.select(text_col, day_col), target, batch, day_col, "text", {"lineSep": LINE_END})
+
+
+def read_archive(spark: SparkSession, target: str) -> DataFrame:
+    """Archived lines, exactly as they came, with their day and batch."""
+    return spark.read.option("lineSep", LINE_END).text(target)
 
 
 DIMENSION_SINK_TYPE = "hbase"

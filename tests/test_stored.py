@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from emporia.operators import cdc, logs, orders, pricing
 from emporia.plans import stored
+from emporia.sources import sinks
 from emporia.sources.tables import Tables
 from emporia.streaming import jobs as S
 from tests.compare import rows_of_spark
@@ -17,14 +18,15 @@ from tests.conftest import scale_dir
 
 def test_collected_lines_are_stored_once(spark):
     root = tempfile.mkdtemp(prefix="emporia-stored-")
-    lines = Tables(spark, scale_dir("odd")).log_lines.filter(~F.col("line").contains("\n"))
+    lines = Tables(spark, scale_dir("odd")).log_lines
     for batch in ("a", "b", "a"):
         found = stored.store_collected_lines(lines.filter((F.crc32("line") % 2 == 0) == (batch == "a")), root, batch)
         assert found.count() > 0
     every = logs.classify_collector_lines(lines.filter("line is not null"))
     kinds = dict(every.groupBy("line_kind").count().collect())
-    assert spark.read.text(f"{root}/archive").count() == sum(kinds.values())
-    assert spark.read.text(f"{root}/quarantine").count() == kinds["invalid"]
+    assert rows_of_spark(sinks.read_archive(spark, f"{root}/archive"), ["value"]) == rows_of_spark(every.withColumnRenamed("line", "value"), ["value"])
+    assert any("\n" in r.value for r in sinks.read_archive(spark, f"{root}/archive").collect())
+    assert sinks.read_archive(spark, f"{root}/quarantine").count() == kinds["invalid"]
     topics = dict(spark.read.json(f"{root}/topics").groupBy("topic").count().collect())
     assert topics == {"start_log": kinds["start"], "event_log": kinds["event"]}
 
@@ -34,7 +36,7 @@ def test_split_log_and_routed_changes_are_stored_once(spark):
     for _ in range(2):
         pages = stored.store_split_log(t.app_log, root, "all")
         routed = stored.store_routed_changes(t.db_changes, t.table_process, root, "all")
-    for name, want in (("launches", logs.launch_stream(t.app_log)), ("pages", pages), ("displays", logs.display_impressions(t.app_log))):
+    for name, want in (("launches", logs.launch_stream(t.app_log)), ("pages", pages), ("displays", logs.display_rows(t.app_log.filter("start is null or to_json(start) = '{}'")))):
         assert rows_of_spark(spark.read.parquet(f"{root}/{name}"), want.columns) == rows_of_spark(want)
     facts = routed.filter("sink = 'fact'").groupBy("sink_table").count()
     assert sorted(spark.read.json(f"{root}/facts").groupBy("topic").count().collect()) == sorted(facts.collect())
@@ -107,3 +109,13 @@ def test_best_promotion_and_its_shares(spark):
     assert [(r.order_id, r.rule_id, r.eligible_amount, r.reduce_amount) for r in best] == [(7, 2, Decimal("90.00"), Decimal("10.00"))]
     shares = {r.detail_id: r.split_activity_amount for r in pricing.allocate_discount(lines, log).collect()}
     assert shares == {1: Decimal("3.33"), 2: Decimal("6.67")}
+
+
+def test_displays_of_rows_without_a_page_are_kept(spark):
+    # Made-up log rows: without a page, with one, and a launch.
+    log = spark.read.parquet(f"{scale_dir('odd')}/app_log.parquet")
+    row = lambda start, page: json.dumps({"common": {"mid": "a"}, "start": start, "page": page, "displays": [{"item": "1"}, {"item": "2"}], "ts": 5})
+    rows = spark.createDataFrame([(row(None, None),), (row(None, {"page_id": "home"}),), (row({"entry": "icon"}, None),)], "v string").select(F.from_json("v", log.schema).alias("r")).select("r.*")
+    root = tempfile.mkdtemp(prefix="emporia-stored-")
+    assert stored.store_split_log(rows, root, "all").count() == 2
+    assert sorted((r.page_id or "", r.item) for r in spark.read.parquet(f"{root}/displays").collect()) == [("", "1"), ("", "2"), ("home", "1"), ("home", "2")]
