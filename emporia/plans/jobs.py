@@ -20,6 +20,7 @@ from emporia.operators import baskets, cdc, dims, journeys, logs, orders, pricin
 from emporia.operators.estimate import daily_devices_estimate
 from emporia.operators.keywords import search_dictionary_keywords
 from emporia.plans import stored
+from emporia.plans.dimensions import DimensionTables
 from emporia.session import scratch_path, stored_table
 from emporia.sources import sinks
 from emporia.sources.tables import Tables
@@ -202,17 +203,20 @@ def order_info_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.store_orders(t.order_info, t.db_changes, scratch_path(spark, "orders"), "all")
 
 
-def _skus(t: Tables) -> DataFrame:
-    return stored_table(dims.sku_dimension_expanded(t.db_changes), "skus")
+def _skus(t: Tables, dimensions: DimensionTables | None = None) -> DataFrame:
+    return stored_table(dims.sku_dimension_expanded(dimensions or t.db_changes), "skus")
 
 
-def _lines_enriched(t: Tables) -> DataFrame:
-    return orders.order_detail_enriched(t.order_detail, _skus(t))
+def _lines_enriched(t: Tables, dimensions: DimensionTables | None = None) -> DataFrame:
+    return orders.order_detail_enriched(t.order_detail, _skus(t, dimensions))
 
 
-def order_detail_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order lines with the names of their product, published to the line stream."""
-    return stored.store_published(_lines_enriched(Tables(spark, data_dir)), scratch_path(spark, "order-lines"), "all", "order_line")
+def order_detail_enriched(spark: SparkSession, data_dir: str, dimensions: DimensionTables | None = None) -> DataFrame:
+    """Order lines with the names of their product, published to the line stream.
+
+    Names come from the maintained ``dimensions`` where given, else from the change log.
+    """
+    return stored.store_published(_lines_enriched(Tables(spark, data_dir), dimensions), scratch_path(spark, "order-lines"), "all", "order_line")
 
 
 def wide_allocated(t: Tables) -> DataFrame:
@@ -225,13 +229,16 @@ def order_wide_allocated(spark: SparkSession, data_dir: str) -> DataFrame:
                                   "order_wide_allocated", F.col("dt"))
 
 
-def wide_interval(t: Tables, skus: DataFrame | None = None) -> DataFrame:
-    return orders.order_wide_interval(t.order_info, t.order_detail, t.db_changes, skus=skus)
+def wide_interval(t: Tables, skus: DataFrame | None = None, dimensions: DimensionTables | None = None) -> DataFrame:
+    return orders.order_wide_interval(t.order_info, t.order_detail, dimensions or t.db_changes, skus=skus)
 
 
-def order_wide_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order lines placed within seconds of their order, published with all names."""
-    return stored.store_published(wide_interval(Tables(spark, data_dir)), scratch_path(spark, "wide-lines"), "all", "order_wide")
+def order_wide_interval(spark: SparkSession, data_dir: str, dimensions: DimensionTables | None = None) -> DataFrame:
+    """Order lines placed within seconds of their order, published with all names.
+
+    Names come from the maintained ``dimensions`` where given, else from the change log.
+    """
+    return stored.store_published(wide_interval(Tables(spark, data_dir), dimensions=dimensions), scratch_path(spark, "wide-lines"), "all", "order_wide")
 
 
 def payment_wide(spark: SparkSession, data_dir: str) -> DataFrame:

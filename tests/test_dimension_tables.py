@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emporia.operators import cdc, dims
+from emporia.plans import jobs
 from emporia.plans.dimensions import DimensionTables, dimension_tables
 from emporia.sources.batches import MERGED_PARTS
 from emporia.sources.tables import Tables
@@ -48,3 +49,11 @@ def test_joins_read_the_same_rows_as_from_the_log(spark, dimension, scale):
     stored = dimension_tables(t.db_changes, t.table_process, tempfile.mkdtemp(prefix="emporia-dims-"))
     got, want = rows_of_spark(dimension(stored)), rows_of_spark(dimension(t.db_changes).filter(F.lit(True)))
     assert got == want, diff(got, want)
+
+
+def test_order_lines_get_their_names_without_the_log(spark):
+    t = Tables(spark, scale_dir("sf0.001"))
+    stored = dimension_tables(t.db_changes, t.table_process, tempfile.mkdtemp(prefix="emporia-dims-"))
+    for job in (jobs.order_wide_interval, jobs.order_detail_enriched):
+        got, want = rows_of_spark(job(spark, scale_dir("sf0.001"), stored)), rows_of_spark(job(spark, scale_dir("sf0.001")))
+        assert got == want, diff(got, want)
