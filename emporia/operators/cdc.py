@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PAYLOAD = "map<string,variant>"
@@ -164,6 +164,26 @@ def dimension_upsert(routed: DataFrame) -> DataFrame:
     return dimension_rows(dimension_cells(routed))
 
 
+def dimension_versions(changes: DataFrame, columns: list[str]) -> DataFrame:
+    """Every version of each dimension row, with the time from which and until which it was valid.
+
+    ``changes`` are those of ``dimension_changes``, which carry some of ``columns``. Changes of one second make one
+    version, and a version equal to the one before is left out. A key thus has at most one row a second to go through.
+    """
+    row, at = F.from_json("row", PAYLOAD), ["sink_table", "pk", "ts"]
+    carried = changes.select(*at, "seq", row.alias("m"))
+    seconds = carried.groupBy(*at).agg(*(
+        F.max_by(F.coalesce(F.to_json(F.col("m")[c]), F.lit("null")), F.when(F.map_contains_key("m", F.lit(c)), F.col("seq"))).alias(f"c{i}")
+        for i, c in enumerate(columns)))
+    key = Window.partitionBy("sink_table", "pk").orderBy("ts")
+    cells = F.array(*(F.struct(F.lit(c).alias("k"), F.last(f"c{i}", True).over(key).alias("v")) for i, c in enumerate(columns)))
+    merged = seconds.select(*at, F.filter(cells, lambda c: c["v"].isNotNull()).alias("cells"))
+    changed = merged.withColumn("before", F.lag("cells").over(key)).filter("size(cells) > 0 and not cells <=> before")
+    return changed.select(
+        "sink_table", "pk", F.timestamp_seconds("ts").alias("valid_from"), F.timestamp_seconds(F.lead("ts").over(key)).alias("valid_to"),
+        F.to_json(F.map_from_entries(F.transform("cells", lambda c: F.struct(c["k"], F.parse_json(c["v"]))))).alias("row"))
+
+
 # Catalogue and reference tables: their size follows the product range, not the
 # traffic. Their latest versions are found in one shared pass over the change
 # log (see latest_catalogue_rows). Tables that grow with users or orders

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from emporia.functions import timecols as tc
 from emporia.functions.money import percent_of
 from emporia.operators import logs
+from emporia.operators.timelines import filled_forward
 from emporia.session import stored_table
 
 FUNNEL_PAGES = ("good_detail", "cart", "trade", "payment", "payment_done")
@@ -99,3 +100,30 @@ def purchase_funnel(log: DataFrame, pages: tuple[str, ...] = FUNNEL_PAGES, zone:
     return days.select("dt", F.inline(listed)).select(
         "dt", "step", "page_id", "devices",
         F.when(F.col("before") == 0, F.lit(0).cast("decimal(5,2)")).otherwise(percent_of("devices", "before")).alias("pct_of_previous"))
+
+
+def search_phrase(item: Column) -> Column:
+    """A phrase in lower case with single spaces between its words; null if nothing is left."""
+    return F.nullif(F.regexp_replace(F.regexp_replace(F.lower(item), r"(?U)^\s+|\s+$", ""), r"(?U)\s+", " "), F.lit(""))
+
+
+def search_conversion(log: DataFrame, slice_ms: int = VISIT_SLICE_MS) -> DataFrame:
+    """For each search phrase, the visits that search for it and those that later see a product or complete a payment.
+
+    Visits are those of ``device_visits``. A page counts if it is later than the visit's first search for the phrase.
+    """
+    page, ts = F.col("page.page_id"), F.col("ts")
+    pages = logs.page_rows(log).filter("common.mid is not null").select(
+        F.col("common.mid").alias("mid"), "ts", F.when(logs.is_entry_page("page.last_page_id"), ts).alias("start_ts"),
+        F.when(page == "good_list", search_phrase(F.col("page.item"))).alias("phrase"),
+        F.when(page == "good_detail", ts).alias("product_ts"), F.when(page == "payment_done", ts).alias("paid_ts"))
+    steps = filled_forward(pages, "mid", "ts", "start_ts", slice_ms).filter(
+        "start_ts is not null and (phrase is not null or product_ts is not null or paid_ts is not null)")
+    # Pages without a phrase form one row per visit, which tells the others how far the visit went.
+    searches = steps.groupBy("mid", "start_ts", "phrase").agg(
+        F.min("ts").alias("first_ts"), F.max("product_ts").alias("product_ts"), F.max("paid_ts").alias("paid_ts"))
+    visit = Window.partitionBy("mid", "start_ts")
+    reached = searches.select("phrase", *(F.coalesce(F.max(c).over(visit) > F.col("first_ts"), F.lit(False)).alias(c) for c in ("product_ts", "paid_ts")))
+    counts = reached.filter("phrase is not null").groupBy("phrase").agg(
+        F.count(F.lit(1)).alias("visits"), F.count_if("product_ts").alias("product_visits"), F.count_if("paid_ts").alias("paid_visits"))
+    return counts.withColumn("paid_pct", percent_of("paid_visits", "visits"))

@@ -28,13 +28,17 @@ def needed_changes(changes: DataFrame) -> DataFrame:
 
 
 class DimensionTables:
-    """The dimension tables under ``root`` that the routing ``rules`` name."""
+    """The dimension tables under ``root`` that the routing ``rules`` name.
 
-    def __init__(self, spark: SparkSession, root: str, rules: DataFrame):
-        self.spark = spark
-        self.changes = BatchTable(spark, root, CHANGES, ("sink_table", "bucket"), needed_changes)
+    With ``keep_versions``, merging leaves out only copies, so that ``versions`` knows the past of every row.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, rules: DataFrame, keep_versions: bool = False):
+        self.spark, self.keep_versions = spark, keep_versions
+        self.changes = BatchTable(spark, root, CHANGES, ("sink_table", "bucket"), DataFrame.distinct if keep_versions else needed_changes)
+        self.dimension_rules = rules.filter(F.lower("sink_type") == sinks.DIMENSION_SINK_TYPE)
         #: Target of each source table. Rules are configuration: one short row for each table and operation.
-        self.targets = {r.source_table: r.sink_table for r in rules.filter((F.lower("sink_type") == sinks.DIMENSION_SINK_TYPE) & F.col("sink_table").isNotNull()).select(
+        self.targets = {r.source_table: r.sink_table for r in self.dimension_rules.filter("sink_table is not null").select(
             "source_table", "sink_table").distinct().collect()}
 
     def provision(self) -> list[str]:
@@ -50,6 +54,13 @@ class DimensionTables:
         """Current rows of all tables, as ``sink_table``, ``pk`` and ``row``, a JSON object."""
         return cdc.dimension_rows(cdc.changed_cells(self.changes.read()))
 
+    def versions(self) -> DataFrame:
+        """Every version of each row, with ``valid_from`` and ``valid_to``; a change added late takes its place in the past."""
+        if not self.keep_versions:
+            raise ValueError("these tables keep only current rows")
+        columns = self.dimension_rules.select(F.explode(F.split("sink_columns", ",")).alias("c")).distinct().collect()
+        return cdc.dimension_versions(self.changes.read(), sorted(r.c for r in columns))
+
     def current_rows(self, table: str, fields: dict[str, str]) -> DataFrame:
         """Typed current rows of what was routed from the source ``table``; ``fields`` maps its columns to types."""
         target = self.targets.get(table)
@@ -59,9 +70,9 @@ class DimensionTables:
         return latest.select(*(F.try_variant_get(F.try_parse_json(f), "$", kind).alias(f) for f, kind in fields.items()))
 
 
-def dimension_tables(changes: DataFrame, rules: DataFrame, root: str) -> DimensionTables:
+def dimension_tables(changes: DataFrame, rules: DataFrame, root: str, keep_versions: bool = False) -> DimensionTables:
     """Tables under ``root`` with everything that ``changes`` say of dimensions."""
-    tables = DimensionTables(changes.sparkSession, root, rules)
+    tables = DimensionTables(changes.sparkSession, root, rules, keep_versions)
     tables.provision()
     tables.upsert(cdc.route_changes(changes, rules), 0)
     return tables

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from emporia.functions import timecols as tc
 from emporia.functions.money import MONEY
-from emporia.operators import baskets, cdc, dims, journeys, logs, orders, pricing, reports, search, stats
+from emporia.operators import baskets, buyers, cdc, dims, journeys, logs, orders, pricing, reports, search, stats
 from emporia.operators.estimate import daily_devices_estimate
 from emporia.operators.keywords import search_dictionary_keywords
 from emporia.plans import stored
-from emporia.plans.dimensions import DimensionTables
+from emporia.plans.dimensions import DimensionTables, dimension_tables
+from emporia.plans.documents import DocumentTables
 from emporia.session import scratch_path, stored_table
 from emporia.sources import sinks
 from emporia.sources.tables import Tables
@@ -60,6 +61,20 @@ def dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.store_current(rows, scratch_path(spark, "dimensions"), "all")
 
 
+def dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each dimension row and when it was valid, from tables that keep all changes."""
+    t = Tables(spark, data_dir)
+    return dimension_tables(t.db_changes, t.table_process, scratch_path(spark, "dimension-history"), keep_versions=True).versions().select(
+        "sink_table", "pk", "valid_from", "valid_to", "row")
+
+
+def canal_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that the Canal feed leaves in each source table."""
+    tables = DocumentTables(spark, scratch_path(spark, "documents"))
+    tables.apply(Tables(spark, data_dir).canal_changes, 0)
+    return tables.documents()
+
+
 def unrouted_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return cdc.unrouted_changes(t.db_changes, t.table_process)
@@ -444,6 +459,31 @@ def brand_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.brand_chart_series(reports.top_brand(product_stats_of(Tables(spark, data_dir))))
 
 
+# ---------------------------------------------------------------- buyers
+
+
+def buyer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers rated by how recently, how often and for how much they bought."""
+    return buyers.buyer_scores(orders.order_status_latest(Tables(spark, data_dir).order_info))
+
+
+def channel_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and amounts per day and the channel that brought the buyer."""
+    t = Tables(spark, data_dir)
+    return buyers.channel_sales(t.app_log, t.order_info)
+
+
+def order_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines beside the catalogue price of their own time."""
+    t = Tables(spark, data_dir)
+    return buyers.order_price_check(t.order_detail, t.db_changes)
+
+
+def search_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a search phrase leads to a product page and to a payment."""
+    return journeys.search_conversion(Tables(spark, data_dir).app_log)
+
+
 # ---------------------------------------------------------------- comment search
 
 DEFAULT_QUERY = "fast delivery"
