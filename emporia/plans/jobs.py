@@ -25,7 +25,6 @@ from emporia.plans.documents import DocumentTables
 from emporia.session import scratch_path, stored_table
 from emporia.sources import sinks
 from emporia.sources.tables import Tables
-from emporia.streaming.late import late_rows_report
 
 # ---------------------------------------------------------------- changes
 
@@ -568,9 +567,3 @@ def dictionary_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search phrases segmented with the catalogue's Chinese words, stop words removed."""
     t = Tables(spark, data_dir)
     return search_dictionary_keywords(t.app_log, t.db_changes)
-
-
-def late_rows_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows each statistics stream's watermark would drop, per stream and window."""
-    t = Tables(spark, data_dir)
-    return late_rows_report(t.app_log, t.order_info, t.order_detail)

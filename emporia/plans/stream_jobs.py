@@ -16,6 +16,7 @@ from emporia.plans.dimensions import DimensionTables
 from emporia.session import scratch_path, stored_table
 from emporia.sources.tables import read_table, table_path
 from emporia.streaming import jobs as S
+from emporia.streaming import late
 from emporia.streaming import shop_streams as shop
 
 
@@ -130,3 +131,8 @@ def log_split_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "log-stream")
     S.await_done(shop.run_log_split_stream(spark, data_dir, root, available_now=True))
     return shop.split_log_rows(spark, root)
+
+
+def late_rows_dropped(spark: SparkSession, data_dir: str, files_per_batch: int = 100) -> DataFrame:
+    """Rows that each statistics stream drops as too late, per window."""
+    return late.late_rows_dropped(spark, data_dir, scratch_path(spark, "late-rows"), files_per_batch)

@@ -196,15 +196,18 @@ def run_live_rule_routing(spark: SparkSession, data_dir: str, rules_path: str, o
     """Route the change stream with rules re-read at every micro-batch.
 
     Editing the rule table takes effect at the next trigger without a
-    restart. An empty rule table stops the job with an error rather than
-    silently dropping every change.
+    restart. Each batch keeps the rules it began with, so a batch that runs
+    again gives the same rows. An empty rule table stops the job with an error
+    rather than silently dropping every change.
     """
     src = stream_table(spark, data_dir, "db_changes", max_files_per_trigger)
 
     def fn(batch: DataFrame, batch_id: int) -> None:
-        rules = batch.sparkSession.read.parquet(rules_path)
-        if rules.limit(1).count() == 0:
+        current = batch.sparkSession.read.parquet(rules_path)
+        kept = f"{checkpoint.rstrip('/')}/_rules/batch={batch_id}"
+        if not sinks.completed(batch.sparkSession, kept) and current.isEmpty():
             raise ValueError(f"routing rule table {rules_path} is empty")
+        rules = sinks.stage(current, kept)
         routed = cdc.route_changes(batch, rules)
         routed.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("sink", "sink_table").parquet(
             f"{out}/batch={batch_id}")

@@ -1,64 +1,77 @@
-"""Rows a watermarked window would drop, judged by arrival order.
-
-A streaming window with allowed delay ``d`` drops a row whose event time is
-below the watermark when it arrives: the greatest event time seen before it,
-minus ``d``. Arrival order is the order of rows in the source files
-(file, then row position). The greatest earlier event time is a prefix
-maximum, computed in segments of at most ``segment_rows`` rows: a window
-inside each segment, then a prefix over the (few) segment maxima, so no task
-ever holds more than one segment.
+"""Rows that windowed streams leave out because they arrive after the watermark.
+
+Each statistics stream is run as a real stream with its own delay, which counts
+the rows of every window. What a window lacks in the end was dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.functions import timecols as tc
+from emporia.operators import logs, orders
+from emporia.sources.tables import read_table
+from emporia.streaming.jobs import await_done, stream_table
+
+
+@dataclass(frozen=True)
+class WindowedStream:
+    """The rows of ``table`` that a statistics stream counts at their time ``at``, waiting ``delay`` seconds for late ones."""
 
-SEGMENT_ROWS = 1_000_000
+    name: str
+    table: str
+    rows: Callable[[DataFrame], DataFrame]
+    at: Column
+    delay: int
 
+    def times(self, table: DataFrame) -> DataFrame:
+        return self.rows(table).select(self.at.alias("at"))
 
-def with_arrival_watermark(df: DataFrame, event_ms: str, delay_ms: int,
-                           segment_rows: int = SEGMENT_ROWS) -> DataFrame:
-    """Add ``watermark_ms``: the greatest earlier ``event_ms`` in arrival order, minus the delay."""
-    x = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_pos"))
-    x = x.withColumn("_seg", F.floor(F.col("_pos") / F.lit(segment_rows)))
-    inside = Window.partitionBy("_file", "_seg").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
-    x = x.withColumn("_prior_in_seg", F.max(event_ms).over(inside))
-    segs = x.groupBy("_file", "_seg").agg(F.max(event_ms).alias("_seg_max"))
-    across = Window.orderBy("_file", "_seg").rowsBetween(Window.unboundedPreceding, -1)
-    segs = segs.withColumn("_prior_segs", F.max("_seg_max").over(across)).drop("_seg_max")
-    # One row per segment of the input (about rows / segment_rows). No hint:
-    # adaptive execution broadcasts it from its measured size, else shuffles.
-    j = x.join(segs, ["_file", "_seg"], "left")
-    prior = F.greatest(F.col("_prior_in_seg"), F.col("_prior_segs"))
-    return j.withColumn("watermark_ms", prior - F.lit(delay_ms)).drop(
-        "_file", "_pos", "_seg", "_prior_in_seg", "_prior_segs")
 
+def statistics_streams() -> list[WindowedStream]:
+    sent, created = F.timestamp_millis("ts"), F.col("create_time")
+    return [
+        WindowedStream("visitor_stats", "app_log", logs.page_rows, sent, 3),
+        WindowedStream("keyword_stats", "app_log", logs.search_phrases, sent, 2),
+        WindowedStream("order_wide", "order_detail", lambda lines: lines, created, 3),
+        WindowedStream("province_stats", "order_info", lambda versions: versions.filter(F.col("order_status") == orders.PLACED), created, 0),
+    ]
 
-def dropped_per_window(rows: DataFrame, stream: str, event_ms: str, window_ms: int) -> DataFrame:
-    late = rows.filter(F.col(event_ms) < F.col("watermark_ms"))
-    stt = tc.window_start_ms(event_ms, window_ms)
-    return late.groupBy(stt.alias("stt")).agg(F.count(F.lit(1)).alias("dropped")).select(
-        F.lit(stream).alias("stream"), "stt", tc.plus_ms("stt", window_ms).alias("edt"), "dropped")
 
+def _per_window(times: DataFrame, window_seconds: int) -> DataFrame:
+    return times.groupBy(F.window("at", f"{window_seconds} seconds").alias("w")).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.col("w.start").alias("stt"), F.col("w.end").alias("edt"), "rows")
 
-def late_rows_report(app_log: DataFrame, order_info: DataFrame, order_detail: DataFrame,
-                     window_ms: int = 10_000) -> DataFrame:
-    """Per statistics stream and window, rows that arrived behind that stream's watermark.
 
-    Delays: visitor statistics 3 s, search keywords 2 s over the log; order
-    wide rows 3 s over order lines; province statistics 0 s over placed orders.
+def late_rows_dropped(spark: SparkSession, data_dir: str, root: str, files_per_batch: int, window_seconds: int = 10) -> DataFrame:
+    """Rows dropped per stream and window, after each stream has read all files present, oldest first.
+
+    The watermark moves on between batches of ``files_per_batch`` files, so a single batch drops nothing.
     """
-    from emporia.operators import logs
-
-    log_v = with_arrival_watermark(app_log, "ts", 3_000)
-    visitors = dropped_per_window(logs.page_rows(log_v), "visitor_stats", "ts", window_ms)
-    log_k = with_arrival_watermark(app_log, "ts", 2_000)
-    keywords = dropped_per_window(logs.search_phrases(log_k), "keyword_stats", "ts", window_ms)
-    lines = with_arrival_watermark(order_detail.withColumn("_ms", F.unix_millis("create_time")), "_ms", 3_000)
-    wide = dropped_per_window(lines, "order_wide", "_ms", window_ms)
-    placed = order_info.filter(F.col("order_status") == "1001").withColumn("_ms", F.unix_millis("create_time"))
-    provinces = dropped_per_window(with_arrival_watermark(placed, "_ms", 0), "province_stats", "_ms", window_ms)
-    return visitors.unionByName(keywords).unionByName(wide).unionByName(provinces)
+    streams = statistics_streams()
+    # Listed before the streams start, so that files that arrive meanwhile don't count as dropped.
+    present = {s.name: _per_window(s.times(read_table(spark, data_dir, s.table)), window_seconds) for s in streams}
+    running = []
+    for s in streams:
+        counts = _per_window(s.times(stream_table(spark, data_dir, s.table, files_per_batch)).withWatermark("at", f"{s.delay} seconds"), window_seconds)
+
+        def store(batch: DataFrame, batch_id: int, name: str = s.name) -> None:
+            batch.write.mode("overwrite").parquet(f"{root}/{name}/batch={batch_id}")
+
+        running.append(counts.writeStream.queryName(f"late_{s.name}").outputMode("update").foreachBatch(store).option(
+            "checkpointLocation", f"{root}/checkpoints/{s.name}").trigger(availableNow=True).start())
+    for query in running:
+        await_done(query)
+    dropped = []
+    for s in streams:
+        # A window's count only grows while it is open, and no row reaches it later.
+        kept = spark.read.schema("stt timestamp, rows bigint").parquet(f"{root}/{s.name}").groupBy("stt").agg(F.max("rows").alias("kept"))
+        missing = F.col("rows") - F.coalesce("kept", F.lit(0))
+        dropped.append(present[s.name].join(kept, "stt", "left").select(F.lit(s.name).alias("stream"), "stt", "edt", missing.alias("dropped")).filter("dropped > 0"))
+    first, *rest = dropped
+    for d in rest:
+        first = first.unionByName(d)
+    return first
