@@ -16,6 +16,7 @@ dictionary shipped to the executors once. A dictionary of more than
 
 from __future__ import annotations
 
+import datetime as _dt
 import re
 
 import pandas as pd
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from emporia.functions import text as T
-from emporia.operators.cdc import current_rows
+from emporia.operators.logs import search_phrases
 
 # Up to this size a dictionary travels to every task; a larger one is joined with the texts' own substrings.
 SHIPPED_WORDS = 2_000_000
@@ -37,15 +38,16 @@ _TOKEN = re.compile(f"[{_HAN}]+|[^\\W_{_HAN}]+", re.UNICODE)
 _HAN_RUN = re.compile(f"^[{_HAN}]+$")
 
 
-def catalogue_dictionary(cdc: DataFrame, min_len: int = 2) -> DataFrame:
-    """Han words of the current catalogue names (categories, SPUs, brands), one per row."""
-    names = (
-        current_rows(cdc, "base_category3", {"name": "string"}).select(F.col("name").alias("n"))
-        .unionByName(current_rows(cdc, "spu_info", {"spu_name": "string"}).select(F.col("spu_name").alias("n")))
-        .unionByName(current_rows(cdc, "base_trademark", {"tm_name": "string"}).select(F.col("tm_name").alias("n")))
-    )
-    words = names.select(F.explode(F.regexp_extract_all(F.col("n"), F.lit(r"\p{IsHan}+"), F.lit(0))).alias("word"))
-    return words.filter(F.length("word") >= min_len).distinct()
+def entries_in_force(dictionary: DataFrame, at: _dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """The words and the stop words of a dictionary at an instant, or as they are now, in lower case and without outer spaces.
+
+    Each entry has ``word``, ``kind`` ("word" or "stop"), ``added_at`` and ``removed_at``, null while it is in force.
+    """
+    kept = F.col("removed_at").isNull()
+    if at is not None:
+        kept = (F.col("added_at") <= F.lit(at)) & (kept | (F.col("removed_at") > F.lit(at)))
+    entries = dictionary.filter(kept).select("kind", F.trim(F.lower("word")).alias("word")).filter("word != ''").distinct()
+    return entries.filter("kind = 'word'").select("word"), entries.filter("kind = 'stop'").select("word")
 
 
 def with_own_words(df: DataFrame, text_col: str, words: DataFrame) -> DataFrame:
@@ -151,11 +153,8 @@ def keywords(df: DataFrame, text_col: str, mode: str = "smart", words: DataFrame
     return dictionary_tokens(df, text_col, words, stop_words, mode=mode)
 
 
-def search_dictionary_keywords(log: DataFrame, cdc: DataFrame) -> DataFrame:
-    """Dictionary tokens of search phrases, with the catalogue's Han words as the dictionary."""
-    from emporia.operators.logs import search_phrases
-
+def search_dictionary_keywords(log: DataFrame, dictionary: DataFrame, at: _dt.datetime | None = None, mode: str = "smart") -> DataFrame:
+    """Dictionary tokens of search phrases, by the entries in force ``at`` an instant (see ``dictionary_tokens`` for modes)."""
     phrases = search_phrases(log).select(F.col("common.mid").alias("mid"), "ts", F.col("page.item").alias("item"))
-    return dictionary_tokens(phrases, "item", catalogue_dictionary(cdc)).select(
-        "mid", "ts", F.col("pos").cast("int").alias("pos"), "keyword")
-
+    words, stops = entries_in_force(dictionary, at)
+    return dictionary_tokens(phrases, "item", words, stops, mode=mode).select("mid", "ts", F.col("pos").cast("int").alias("pos"), "keyword")

@@ -24,6 +24,7 @@ from emporia.plans.dimensions import DimensionTables, dimension_tables
 from emporia.plans.documents import DocumentTables
 from emporia.session import scratch_path, stored_table
 from emporia.sources import sinks
+from emporia.sources.keyed import KeyedTable
 from emporia.sources.tables import Tables
 
 # ---------------------------------------------------------------- changes
@@ -552,9 +553,13 @@ def comment_delete_where(spark: SparkSession, data_dir: str, sku_ids: list[int]
 
 
 def comment_copy_into(spark: SparkSession, data_dir: str, cut: _dt.datetime | None = None) -> DataFrame:
+    """A stored comment table after newer comments were copied into it."""
     cut = cut or search.local_instant(2026, 3, 9)
     source, target = search.comment_copy_split(_comments(spark, data_dir), cut)
-    return search.copy_into(source, target, "id")
+    table = KeyedTable(spark, scratch_path(spark, "comments"), target.schema)
+    table.copy_from(target)
+    table.copy_from(source)
+    return table.read()
 
 
 def sale_detail_search(spark: SparkSession, data_dir: str, keyword: str = "kettle", date: _dt.date | None = None,
@@ -563,7 +568,13 @@ def sale_detail_search(spark: SparkSession, data_dir: str, keyword: str = "kettl
     return search.sale_detail_search(wide_allocated(Tables(spark, data_dir)), keyword, date, page, size)
 
 
-def dictionary_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search phrases segmented with the catalogue's Chinese words, stop words removed."""
+def dictionary_keywords(spark: SparkSession, data_dir: str, at: _dt.datetime | None = None) -> DataFrame:
+    """Search phrases cut into dictionary words, stop words removed, by the dictionary as it is now or was ``at`` an instant."""
     t = Tables(spark, data_dir)
-    return search_dictionary_keywords(t.app_log, t.db_changes)
+    return search_dictionary_keywords(t.app_log, t.keyword_dictionary, at)
+
+
+def search_index_words(spark: SparkSession, data_dir: str, at: _dt.datetime | None = None) -> DataFrame:
+    """Every dictionary word in each search phrase, also inside longer ones, so that an index finds a phrase by any part."""
+    t = Tables(spark, data_dir)
+    return search_dictionary_keywords(t.app_log, t.keyword_dictionary, at, "max_word")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 SHOP_TABLES = (
     "app_log", "log_lines", "db_changes", "canal_changes", "table_process",
     "order_info", "order_detail", "payment_info", "refund_info",
-    "comment_info", "cart_info", "favor_info",
+    "comment_info", "cart_info", "favor_info", "keyword_dictionary",
 )
 
 

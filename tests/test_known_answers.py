@@ -4,7 +4,7 @@ import json
 from datetime import date, datetime
 from decimal import Decimal
 
-from emporia.operators import dims, pricing, reports
+from emporia.operators import dims, keywords, pricing, reports
 
 CHANGE = "table string, type string, ts long, seq long, data string"
 
@@ -49,3 +49,16 @@ def test_brands_between_excludes_both_ends(spark):
     amounts = spark.createDataFrame(rows, "stat_time timestamp, trademark_id long, trademark_name string, amount decimal(18,2)")
     got = [tuple(r) for r in reports.top_brand_between(amounts, at(1), at(4), 2).collect()]
     assert got == [(1, 3, "c", Decimal("9.00")), (2, 1, "a", Decimal("5.00"))]
+
+
+def test_phrases_are_cut_by_the_dictionary_of_their_time(spark):
+    at = lambda day: datetime(2026, 3, day)
+    entries = [("连衣裙", "word", at(1), None), (" 连衣 ", "word", at(1), None), ("红色", "word", at(1), at(5)), ("的", "stop", at(1), None),
+               ("XL", "stop", at(6), None), ("  ", "word", at(1), None), ("连衣裙", "word", at(1), None)]
+    dictionary = spark.createDataFrame(entries, "word string, kind string, added_at timestamp, removed_at timestamp")
+    log = spark.createDataFrame([(("m",), 1, ("good_list", "红色的连衣裙 xl")), (("m",), 2, ("good_list", None)), (("m",), 3, ("home", "连衣裙"))],
+                                "common struct<mid: string>, ts long, page struct<page_id: string, item: string>")
+    words = lambda *a: [r.keyword for r in keywords.search_dictionary_keywords(log, dictionary, *a).orderBy("pos").collect()]
+    assert words() == ["红", "色", "连衣裙"]
+    assert words(at(4)) == ["红色", "连衣裙", "xl"]
+    assert words(at(5), "max_word") == ["红", "色", "连衣裙", "连衣", "xl"]
