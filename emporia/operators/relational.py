@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from emporia.session import checkpoint_root
@@ -30,21 +30,38 @@ def key_counts(df: DataFrame, keys: str | list[str], min_count: int = 1,
 
 
 def sort_page(df: DataFrame, by: str | list[str], start: int = 0, size: int = 10,
-              columns: list[str] | None = None, descending: bool = True) -> DataFrame:
+              columns: list[str] | None = None, descending: bool = True, after: Row | None = None) -> DataFrame:
     """One page of rows sorted by ``by``: skip ``start`` rows, take ``size``, keep ``columns``.
 
     Sorting with an offset and a limit is planned as a distributed top-k
     (each task keeps its best ``start + size`` rows), never a full sort.
     Ties are broken by the remaining columns in order, so pages do not
     overlap or skip rows between calls.
+
+    A page far down is cheaper with ``after``, the whole last row of the page
+    before it, in place of ``start``: then each task keeps ``size`` rows.
+    Exact repeats of that row count as read.
     """
     by = [by] if isinstance(by, str) else list(by)
+    if after is not None:
+        df = df.filter(_comes_after(after, by, [c for c in df.columns if c not in by], descending))
     first = [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_last() for c in by]
     rest = [F.col(c).asc_nulls_last() for c in df.columns if c not in by]
     page = df.orderBy(*first, *rest).offset(start).limit(size)
     return page.select(*columns) if columns else page
 
 
+def _comes_after(last: Row, by: list[str], rest: list[str], descending: bool) -> Column:
+    """Whether a row follows ``last`` in the order of ``sort_page``, where nulls come last in every column."""
+    later = F.lit(False)
+    for c in reversed([*by, *rest]):
+        value, column = F.lit(last[c]), F.col(c)
+        beyond = column < value if descending and c in by else column > value
+        first_differs = F.lit(False) if last[c] is None else F.coalesce(beyond, F.lit(True))
+        later = first_differs | (column.eqNullSafe(value) & later)
+    return later
+
+
 def rank_all(df: DataFrame, order: list[Column], name: str = "rank", ranges: int | None = None) -> DataFrame:
     """Number rows 1..n over the whole table in ``order``, which must be a total order.
 

@@ -136,3 +136,14 @@ def test_rank_all_equals_a_plain_sort(spark, ranges):
     got = [(r.rank, r.id) for r in R.rank_all(df, [F.col("score").desc(), F.col("id").asc()], ranges=ranges).collect()]
     want = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
     assert sorted(got) == [(i + 1, r[0]) for i, r in enumerate(want)]
+
+
+@pytest.mark.parametrize("descending", [True, False])
+def test_pages_after_the_last_row_make_up_the_whole_order(spark, descending):
+    rows = [(i, None if i % 5 == 0 else i % 3, None if i % 7 == 0 else f"n{i % 2}") for i in range(23)]
+    df = spark.createDataFrame(rows, "id int, score int, name string").select("name", "score", "id")
+    pages, last = [], None
+    while page := R.sort_page(df, ["score"], size=4, descending=descending, after=last).collect():
+        pages += page
+        last = page[-1]
+    assert pages == R.sort_page(df, ["score"], size=100, descending=descending).collect() and len(pages) == 23
