@@ -16,6 +16,9 @@ from emporia.operators import logs, orders
 from emporia.sources.tables import read_table
 from emporia.streaming.jobs import await_done, stream_table
 
+#: Partitions that hold the counts of a stream's open windows.
+COUNT_PARTITIONS = 4
+
 
 @dataclass(frozen=True)
 class WindowedStream:
@@ -52,11 +55,14 @@ def late_rows_dropped(spark: SparkSession, data_dir: str, root: str, files_per_b
     The watermark moves on between batches of ``files_per_batch`` files, so a single batch drops nothing.
     """
     streams = statistics_streams()
+    # A day has few windows however many rows it has, so their counts need few partitions, each of which costs time in every batch.
+    counting = spark.newSession()
+    counting.conf.set("spark.sql.shuffle.partitions", COUNT_PARTITIONS)
     # Listed before the streams start, so that files that arrive meanwhile don't count as dropped.
     present = {s.name: _per_window(s.times(read_table(spark, data_dir, s.table)), window_seconds) for s in streams}
     running = []
     for s in streams:
-        counts = _per_window(s.times(stream_table(spark, data_dir, s.table, files_per_batch)).withWatermark("at", f"{s.delay} seconds"), window_seconds)
+        counts = _per_window(s.times(stream_table(counting, data_dir, s.table, files_per_batch)).withWatermark("at", f"{s.delay} seconds"), window_seconds)
 
         def store(batch: DataFrame, batch_id: int, name: str = s.name) -> None:
             batch.write.mode("overwrite").parquet(f"{root}/{name}/batch={batch_id}")
