@@ -32,6 +32,11 @@ def visitor_measure_rows(log: DataFrame, window_ms: int = 10_000, timeout_ms: in
     its own ``ts``.
     """
     claims = logs.first_claim_days(log, zone) if claims is None else claims
+    return visitor_measures(log, claims, logs.unique_visits(log, zone, claims), logs.visit_bounces(log, timeout_ms, zone, claims=claims), zone)
+
+
+def visitor_measures(log: DataFrame, claims: DataFrame, visits: DataFrame, bounces: DataFrame, zone: str = tc.SHOP_ZONE) -> DataFrame:
+    """Measure rows of pages, and of unique visits and bounces that are known already."""
     pages = logs.page_rows(log).select(
         F.col("common.mid").alias("mid"),
         F.col("common.vc").alias("vc"), F.col("common.ch").alias("ch"), F.col("common.ar").alias("ar"),
@@ -45,10 +50,10 @@ def visitor_measure_rows(log: DataFrame, window_ms: int = 10_000, timeout_ms: in
         F.coalesce(F.col("page.during_time"), F.lit(0)).cast("bigint").alias("dur_sum"),
     )
     pages = logs.apply_new_flag(pages, claims).drop("is_new_sent", "mid", "dt")
-    uv = logs.unique_visits(log, zone, claims).select(
+    uv = visits.select(
         "vc", "ch", "ar", "is_new", "ts", F.lit(1).cast("bigint").alias("uv_ct"),
     )
-    uj = logs.visit_bounces(log, timeout_ms, zone, claims=claims).select(
+    uj = bounces.select(
         "vc", "ch", "ar", "is_new", "ts", F.lit(1).cast("bigint").alias("uj_ct"),
     )
     measures = pages.unionByName(uv, allowMissingColumns=True).unionByName(uj, allowMissingColumns=True)

@@ -144,14 +144,22 @@ def visitor_stats_batch(batch: DataFrame, batch_id: int, store: VisitorStore, wi
     context = set(affected) | {d + _dt.timedelta(days=1) for d in affected}
     # With their schema given, the pages may also be missing, as after a first batch of launches only.
     pages = spark.read.schema(page_rows.schema.add("batch", "long")).parquet(store.pages).filter(F.col("dt").isin(*sorted(context))).drop("batch")
-    measures = stats.visitor_measure_rows(pages.drop("dt"), window_ms, timeout_ms, zone, claims=claims)
+    # Visits and bounces are found once, for their own tables and for the statistics.
+    found = f"{store.root}/found/batch={batch_id}"
+
+    def kept(rows: DataFrame, name: str) -> DataFrame:
+        rows.filter(F.col("dt").isin(*affected)).write.mode("overwrite").parquet(f"{found}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{found}/{name}")
+
+    uv = kept(logs.unique_visits(pages.drop("dt"), zone, claims), "visits")
+    uj = kept(logs.visit_bounces(pages.drop("dt"), timeout_ms, zone, claims=claims).withColumn("dt", tc.local_date_ms("ts", zone)), "bounces")
+    measures = stats.visitor_measures(pages.filter(F.col("dt").isin(*affected)).drop("dt"), claims, uv, uj, zone)
     vs = stats.visitor_stats_from_measures(measures, window_ms).withColumn("dt", tc.local_date("stt", zone))
     sinks.overwrite_days(vs.filter(F.col("dt").isin(*affected)), store.stats)
-    uv = logs.unique_visits(pages.drop("dt"), zone, claims)
-    sinks.overwrite_days(uv.filter(F.col("dt").isin(*affected)), store.unique_visits)
-    uj = logs.visit_bounces(pages.drop("dt"), timeout_ms, zone, claims=claims).withColumn(
-        "dt", tc.local_date_ms("ts", zone))
-    sinks.overwrite_days(uj.filter(F.col("dt").isin(*affected)), store.bounces)
+    sinks.overwrite_days(uv, store.unique_visits)
+    sinks.overwrite_days(uj, store.bounces)
+    for name in ("visits", "bounces"):
+        sinks.remove_staging(spark, f"{found}/{name}")
 
 
 def run_visitor_stats_stream(spark: SparkSession, data_dir: str, root: str, checkpoint: str,

@@ -101,3 +101,16 @@ def test_windows_drop_rows_behind_the_watermark(spark, tmp_path):
     got = late.late_rows_dropped(spark, str(tmp_path), f"{tmp_path}/late", 1)
     assert sorted((r.stream, r.stt.second, r.edt.second, r.dropped) for r in got.collect()) == [
         ("order_wide", 0, 10, 1), ("province_stats", 0, 10, 2), ("province_stats", 20, 30, 1)]
+
+
+def test_a_batch_finds_visits_and_bounces_once(spark, tmp_path, monkeypatch):
+    found = []
+    for name in ("unique_visits", "visit_bounces"):
+        def counted(*args, _real=getattr(S.logs, name), _name=name, **kwargs):
+            found.append(_name)
+            return _real(*args, **kwargs)
+
+        monkeypatch.setattr(S.logs, name, counted)
+    log = spark.read.parquet(f"{scale_dir('sf0.001')}/app_log.parquet")
+    S.visitor_stats_batch(log, 0, S.VisitorStore(f"{tmp_path}/s"))
+    assert sorted(found) == ["unique_visits", "visit_bounces"]
