@@ -72,15 +72,23 @@ class HourTable(BatchTable):
         return self.read(last, [(dt,) for dt in days]).filter(chosen)
 
 
-def together(spark: SparkSession, data_dir: str, names: Iterable[str], files: int | None = None) -> DataFrame:
-    """Several tables as one stream, each in a struct column of its own name."""
-    streams = [stream_table(spark, data_dir, n, files).select(F.struct("*").alias(n)) for n in names]
+def together(spark: SparkSession, data_dir: str, names: Iterable[str], files: int | None = None,
+             needed: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> DataFrame:
+    """Several tables as one stream, each in a struct column of its own name; ``source`` names the table of a row.
+
+    ``needed`` turns the rows of a table into what the stream needs of them.
+    """
+    def rows(n: str) -> DataFrame:
+        return (needed or {}).get(n, lambda table: table)(stream_table(spark, data_dir, n, files))
+
+    streams = [rows(n).select(F.lit(n).alias("source"), F.struct("*").alias(n)) for n in names]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
 
 
 def apart(batch: DataFrame, names: Iterable[str]) -> Rows:
     """The tables of a batch of ``together``."""
-    return {n: batch.filter(F.col(n).isNotNull()).select(f"{n}.*") for n in names}
+    # A stored file has rows of one source, so the others are skipped unread.
+    return {n: batch.filter(F.col("source") == n).select(f"{n}.*") for n in names}
 
 
 class OrderHistory:

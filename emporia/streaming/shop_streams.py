@@ -30,13 +30,19 @@ from emporia.streaming.order_history import HOUR, HourTable, OrderHistory, Rows,
 
 def start(rows: DataFrame, write: Callable[[DataFrame, int], None], root: str, name: str, trigger_seconds: int = 5,
           available_now: bool = False) -> StreamingQuery:
-    """Run ``write`` on every micro-batch of ``rows``, with the progress kept under ``root``."""
+    """Run ``write`` on every micro-batch of ``rows``, with the progress kept under ``root``.
+
+    ``write`` reads its batch several times. A stored copy, which goes after
+    that, lets each time open only the tables and columns it needs; unpacked in
+    memory, the rows of one file would take many times its size.
+    """
     def kept(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        spark, path = batch.sparkSession, f"{root}/arrived/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
         try:
-            write(batch, batch_id)
+            write(spark.read.schema(batch.schema).parquet(path), batch_id)
         finally:
-            batch.unpersist()
+            sinks.remove_staging(spark, path)
 
     writer = rows.writeStream.queryName(name).foreachBatch(kept).option("checkpointLocation", f"{root}/checkpoint")
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{trigger_seconds} seconds")).start()
@@ -278,10 +284,15 @@ SUMMED = [c for c in (*stats.PRODUCT_COUNTS, *stats.PRODUCT_AMOUNTS) if c not in
 PRODUCT_TABLES = ("app_log", "favor_info", "cart_info", "refund_info", "comment_info", *PAYMENT_TABLES)
 
 
+def sku_views(log: DataFrame) -> DataFrame:
+    """Impressions of SKUs and looks at their own pages, one row each."""
+    return logs.page_rows(log).select(F.timestamp_millis("ts").alias("create_time"), F.explode(stats.sku_views()).alias("m")).select("create_time", "m.*")
+
+
 def product_events(batch: Rows, wide: DataFrame, paid: DataFrame, window_ms: int) -> DataFrame:
     """What a batch says about each SKU, as rows of one form: window, SKU, kind, order and measures.
 
-    ``wide`` and ``paid`` are the order lines and payments that it adds.
+    ``wide`` and ``paid`` are the order lines and payments that it adds. Of the log it has the ``sku_views``.
     """
     def event(rows: DataFrame, kind: str, time: str = "create_time", order: str | None = None, **measures: object) -> DataFrame:
         given = {c: F.col(v) if isinstance(v, str) else F.lit(v) if isinstance(v, int) else v for c, v in measures.items()}
@@ -290,10 +301,8 @@ def product_events(batch: Rows, wide: DataFrame, paid: DataFrame, window_ms: int
             (F.col(order) if order else F.lit(None)).cast("bigint").alias("order_id"),
             *[given.get(c, F.lit(0)).cast(MONEY if c in stats.PRODUCT_AMOUNTS else "bigint").alias(c) for c in SUMMED])
 
-    seen = logs.page_rows(batch["app_log"]).select(
-        F.timestamp_millis("ts").alias("create_time"), F.explode(stats.sku_views()).alias("m")).select("create_time", "m.*")
     parts = [
-        event(seen, "view", display_ct="d", click_ct="c"),
+        event(batch["app_log"], "view", display_ct="d", click_ct="c"),
         event(batch["favor_info"].filter(F.coalesce("is_cancel", F.lit("")) != "1"), "favor", favor_ct=1),
         event(batch["cart_info"], "cart", cart_ct=1),
         event(wide, "order", order="order_id", order_sku_num="sku_num", order_amount="split_total_amount"),
@@ -328,7 +337,8 @@ def run_product_stats_stream(spark: SparkSession, data_dir: str, root: str, avai
         events = product_events(tables, added(now, before, lines_of, ("detail_id",)), paid, window_ms)
         renew_hours(per_order(by_hour(events, "stt")), batch_id, f"{root}/events", f"{root}/measures", renew)
 
-    return start(together(spark, data_dir, PRODUCT_TABLES, max_files_per_trigger), write, root, "product_stats", available_now=available_now)
+    rows = together(spark, data_dir, PRODUCT_TABLES, max_files_per_trigger, {"app_log": sku_views})
+    return start(rows, write, root, "product_stats", available_now=available_now)
 
 
 # ---------------------------------------------------------------- waiting orders and lines

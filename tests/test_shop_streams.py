@@ -3,6 +3,7 @@
 import tempfile
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from emporia.sources.batches import MERGED_PARTS
 from emporia.sources.tables import Tables
 from emporia.streaming import jobs as S
 from emporia.streaming import shop_streams as shop
-from emporia.streaming.order_history import HourTable
+from emporia.streaming.order_history import HourTable, apart, together
 from tests.compare import diff, rows_of_spark
 from tests.conftest import scale_dir
 
@@ -147,3 +148,21 @@ def test_pairs_count_a_month_apart_and_batches_open_few_files(spark):
         opened.append(len(HourTable(spark, f"{root}/history/order_info", T.StructType([T.StructField("dt", T.DateType())])).parts(("2026-03-05",))))
     assert {r.order_id for r in shop.stored_lines(spark, root).collect()} == set(range(11))
     assert max(opened) <= MERGED_PARTS + 1 and opened[-1] < 6
+
+
+def test_a_batch_is_read_by_table_and_column(spark):
+    folder, root = tempfile.mkdtemp(prefix="emporia-in-"), tempfile.mkdtemp(prefix="emporia-out-")
+    order_files(spark, folder, [1, 2], [(10, 1), (20, 2), (21, 2)])
+    names, seen = ("order_info", "order_detail"), {}
+
+    def write(batch, batch_id):
+        for name, rows in apart(batch, names).items():
+            ids = rows.select("id")
+            seen[name] = sorted(r.id for r in ids.collect()), ids._jdf.queryExecution().executedPlan().toString()
+
+    S.await_done(shop.start(together(spark, folder, names), write, root, "read_by_column", available_now=True))
+    assert {name: ids for name, (ids, _) in seen.items()} == {"order_info": [1, 2], "order_detail": [10, 20, 21]}
+    for name, (_, plan) in seen.items():
+        assert f"ReadSchema: struct<source:string,{name}:struct<id:bigint>>" in plan and f"EqualTo(source,{name})" in plan
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+    assert not list(Path(root, "arrived").glob("batch=*"))
