@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -278,6 +279,7 @@ def routed_outputs(spark: SparkSession, root: str, rules: DataFrame) -> DataFram
 
 #: Kinds of rows whose orders are counted once per window and SKU, with the count that they feed.
 ORDER_COUNTS = {"order": "order_ct", "payment": "paid_order_ct", "refund": "refund_order_ct"}
+VIEW_COUNTS = ("display_ct", "click_ct")
 SUMMED = [c for c in (*stats.PRODUCT_COUNTS, *stats.PRODUCT_AMOUNTS) if c not in ORDER_COUNTS.values()]
 
 
@@ -289,10 +291,16 @@ def sku_views(log: DataFrame) -> DataFrame:
     return logs.page_rows(log).select(F.timestamp_millis("ts").alias("create_time"), F.explode(stats.sku_views()).alias("m")).select("create_time", "m.*")
 
 
+def per_order(rows: DataFrame) -> DataFrame:
+    """Product events with one row for each window, SKU, kind and order."""
+    return rows.groupBy("stt", "sku_id", "kind", "order_id").agg(*[F.sum(c).cast(MONEY if c in stats.PRODUCT_AMOUNTS else "bigint").alias(c) for c in SUMMED])
+
+
 def product_events(batch: Rows, wide: DataFrame, paid: DataFrame, window_ms: int) -> DataFrame:
     """What a batch says about each SKU, as rows of one form: window, SKU, kind, order and measures.
 
     ``wide`` and ``paid`` are the order lines and payments that it adds. Of the log it has the ``sku_views``.
+    These outnumber all other rows and have two measures only, so they are summed before they take the common form.
     """
     def event(rows: DataFrame, kind: str, time: str = "create_time", order: str | None = None, **measures: object) -> DataFrame:
         given = {c: F.col(v) if isinstance(v, str) else F.lit(v) if isinstance(v, int) else v for c, v in measures.items()}
@@ -301,8 +309,8 @@ def product_events(batch: Rows, wide: DataFrame, paid: DataFrame, window_ms: int
             (F.col(order) if order else F.lit(None)).cast("bigint").alias("order_id"),
             *[given.get(c, F.lit(0)).cast(MONEY if c in stats.PRODUCT_AMOUNTS else "bigint").alias(c) for c in SUMMED])
 
-    parts = [
-        event(batch["app_log"], "view", display_ct="d", click_ct="c"),
+    views = batch["app_log"].groupBy(tc.window_start_ts("create_time", window_ms).alias("stt"), "sku_id").agg(F.sum("d").alias("d"), F.sum("c").alias("c"))
+    others = [
         event(batch["favor_info"].filter(F.coalesce("is_cancel", F.lit("")) != "1"), "favor", favor_ct=1),
         event(batch["cart_info"], "cart", cart_ct=1),
         event(wide, "order", order="order_id", order_sku_num="sku_num", order_amount="split_total_amount"),
@@ -310,32 +318,36 @@ def product_events(batch: Rows, wide: DataFrame, paid: DataFrame, window_ms: int
         event(batch["refund_info"], "refund", order="order_id", refund_amount="refund_amount"),
         event(batch["comment_info"], "comment", comment_ct=1, good_comment_ct=F.coalesce((F.col("appraise") == "1201").cast("int"), F.lit(0))),
     ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return event(views, "view", "stt", display_ct="d", click_ct="c").unionByName(per_order(reduce(DataFrame.unionByName, others)))
+
+
+def product_measures(events: DataFrame) -> DataFrame:
+    """All measures of each window and SKU, from the events of some hours.
+
+    Views are summed apart from the others, with their own two measures only. Sums without
+    a time or SKU stay apart in the result; ``stats.product_stats`` adds them up.
+    """
+    is_view, keys = F.col("kind") == "view", ["stt", "sku_id"]
+    views = events.filter(is_view).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in VIEW_COUNTS])
+    counts = [F.count(F.when(F.col("kind") == kind, F.col("order_id"))).alias(c) for kind, c in ORDER_COUNTS.items()]
+    others = per_order(events.filter(~is_view)).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in SUMMED if c not in VIEW_COUNTS], *counts)
+    return views.join(others, keys, "full").fillna(0, subset=[*stats.PRODUCT_COUNTS, *stats.PRODUCT_AMOUNTS])
 
 
 def run_product_stats_stream(spark: SparkSession, data_dir: str, root: str, available_now: bool = False,
                              max_files_per_trigger: int | None = None, window_ms: int = 10_000) -> StreamingQuery:
     """Keep the measures of every SKU and window in ``measures``, by local day and hour."""
-    keys = ("stt", "sku_id", "kind", "order_id")
     history = OrderHistory(spark, data_dir, f"{root}/history", PAYMENT_TABLES)
 
-    def per_order(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*HOUR, *keys).agg(*[
-            F.sum(c).cast(MONEY if c in stats.PRODUCT_AMOUNTS else "bigint").alias(c) for c in SUMMED])
-
     def renew(known: DataFrame) -> DataFrame:
-        counts = [F.count(F.when(F.col("kind") == kind, F.col("order_id"))).alias(c) for kind, c in ORDER_COUNTS.items()]
-        return per_order(known).groupBy(*HOUR, "stt", "sku_id").agg(*[F.sum(c).alias(c) for c in SUMMED], *counts)
+        return by_hour(product_measures(known), "stt")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tables = apart(batch, PRODUCT_TABLES)
         now, before = history.add(tables, batch_id)
         paid = added(now, before, lambda t: payment_lines(t["payment_info"], lines_of(t)), PAID_KEY)
         events = product_events(tables, added(now, before, lines_of, ("detail_id",)), paid, window_ms)
-        renew_hours(per_order(by_hour(events, "stt")), batch_id, f"{root}/events", f"{root}/measures", renew)
+        renew_hours(by_hour(events, "stt"), batch_id, f"{root}/events", f"{root}/measures", renew)
 
     rows = together(spark, data_dir, PRODUCT_TABLES, max_files_per_trigger, {"app_log": sku_views})
     return start(rows, write, root, "product_stats", available_now=available_now)

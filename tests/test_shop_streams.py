@@ -1,5 +1,6 @@
 """Streams over shop tables end equal to the batch jobs, with rows in any order, repeats, and a stop while input is unread."""
 
+import re
 import tempfile
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
@@ -154,6 +155,7 @@ def test_a_batch_is_read_by_table_and_column(spark):
     folder, root = tempfile.mkdtemp(prefix="emporia-in-"), tempfile.mkdtemp(prefix="emporia-out-")
     order_files(spark, folder, [1, 2], [(10, 1), (20, 2), (21, 2)])
     names, seen = ("order_info", "order_detail"), {}
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
 
     def write(batch, batch_id):
         for name, rows in apart(batch, names).items():
@@ -164,5 +166,26 @@ def test_a_batch_is_read_by_table_and_column(spark):
     assert {name: ids for name, (ids, _) in seen.items()} == {"order_info": [1, 2], "order_detail": [10, 20, 21]}
     for name, (_, plan) in seen.items():
         assert f"ReadSchema: struct<source:string,{name}:struct<id:bigint>>" in plan and f"EqualTo(source,{name})" in plan
-    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
     assert not list(Path(root, "arrived").glob("batch=*"))
+
+
+def test_views_are_summed_apart_from_other_product_events(spark):
+    # Made-up events. An order counts once, also when its rows came in two batches; times, SKUs and orders may be missing.
+    at = datetime(2026, 3, 5, 8)
+    given = [(at, 1, "view", None, {"display_ct": 2}), (at, 1, "view", None, {"display_ct": 3, "click_ct": 1}), (None, 1, "view", None, {"click_ct": 4}),
+             (at, 1, "order", 7, {"order_sku_num": 1, "order_amount": 5}), (at, 1, "order", 7, {"order_sku_num": 2, "order_amount": 6}),
+             (at, 1, "order", 8, {"order_sku_num": 1}), (at, 1, "payment", 7, {"payment_amount": 11}), (at, 1, "refund", None, {"refund_amount": None}),
+             (None, 1, "cart", None, {"cart_ct": 1}), (at, None, "cart", None, {"cart_ct": 1}), (at, None, "cart", None, {"cart_ct": 1})]
+    measures = [f"{c} {'decimal(18,2)' if c in stats.PRODUCT_AMOUNTS else 'bigint'}" for c in shop.SUMMED]
+    value = lambda c, m: Decimal(m[c]) if c in stats.PRODUCT_AMOUNTS and m.get(c) is not None else m.get(c, Decimal(0) if c in stats.PRODUCT_AMOUNTS else 0)
+    events = spark.createDataFrame([(t, sku, kind, order, *(value(c, m) for c in shop.SUMMED)) for t, sku, kind, order, m in given],
+                                   f"stt timestamp, sku_id bigint, kind string, order_id bigint, {', '.join(measures)}")
+    found = shop.product_measures(events)
+    skus = spark.createDataFrame([], "sku_id bigint, sku_name string, price int, spu_id int, spu_name string, tm_id int, tm_name string, category3_id int, category3_name string")
+    counted = {(r.stt, r.sku_id): {c: int(r[c]) for c in (*stats.PRODUCT_COUNTS, *stats.PRODUCT_AMOUNTS) if r[c]} for r in stats.product_stats(found, skus).collect()}
+    assert counted == {
+        (at, 1): {"display_ct": 5, "click_ct": 1, "order_sku_num": 4, "order_ct": 2, "paid_order_ct": 1, "order_amount": 11, "payment_amount": 11},
+        (None, 1): {"click_ct": 4, "cart_ct": 1}, (at, None): {"cart_ct": 2}}
+    # The sums of views, which are by far the most, hold no measures of other events.
+    assert re.search(r"functions=\[partial_sum\(display_ct#\d+L\), partial_sum\(click_ct#\d+L\)\]", found._jdf.queryExecution().executedPlan().toString())
