@@ -49,6 +49,12 @@ def page_rows(log: DataFrame) -> DataFrame:
     return log.filter(F.col("page").isNotNull() & ~is_launch(log))
 
 
+def row_digest(log: DataFrame) -> Column:
+    """A digest of all that a row holds besides its time, equal only for copies; taken from ``digest`` where that is stored."""
+    digest = F.unhex(F.sha2(F.to_json(F.struct("common", "start", "page", "displays", "actions", "err")), 256))
+    return F.coalesce("digest", digest) if "digest" in log.columns else digest
+
+
 def first_claim_days(log: DataFrame, zone: str = tc.SHOP_ZONE) -> DataFrame:
     """Per device, the earliest local day on which it claimed to be new.
 
@@ -207,35 +213,21 @@ def visit_bounces(log: DataFrame, timeout_ms: int = 10_000, zone: str = tc.SHOP_
     ``E.ts <= ts < E.ts + timeout_ms``. Identical repeated rows count once.
     """
     bucket = max(bucket_ms, timeout_ms)
-    pages = page_rows(log).select(
-        "common", "start", "page", "displays", "actions", "err", "ts",
-        F.floor(F.col("ts") / F.lit(bucket)).alias("home"),
-    )
+    home = F.floor(F.col("ts") / F.lit(bucket))
     # A row is also needed by entries of the previous bucket when it lies
     # within the timeout of its own bucket's start.
-    spill = F.when(
-        F.col("ts") - F.col("home") * F.lit(bucket) < F.lit(timeout_ms),
-        F.array(F.col("home"), F.col("home") - 1),
-    ).otherwise(F.array(F.col("home")))
-    placed = pages.select("*", F.explode(spill).alias("bucket")).withColumn(
-        "mid", F.col("common.mid")
-    )
-    distinct_rows = placed.repartition("mid", "bucket").dropDuplicates(
-        ["mid", "bucket", "common", "start", "page", "displays", "actions", "err", "ts"]
+    spill = F.when(F.col("ts") - home * F.lit(bucket) < F.lit(timeout_ms), F.array(home, home - 1)).otherwise(F.array(home))
+    # Other pages than entries only count, so they need no more than their time and digest.
+    placed = page_rows(log).select(
+        F.col("common.mid").alias("mid"), "ts", row_digest(log).alias("digest"),
+        F.when(is_entry_page("page.last_page_id"), F.struct(
+            "page.page_id", "common.ar", "common.ch", "common.vc", F.col("common.is_new").alias("is_new_sent"))).alias("entry"),
+        F.explode(spill).alias("bucket"),
     )
     w = Window.partitionBy("mid", "bucket").orderBy("ts").rangeBetween(0, timeout_ms - 1)
-    judged = distinct_rows.select(
-        "mid", "ts", "bucket", "home",
-        F.col("common.ar").alias("ar"), F.col("common.ch").alias("ch"), F.col("common.vc").alias("vc"),
-        F.col("common.is_new").alias("is_new_sent"),
-        F.col("page.page_id").alias("page_id"),
-        F.col("page.last_page_id").alias("last_page_id"),
-        F.count(F.lit(1)).over(w).alias("n_ahead"),
-    )
-    bounces = judged.filter(
-        (F.col("bucket") == F.col("home")) & is_entry_page("last_page_id") & (F.col("n_ahead") == 1)
-    ).select("mid", "ts", "page_id", "ar", "ch", "vc", "is_new_sent",
-             tc.local_date_ms("ts", zone).alias("dt"))
+    judged = placed.repartition("mid", "bucket").distinct().select("*", F.count(F.lit(1)).over(w).alias("n_ahead"))
+    bounces = judged.filter((F.col("bucket") == home) & F.col("entry").isNotNull() & (F.col("n_ahead") == 1)).select(
+        "mid", "ts", "entry.*", tc.local_date_ms("ts", zone).alias("dt"))
     claims = first_claim_days(log, zone) if claims is None else claims
     return apply_new_flag(bounces, claims).select(
         "mid", "ts", "page_id", "ar", "ch", "vc", "is_new"

@@ -17,6 +17,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from emporia.functions import timecols as tc
@@ -128,7 +129,8 @@ def visitor_stats_batch(batch: DataFrame, batch_id: int, store: VisitorStore, wi
                       .groupBy("mid").agg(F.min("dt").alias("old_dt")))
     new_claims = logs.first_claim_days(batch, zone)
     new_claims.write.mode("overwrite").parquet(f"{store.claims}/batch={batch_id}")
-    page_rows = logs.page_rows(rows)
+    # What else a page row holds only tells it from its copies; a digest does that in less space.
+    page_rows = logs.page_rows(rows).withColumn("digest", logs.row_digest(rows)).drop("displays", "actions", "err")
     page_rows.write.mode("overwrite").partitionBy("dt").parquet(f"{store.pages}/batch={batch_id}")
 
     touched = rows.select("dt").distinct()
@@ -142,8 +144,9 @@ def visitor_stats_batch(batch: DataFrame, batch_id: int, store: VisitorStore, wi
         return
     claims = spark.read.parquet(store.claims).groupBy("mid").agg(F.min("dt").alias("dt"))
     context = set(affected) | {d + _dt.timedelta(days=1) for d in affected}
-    # With their schema given, the pages may also be missing, as after a first batch of launches only.
-    pages = spark.read.schema(page_rows.schema.add("batch", "long")).parquet(store.pages).filter(F.col("dt").isin(*sorted(context))).drop("batch")
+    # With their schema given, the pages may also be missing, as after a first batch of launches only, or be stored whole.
+    schema = T.StructType([*rows.schema, page_rows.schema["digest"], T.StructField("batch", T.LongType())])
+    pages = spark.read.schema(schema).parquet(store.pages).filter(F.col("dt").isin(*sorted(context))).drop("batch")
     # Visits and bounces are found once, for their own tables and for the statistics.
     found = f"{store.root}/found/batch={batch_id}"
 

@@ -65,6 +65,25 @@ def test_bounce_edges(spark, log_schema):
     assert got == [("b", t0), ("c", t0 + 3_000), ("d", t0), ("e", t0)]
 
 
+def test_bounces_tell_copies_by_a_digest(spark, log_schema):
+    t0 = DAY1 + 5 * HOUR
+    shown = [("query", "3", "sku_id", 1, 2)]
+    log = df(spark, log_schema, [
+        # Copies differ in nothing. Rows of one time that differ only in what they show, or in which field a text stands, aren't copies.
+        row("copy", t0, page_id="home", displays=shown), row("copy", t0, page_id="home", displays=shown),
+        row("shows", t0, page_id="home", displays=shown), row("shows", t0, page_id="home"),
+        row("empty", t0, page_id="home", displays=[]), row("empty", t0, page_id="home"),
+        row("field", t0, page_id="home", item="3"), row("field", t0, page_id="home", item_type="3"),
+        row(None, t0, page_id="home"), row(None, t0, page_id="home"),
+    ])
+    found = logs.visit_bounces(log)
+    assert {(r.mid, r.ts) for r in found.collect()} == {("copy", t0), (None, t0)}
+    # What pages show is not sorted or grouped, only its digest.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate(keys=" in line or "Sort [" in line]
+    assert grouped and not any("displays" in line for line in grouped)
+
+
 def test_new_flag_repair(spark, log_schema):
     d2 = DAY1 + 24 * HOUR
     log = df(spark, log_schema, [

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from emporia.functions import timecols as tc
 from emporia.operators import logs, stats
 from emporia.streaming import jobs as S
 from emporia.streaming import late
@@ -114,3 +115,17 @@ def test_a_batch_finds_visits_and_bounces_once(spark, tmp_path, monkeypatch):
     log = spark.read.parquet(f"{scale_dir('sf0.001')}/app_log.parquet")
     S.visitor_stats_batch(log, 0, S.VisitorStore(f"{tmp_path}/s"))
     assert sorted(found) == ["unique_visits", "visit_bounces"]
+
+
+def test_pages_stored_whole_still_count(spark, tmp_path):
+    log = spark.read.parquet(f"{scale_dir('sf0.001')}/app_log.parquet")
+    store, half = S.VisitorStore(f"{tmp_path}/s"), F.pmod(F.xxhash64("ts"), F.lit(2))
+    first = log.filter(half == 0)
+    S.visitor_stats_batch(first, 0, store)
+    assert "displays" not in spark.read.parquet(store.pages).columns
+    # The pages of the first batch as they were stored before they had a digest; some rows come again in the second.
+    logs.page_rows(first).withColumn("dt", tc.local_date_ms("ts")).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("dt").parquet(f"{store.pages}/batch=0")
+    second = log.filter(half == 1).unionByName(first.filter("ts % 3 = 0"))
+    S.visitor_stats_batch(second, 1, store)
+    want = stats.visitor_stats(first.unionByName(second))
+    assert rows_of_spark(spark.read.parquet(store.stats), want.columns) == rows_of_spark(want)
