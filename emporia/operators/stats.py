product_keyword_stats: shuffle products instead of their words

Symptom: The query shuffles far more than it reads: 670 MB for 82 MB of input.
Evidence: 613 MB of that were the words of product names, each in three rows for clicks, carts and orders, 34 million rows from 3.8 million.
Fix: The rows of a window meet before their names are cut into words, and the three counts stay in one row until they are summed. A window has at most one row for each SKU, so none grows with the traffic. Nothing more is broadcast. The top keywords gain as well.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2024 -> 1344 s, shuffle 7.68 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 0.99 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 493 -> 302 MB; at 6 GB of input CPU 6157 -> 3725 s, shuffle 30.73 -> 7.14 GB, spill 0.00 -> 0.00 GB, read 5.70 -> 4.95 GB, longest task 37 -> 37 s, peak JVM execution memory of a task 1213 -> 570 MB; with hot keys, at 1 GB of input CPU 1996 -> 1392 s, shuffle 7.59 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 0.98 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 493 -> 302 MB.

@@ -199,14 +199,19 @@ def product_stats(measures: DataFrame, sku_expanded: DataFrame, window_ms: int =
 
 
 def product_keyword_stats(pstats: DataFrame) -> DataFrame:
-    """Spread click, cart and order counts onto the tokens of each SPU name."""
-    rows = measures_to_rows(
-        pstats.withColumn("toks", T.tokens("spu_name")),
-        {"CLICK": "click_ct", "CART": "cart_ct", "ORDER": "order_ct"}, ["stt", "edt", "toks"],
-    )
-    return rows.select("stt", "edt", F.explode("toks").alias("keyword"), "source", "ct").groupBy(
-        "stt", "edt", "keyword", "source"
-    ).agg(F.sum("ct").cast("bigint").alias("ct"))
+    """Spread click, cart and order counts onto the tokens of each SPU name.
+
+    A window has no more rows than there are SKUs. They meet before their names
+    are cut into words, and the three counts stay in one row until they are
+    summed; shuffled after that they would be many times as many.
+    """
+    counts = {"CLICK": "click_ct", "CART": "cart_ct", "ORDER": "order_ct"}
+    # With a fixed number, partitions aren't joined by their size now, which says little about that of the words.
+    parts = int(pstats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    named = pstats.select("stt", "edt", "spu_name", *counts.values()).repartition(parts, "stt")
+    words = named.select("stt", "edt", F.explode(T.tokens("spu_name")).alias("keyword"), *counts.values())
+    sums = words.groupBy("stt", "edt", "keyword").agg(*[F.sum(c).cast("bigint").alias(c) for c in counts.values()])
+    return measures_to_rows(sums, counts, ["stt", "edt", "keyword"])
 
 
 def _visitor_sums():

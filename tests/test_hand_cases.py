@@ -229,6 +229,19 @@ def test_product_measures_keep_zeros(spark):
                    ("red", "CART", 0), ("red", "CLICK", 2), ("red", "ORDER", 0)]
 
 
+def test_keyword_counts_shuffle_products_not_words(spark):
+    # Names repeat words, differ in case or are missing; counts may be 0, and a time may be missing.
+    at, end = dt.datetime(2026, 3, 5, 8), dt.datetime(2026, 3, 5, 8, 0, 10)
+    rows = [(at, end, "Red red kettle", 1, 0, 2), (at, end, "kettle", 4, 0, 0), (at, end, None, 9, 9, 9), (at, end, "", 9, 9, 9), (None, None, "kettle", 1, 1, 1)]
+    found = stats.product_keyword_stats(spark.createDataFrame(
+        rows, "stt timestamp, edt timestamp, spu_name string, click_ct bigint, cart_ct bigint, order_ct bigint"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Generate explode") < plan.index("Exchange")
+    want = {(at, end, "red"): (2, 0, 4), (at, end, "kettle"): (5, 0, 2), (None, None, "kettle"): (1, 1, 1)}
+    assert sorted(map(repr, map(tuple, found.collect()))) == sorted(
+        repr((*key, source, n)) for key, counts in want.items() for source, n in zip(("CLICK", "CART", "ORDER"), counts))
+
+
 def _changes(spark, rows):
     return spark.createDataFrame(rows, "database string, table string, type string, ts bigint, xid bigint, "
                                        "commit boolean, data string, old string, seq bigint")
